@@ -34,13 +34,15 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
-def read_feed_stream(spark: SparkSession, path: str, *, files_per_trigger: int | None = None,
+def read_feed_stream(spark: SparkSession, directory: str, *, file_glob: str | None = None,
+                     files_per_trigger: int | None = None,
                      kafka_options: dict[str, str] | None = None) -> DataFrame:
     """A topic as a stream.
 
     With ``kafka_options`` (``kafka.bootstrap.servers``, ``subscribe``, ...) it reads
     the live topic from the earliest offset; otherwise it follows a folder of
-    exported topic files, oldest first. The checkpoint then records progress.
+    exported topic files (optionally only names matching ``file_glob``), oldest
+    first. The query's checkpoint records which messages were consumed.
     """
     if kafka_options:
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
@@ -48,6 +50,8 @@ def read_feed_stream(spark: SparkSession, path: str, *, files_per_trigger: int |
             reader = reader.option(key, value)
         return reader.load().select(*FEED_SCHEMA.fieldNames())
     reader = spark.readStream.schema(FEED_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(directory)
