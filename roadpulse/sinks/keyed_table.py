@@ -68,9 +68,25 @@ class KeyedTable:
             raise FileNotFoundError(f"keyed table {self.path} has no snapshot")
         return self.spark.read.schema(self.schema).parquet(self._version_path(versions[-1]))
 
-    def merge(self, incoming: DataFrame, batch_id: int, merge: Merge | None = None) -> None:
-        """Merge one micro-batch's rows (already one per key) as version ``batch_id + 1``."""
+    def merge(self, incoming: DataFrame, batch_id: int, merge: Merge | None = None,
+              attempts: int = 3) -> None:
+        """Merge one micro-batch's rows (already one per key) as version ``batch_id + 1``.
+
+        A failed write is retried up to ``attempts`` times; each attempt rebuilds
+        the same version from the same base, so retries cannot double-apply.
+        """
         version = batch_id + 1
-        base = self.read(below=version)
         combine = merge or replace_rows(self.key)
-        combine(base, incoming).write.mode("overwrite").parquet(self._version_path(version))
+        for attempt in range(1, attempts + 1):
+            try:
+                base = self.read(below=version)
+                combine(base, incoming).write.mode("overwrite").parquet(self._version_path(version))
+                return
+            except Exception:
+                if attempt == attempts:
+                    raise
+
+    def next_batch_id(self) -> int:
+        """Batch id that follows the newest snapshot (for one-off batch merges)."""
+        versions = self._versions()
+        return versions[-1] if versions else 0
