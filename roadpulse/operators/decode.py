@@ -50,11 +50,25 @@ def _reject_or_keep(parsed: DataFrame, reason: Column, values: list[str],
     """Attach ``reason`` and null every value of a rejected row.
 
     Values are parsed once into columns first, so the reason and the masking
-    refer to them instead of repeating the parsing expressions.
+    refer to them instead of repeating the parsing expressions. The decoded row
+    then passes through a one-element ``inline`` generator: Catalyst does not
+    push later filters (``reason IS NULL``, flag tests) through a generator
+    into the parsing projection, where they would re-run the split and the
+    regular expressions once per reference.
     """
     with_reason = parsed.withColumn("reason", reason)
     masked = [F.when(F.col("reason").isNull(), F.col(v)).alias(v) for v in values]
-    return with_reason.select(*head, *masked, "reason")
+    return settle(with_reason.select(*head, *masked, "reason"))
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """The same rows, with later filters kept from being pushed into the projection that made them.
+
+    Parsing columns are costly expressions; a filter pushed below them would be
+    rewritten to recompute them. A one-element ``inline`` generator is a cheap,
+    deterministic boundary that Catalyst does not push such filters through.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def plain_fields(feed: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions import field, message_key, parse_coordinate, parse_wall_time, strip_trailing_cr
+from roadpulse.operators.decode import settle
 from roadpulse.operators.sequence import global_position
 
 
@@ -44,7 +45,7 @@ def log_pings(lines: DataFrame, selected_only: bool = True) -> DataFrame:
                       parse_coordinate(field(fs, 4)).alias("latitude")))
     usable = ((F.col("n_fields") == 4) & F.col("ts").isNotNull()
               & F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
-    return parsed.filter(usable).drop("n_fields")
+    return settle(parsed).filter(usable).drop("n_fields")
 
 
 def file_manifest(lines: DataFrame) -> DataFrame:
