@@ -74,32 +74,43 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
             .drop("__prev_in", "__prev_bucket"))
 
 
-_WITHIN = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
+def _last_non_null(col: Column) -> Column:
+    return F.last(col, ignorenulls=True)
 
 
-def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: str,
-                 aggs: dict[str, tuple[str, Column | str]], include_current: bool = True) -> DataFrame:
-    """Add running aggregates over each key's rows in ``order``.
+_WITHIN = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min, "last": _last_non_null}
+_ACROSS = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min, "last": _last_non_null}
+
 
-    ``aggs`` maps an output name to ``(kind, column)`` with kind ``sum``,
-    ``count``, ``max`` or ``min``. With ``include_current`` the frame ends at the
-    row itself, otherwise at the row before it (null or 0 for a key's first row).
+def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: str,
+                 aggs: dict[str, tuple], include_current: bool = True) -> DataFrame:
+    """Add running aggregates over each key's rows in ``order``, in one pass.
+
+    ``aggs`` maps an output name to ``(kind, column)`` or ``(kind, column,
+    include_current)`` with kind ``sum``, ``count``, ``max``, ``min`` or
+    ``last`` (the last non-null value). With ``include_current`` the frame
+    ends at the row itself, otherwise at the row before it, so ``last`` of a
+    struct excluding the current row is the previous row (``lag``), and
+    ``last`` of a value that is null except on marked rows is the previous
+    marked row. Sums and counts start at null/0 for a key's first row.
     """
     w = Window.partitionBy(*keys, bucket).orderBy(*_cols(order))
-    frame = w.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     wb = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     out = df
-    totals, carried = [], []
-    for name, (kind, column) in aggs.items():
+    totals, carried, specs = [], [], {}
+    for name, spec in aggs.items():
+        kind, column = spec[0], spec[1]
+        current = spec[2] if len(spec) > 2 else include_current
         col = F.col(column) if isinstance(column, str) else column
+        frame = w.rowsBetween(Window.unboundedPreceding, 0 if current else -1)
+        specs[name] = kind
         out = out.withColumn(f"__in_{name}", _WITHIN[kind](col).over(frame))
         totals.append(_WITHIN[kind](col).alias(f"__tot_{name}"))
-        outer = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}[kind]
-        carried.append(outer(f"__tot_{name}").over(wb).alias(f"__before_{name}"))
+        carried.append(_ACROSS[kind](f"__tot_{name}").over(wb).alias(f"__before_{name}"))
     summary = out.groupBy(*keys, bucket).agg(*totals)
     before = summary.select(*keys, bucket, *carried)
     out = out.join(before, [*keys, bucket], "left")
-    for name, (kind, _column) in aggs.items():
+    for name, kind in specs.items():
         inner, prior = F.col(f"__in_{name}"), F.col(f"__before_{name}")
         if kind in ("sum", "count"):
             zero = F.lit(0) if kind == "count" else F.lit(None)
@@ -107,8 +118,10 @@ def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
                 F.coalesce(inner, F.lit(0)) + F.coalesce(prior, F.lit(0)))
         elif kind == "max":
             value = F.greatest(inner, prior)
-        else:
+        elif kind == "min":
             value = F.least(inner, prior)
+        else:
+            value = F.coalesce(inner, prior)
         out = out.withColumn(name, value).drop(f"__in_{name}", f"__before_{name}")
     return out
 

@@ -136,20 +136,30 @@ def trip_route_length(pings: DataFrame) -> DataFrame:
     Flagged pings split each taxi's sequence into runs: run k starts at the
     k-th flagged ping and holds the unflagged pings after it. A trip from the
     k-th flagged ping (a start) to the (k+1)-th (its end) covers run k plus
-    the end ping, so its length is an ordinary grouped sum over run k plus the
-    end ping's own segment, with no per-taxi loop.
+    the end ping, so its length is a grouped sum over run k plus the end ping's
+    own step. One sequence pass gives every ping its previous ping, its run
+    number and the previous flagged ping; no per-taxi loop, one shuffle.
     """
-    flag = (F.col("is_starting") | F.col("is_ending")).cast("long")
-    walked = with_previous_ping(pings).withColumn(
-        "step_m", F.when(F.col("prev_ts").isNotNull(), segment_distance_m(pings)))
-    ranked = with_running(walked.withColumn("is_flag", flag), TAXI, ARRIVAL_ORDER, "bucket",
-                          {"run": ("sum", "is_flag")})
-    runs = (ranked.filter(F.col("run") > 0)
+    flagged = F.col("is_starting") | F.col("is_ending")
+    marker = F.when(flagged, F.struct(*[F.col(c) for c in [*PING_COLUMNS, "is_starting"]]))
+    walked = with_running(pings.withColumn("is_flag", flagged.cast("long")), TAXI, ARRIVAL_ORDER, "bucket", {
+        "prev": ("last", F.struct("ts", "longitude", "latitude"), False),
+        "run": ("sum", "is_flag", True),
+        "open": ("last", marker, False),
+    })
+    step = haversine(lon1=F.col("prev.longitude"), lat1=F.col("prev.latitude"),
+                     lon2=F.col("longitude"), lat2=F.col("latitude"), radius=EARTH_RADIUS_M)
+    walked = walked.withColumn("step_m", step)
+    runs = (walked.filter(F.col("run") > 0)
             .groupBy("taxi_id", "run")
             .agg(F.count("*").alias("run_pings"),
                  F.sum(F.when(F.col("is_flag") == 0, F.col("step_m"))).alias("run_m")))
-    trips = pair_trips(ranked, carry_extra=["run"], end_extra=["step_m"])
-    joined = trips.join(runs.withColumnRenamed("run", "start_run"), ["taxi_id", "start_run"], "left")
+    closes = (~F.col("is_starting") & F.col("is_ending")
+              & F.coalesce(F.col("open.is_starting"), F.lit(False)))
+    ends = walked.filter(closes).select("taxi_id", F.col("partition").alias("end_partition"),
+                                        F.col("offset").alias("end_offset"), "step_m",
+                                        (F.col("run") - 1).alias("start_run"))
+    joined = ends.join(runs.withColumnRenamed("run", "start_run"), ["taxi_id", "start_run"], "left")
     return joined.select("taxi_id", "end_partition", "end_offset",
                          (F.col("run_pings") + 1).alias("pings"),
-                         (F.coalesce(F.col("run_m"), F.lit(0.0)) + F.col("end_step_m")).alias("route_m"))
+                         (F.coalesce(F.col("run_m"), F.lit(0.0)) + F.col("step_m")).alias("route_m"))
