@@ -43,7 +43,7 @@ def log_pings(lines: DataFrame, selected_only: bool = True) -> DataFrame:
                       field(fs, 1).alias("taxi_id"), parse_wall_time(field(fs, 2)).alias("ts"),
                       parse_coordinate(field(fs, 3)).alias("longitude"),
                       parse_coordinate(field(fs, 4)).alias("latitude")))
-    usable = ((F.col("n_fields") == 4) & F.col("ts").isNotNull()
+    usable = ((F.col("n_fields") == 4) & F.col("ts").isNotNull() & F.col("taxi_id").isNotNull()
               & F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
     return settle(parsed).filter(usable).drop("n_fields")
 
