@@ -1,19 +1,24 @@
-"""Keyed tables updated in place by micro-batches, stored as Parquet snapshots.
-
-A table is a folder of complete snapshots ``v=<n>``; version 0 is the table's
-initial content and micro-batch ``b`` writes version ``b + 1`` from the newest
-version below it. A replayed batch therefore rebuilds the same version from
-the same base and leaves the table unchanged, which makes every merge (even an
-additive one) idempotent under Spark's at-least-once ``foreachBatch``.
-A snapshot counts only once Spark has written its ``_SUCCESS`` marker.
-
-The same merges run against a database or a lakehouse table through
-``merge_rows``; this folder form needs nothing beyond Spark and a shared file
-system.
+"""Keyed tables updated in place by micro-batches, stored as bucketed Parquet versions.
+
+Rows are spread over ``buckets`` by a hash of the primary key. Each version
+``v=<n>`` holds only the buckets that version rewrote; a small manifest per
+version (``_manifest/<n>.json``) names, for every bucket, the version holding
+its current rows. A merge therefore reads and rewrites only the buckets its
+incoming keys touch, not the whole table.
+
+Version 0 is the table's initial content; micro-batch ``b`` writes version
+``b + 1`` from the newest version below it. A replayed batch rebuilds the same
+version from the same base, so every merge (even an additive one) is
+idempotent under Spark's at-least-once ``foreachBatch``. A version exists only
+once its manifest is written, after its data.
+
+The same merges can target a database or a lakehouse table through their own
+MERGE statements; this folder form needs nothing beyond Spark and shared storage.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,71 +27,131 @@ from pyspark.sql import types as T
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+DELETE = "__delete"
+
 
 def replace_rows(key: Sequence[str]) -> Merge:
-    """Incoming rows replace stored rows with the same key; other stored rows stay."""
+    """Incoming rows replace stored rows with the same key; other stored rows stay.
+
+    Incoming rows with a true ``__delete`` column remove their key instead.
+    """
     def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         kept = stored.join(incoming.select(*key), list(key), "left_anti")
+        if DELETE in incoming.columns:
+            incoming = incoming.filter(~F.col(DELETE))
         return kept.unionByName(incoming.select(*stored.columns))
     return merge
 
 
 class KeyedTable:
-    """A primary-keyed table kept as versioned snapshots under ``path``."""
+    """A primary-keyed table kept as bucketed, versioned Parquet under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: T.StructType,
+                 buckets: int = 64):
         self.spark, self.path, self.key, self.schema = spark, path.rstrip("/"), list(key), schema
+        self.buckets = buckets
         jvm = spark.sparkContext._jvm
-        self._fs_path = jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._jvm = jvm
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._manifests = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_manifest")
+        self._fs = self._manifests.getFileSystem(self._conf)
+
+    # ------------------------------------------------------------ storage helpers
+
+    def bucket_of(self) -> F.Column:
+        """Bucket number of a row from its key columns."""
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
     def _versions(self) -> list[int]:
-        if not self._fs.exists(self._fs_path):
+        if not self._fs.exists(self._manifests):
             return []
-        found = []
-        for status in self._fs.listStatus(self._fs_path):
-            name = status.getPath().getName()
-            if name.startswith("v=") and self._fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(name[2:]))
-        return sorted(found)
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:012d}"
+        names = [s.getPath().getName() for s in self._fs.listStatus(self._manifests)]
+        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+
+    def _manifest(self, version: int) -> dict[int, int]:
+        stream = self._fs.open(self._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_manifest/{version}.json"))
+        try:
+            text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return {int(b): v for b, v in json.loads(text)["buckets"].items()}
+
+    def _write_manifest(self, version: int, buckets: dict[int, int]) -> None:
+        target = self._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_manifest/{version}.json")
+        out = self._fs.create(target, True)
+        try:
+            out.write(bytearray(json.dumps({"buckets": {str(b): v for b, v in sorted(buckets.items())}}),
+                                "utf-8"))
+        finally:
+            out.close()
+
+    def _read_buckets(self, manifest: dict[int, int], only: set[int] | None = None) -> DataFrame:
+        paths = [f"{self.path}/v={v:012d}/bucket={b}" for b, v in manifest.items()
+                 if only is None or b in only]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _write_version(self, rows: DataFrame, version: int) -> set[int]:
+        """Write ``rows`` as version ``version``, partitioned by bucket; return the buckets written."""
+        target = f"{self.path}/v={version:012d}"
+        with_bucket = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]) \
+            .withColumn("bucket", self.bucket_of())
+        with_bucket.write.mode("overwrite").partitionBy("bucket").parquet(target)
+        folder = self._jvm.org.apache.hadoop.fs.Path(target)
+        if not self._fs.exists(folder):
+            return set()
+        return {int(s.getPath().getName().split("=")[1]) for s in self._fs.listStatus(folder)
+                if s.getPath().getName().startswith("bucket=")}
+
+    # ------------------------------------------------------------ table operations
 
     def create_if_absent(self, initial: DataFrame | None = None) -> None:
         """Write version 0 (``initial`` or an empty table) unless the table exists."""
         if self._versions():
             return
-        rows = initial if initial is not None else self.spark.createDataFrame([], self.schema)
-        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
-        rows.write.mode("overwrite").parquet(self._version_path(0))
+        written = self._write_version(initial, 0) if initial is not None else set()
+        self._write_manifest(0, {b: 0 for b in written})
 
     def read(self, below: int | None = None) -> DataFrame:
-        """The newest complete snapshot (strictly older than ``below`` when given)."""
+        """The newest complete version (strictly older than ``below`` when given)."""
         versions = [v for v in self._versions() if below is None or v < below]
         if not versions:
-            raise FileNotFoundError(f"keyed table {self.path} has no snapshot")
-        return self.spark.read.schema(self.schema).parquet(self._version_path(versions[-1]))
+            raise FileNotFoundError(f"keyed table {self.path} has no version")
+        return self._read_buckets(self._manifest(versions[-1]))
 
     def merge(self, incoming: DataFrame, batch_id: int, merge: Merge | None = None,
               attempts: int = 3) -> None:
-        """Merge one micro-batch's rows (already one per key) as version ``batch_id + 1``.
+        """Merge one micro-batch's rows (one per key) as version ``batch_id + 1``.
 
-        A failed write is retried up to ``attempts`` times; each attempt rebuilds
-        the same version from the same base, so retries cannot double-apply.
+        Only buckets holding an incoming key are read and rewritten. A failed
+        attempt is retried; each attempt rebuilds the same version from the
+        same base, so retries cannot double-apply.
         """
         version = batch_id + 1
         combine = merge or replace_rows(self.key)
-        for attempt in range(1, attempts + 1):
-            try:
-                base = self.read(below=version)
-                combine(base, incoming).write.mode("overwrite").parquet(self._version_path(version))
-                return
-            except Exception:
-                if attempt == attempts:
-                    raise
+        incoming = incoming.withColumn("__bucket", self.bucket_of()).persist()
+        try:
+            # At most `buckets` small integers reach the driver.
+            touched = {r[0] for r in incoming.select("__bucket").distinct().collect()}
+            for attempt in range(1, attempts + 1):
+                try:
+                    base_version = max(v for v in self._versions() if v < version)
+                    manifest = self._manifest(base_version)
+                    base = self._read_buckets(manifest, touched)
+                    merged = combine(base, incoming.drop("__bucket"))
+                    written = self._write_version(merged, version) if touched else set()
+                    updated = {b: v for b, v in manifest.items() if b not in touched}
+                    updated.update({b: version for b in written})
+                    self._write_manifest(version, updated)
+                    return
+                except Exception:
+                    if attempt == attempts:
+                        raise
+        finally:
+            incoming.unpersist()
 
     def next_batch_id(self) -> int:
-        """Batch id that follows the newest snapshot (for one-off batch merges)."""
+        """Batch id that follows the newest version (for one-off batch merges)."""
         versions = self._versions()
         return versions[-1] if versions else 0

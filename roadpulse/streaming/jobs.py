@@ -24,7 +24,8 @@ from roadpulse.operators.decode import decode_epoch, decode_flagged, decode_plai
 from roadpulse.operators.sequence import time_bucket
 from roadpulse.operators.stats import report_line
 from roadpulse.sinks.console import print_rows
-from roadpulse.sinks.keyed_table import KeyedTable
+from roadpulse.sinks.keyed_table import DELETE, KeyedTable
+from roadpulse.sinks.search_index import last_document_per_id
 from roadpulse.streaming import state as st
 
 PING_TABLE_SCHEMA = T.StructType([
@@ -184,20 +185,18 @@ def trip_job(stream: DataFrame, run: StreamRun, stored_pings: DataFrame | None =
         if echo:
             print_rows(pings)
         pings_table.merge(latest.upsert_pings(pings), batch_id)
-        carried = open_state.read(below=batch_id + 1)
-        flagged = (trips.flagged_only(pings).select(*OPEN_TRIP_SCHEMA.fieldNames())
-                   .unionByName(carried).withColumn("bucket", time_bucket("timestamp")))
+        flagged_now = trips.flagged_only(pings).select(*OPEN_TRIP_SCHEMA.fieldNames())
+        seen = flagged_now.select("taxi_id").distinct()
+        carried = open_state.read(below=batch_id + 1).join(seen, "taxi_id", "left_semi")
+        flagged = flagged_now.unionByName(carried).withColumn("bucket", time_bucket("timestamp"))
         done = trips.with_trip_metrics(trips.pair_trips(flagged)).persist()
         trip_table.merge(trips.latest_trip(done), batch_id)
         docs = trips.trip_documents(done)
-        last_doc = docs.groupBy("doc_id").agg(F.max_by(
-            F.struct("document", "timestamp", "end_partition", "end_offset"),
-            F.struct("timestamp", "end_partition", "end_offset")).alias("d")).select("doc_id", "d.*")
-        index.merge(last_doc, batch_id)
-        # The carried table holds every open start, so the new state is simply
-        # the open starts among carried and new flagged pings.
-        still_open = _last_flagged(flagged.drop("bucket")).filter(F.col("is_starting"))
-        open_state.merge(still_open, batch_id, merge=lambda _stored, incoming: incoming)
+        index.merge(last_document_per_id(docs).select(*INDEX_SCHEMA.fieldNames()), batch_id)
+        # Taxis with flagged pings in this batch take their new state: the last
+        # flagged ping if it is a start, otherwise no open trip (a deletion).
+        state = _last_flagged(flagged.drop("bucket")).withColumn(DELETE, ~F.col("is_starting"))
+        open_state.merge(state, batch_id)
         done.unpersist()
         batch.unpersist()
 
