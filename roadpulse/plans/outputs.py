@@ -18,7 +18,7 @@ from roadpulse.sinks.keyed_table import KeyedTable
 from roadpulse.sinks.search_index import bulk_lines, last_document_per_id
 from roadpulse.sinks.topic import HEADERS_TYPE, consume, publish
 from roadpulse.sources.feeds import read_feed, read_table
-from roadpulse.streaming.jobs import INDEX_SCHEMA, PING_TABLE_SCHEMA, TRIP_TABLE_SCHEMA
+from roadpulse.streaming.jobs import INDEX_SCHEMA, PING_TABLE_SCHEMA, TAXI_BUCKETS, TRIP_TABLE_SCHEMA
 
 
 def _feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -45,7 +45,7 @@ def ping_table_after_upsert(spark: SparkSession, tables_dir: str, out_dir: str |
 def trip_table_after_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create the trip table from the stored rows if absent, upsert each taxi's latest trip, return it."""
     table = KeyedTable(spark, f"{_folder(spark, 'trip-table', out_dir)}/average_speed_distance",
-                       ["taxi_id"], TRIP_TABLE_SCHEMA)
+                       ["taxi_id"], TRIP_TABLE_SCHEMA, buckets=TAXI_BUCKETS)
     table.create_if_absent(read_table(spark, tables_dir, "stored_trips"))
     done = trips.trip_metrics(arrival_pings(_feed(spark, tables_dir, "flagged_feed"), "flagged"))
     table.merge(trips.latest_trip(done), table.next_batch_id())
@@ -58,7 +58,7 @@ def search_index_contents(spark: SparkSession, tables_dir: str, out_dir: str | N
     done = trips.trip_metrics(arrival_pings(_feed(spark, tables_dir, "flagged_feed"), "flagged"))
     docs = trips.trip_documents(done)
     bulk_lines(docs, "average_speed_distance").write.mode("overwrite").text(f"{folder}/bulk")
-    index = KeyedTable(spark, f"{folder}/index", ["doc_id"], INDEX_SCHEMA)
+    index = KeyedTable(spark, f"{folder}/index", ["doc_id"], INDEX_SCHEMA, buckets=TAXI_BUCKETS)
     index.create_if_absent()
     index.merge(last_document_per_id(docs), index.next_batch_id())
     return index.read().select("doc_id", "document")

@@ -97,7 +97,10 @@ class KeyedTable:
         target = f"{self.path}/v={version:012d}"
         with_bucket = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]) \
             .withColumn("bucket", self.bucket_of())
-        with_bucket.write.mode("overwrite").partitionBy("bucket").parquet(target)
+        # One writer task per bucket: one file per bucket and version. Size
+        # ``buckets`` to the table (about a gigabyte per bucket) on large tables.
+        (with_bucket.repartition("bucket").write.mode("overwrite")
+         .partitionBy("bucket").parquet(target))
         folder = self._jvm.org.apache.hadoop.fs.Path(target)
         if not self._fs.exists(folder):
             return set()

@@ -56,6 +56,10 @@ DAILY_SCHEMA = T.StructType([
     T.StructField("max_speed_mps", T.DoubleType())])
 
 
+# Buckets of tables with one row per taxi (or per taxi and day).
+TAXI_BUCKETS = 8
+
+
 @dataclass
 class StreamRun:
     """Where one job keeps its checkpoint and outputs."""
@@ -168,10 +172,13 @@ def trip_job(stream: DataFrame, run: StreamRun, stored_pings: DataFrame | None =
     """
     pings_table = KeyedTable(stream.sparkSession, run.output("taxi_data"), ["taxi_id", "timestamp"],
                              PING_TABLE_SCHEMA)
+    # Tables keyed by taxi hold one row per taxi: a few buckets suffice.
     trip_table = KeyedTable(stream.sparkSession, run.output("average_speed_distance"), ["taxi_id"],
-                            TRIP_TABLE_SCHEMA)
-    index = KeyedTable(stream.sparkSession, run.output("index"), ["doc_id"], INDEX_SCHEMA)
-    open_state = KeyedTable(stream.sparkSession, run.output("open_trips"), ["taxi_id"], OPEN_TRIP_SCHEMA)
+                            TRIP_TABLE_SCHEMA, buckets=TAXI_BUCKETS)
+    index = KeyedTable(stream.sparkSession, run.output("index"), ["doc_id"], INDEX_SCHEMA,
+                       buckets=TAXI_BUCKETS)
+    open_state = KeyedTable(stream.sparkSession, run.output("open_trips"), ["taxi_id"], OPEN_TRIP_SCHEMA,
+                            buckets=TAXI_BUCKETS)
     pings_table.create_if_absent(stored_pings)
     trip_table.create_if_absent(stored_trips)
     index.create_if_absent()
@@ -234,7 +241,8 @@ def ping_upsert_stream(stream: DataFrame, run: StreamRun, stored_pings: DataFram
 def last_position_stream(stream: DataFrame, run: StreamRun, available_now: bool = True) -> KeyedTable:
     """Plain topic -> each taxi's last ping by arrival, as a streaming aggregation (state store)
     whose updated rows are upserted into a table keyed by taxi."""
-    table = KeyedTable(stream.sparkSession, run.output("last_position"), ["taxi_id"], LAST_POSITION_SCHEMA)
+    table = KeyedTable(stream.sparkSession, run.output("last_position"), ["taxi_id"], LAST_POSITION_SCHEMA,
+                       buckets=TAXI_BUCKETS)
     table.create_if_absent()
     pings = decode_plain(stream, keep=("timestamp",)).filter(F.col("reason").isNull())
     arrival = F.struct("timestamp", "partition", "offset")
@@ -255,7 +263,8 @@ def daily_distance_stream(stream: DataFrame, run: StreamRun, available_now: bool
     Each batch's partial totals are added to the stored day rows; versioned
     merges make the addition safe to replay. No late message is dropped.
     """
-    table = KeyedTable(stream.sparkSession, run.output("daily_distance"), ["taxi_id", "day"], DAILY_SCHEMA)
+    table = KeyedTable(stream.sparkSession, run.output("daily_distance"), ["taxi_id", "day"], DAILY_SCHEMA,
+                       buckets=TAXI_BUCKETS)
     table.create_if_absent()
     pings = decode_plain(stream, keep=("timestamp",)).filter(F.col("reason").isNull()).drop("reason")
     segments = pings.groupBy("taxi_id").applyInPandasWithState(
