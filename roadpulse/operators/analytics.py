@@ -144,3 +144,27 @@ def daily_trip_stats(trips: DataFrame) -> DataFrame:
     return (trips.groupBy(F.to_date("end_ts").alias("day"))
             .agg(F.count("*").alias("trips"), F.count_distinct("taxi_id").alias("taxis"),
                  F.sum("distance_km").alias("total_km"), F.avg("speed_kmh").alias("mean_speed_kmh")))
+
+
+def trip_speed_outliers(trips: DataFrame, max_speed_kmh: float = 150.0) -> DataFrame:
+    """Completed trips whose speed cannot describe real driving, with the first reason found.
+
+    'zero_duration' (no speed), 'negative_duration' (end stamped before start),
+    'too_fast' (above ``max_speed_kmh``). Keeps them out of speed reports.
+    """
+    reason = (F.when(F.col("speed_kmh").isNull(), F.lit("zero_duration"))
+              .when(F.col("speed_kmh") < 0, F.lit("negative_duration"))
+              .when(F.col("speed_kmh") > max_speed_kmh, F.lit("too_fast")))
+    return (trips.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+            .select("taxi_id", "end_partition", "end_offset", "start_ts", "end_ts",
+                    "distance_km", "speed_kmh", "reason"))
+
+
+def taxi_utilisation(trips: DataFrame) -> DataFrame:
+    """Per taxi and calendar day of the trip end: trips, straight-line km, hours spent on trips
+    (positive durations only) and the share of the day they cover."""
+    hours = F.when(F.col("duration_ms") > 0, F.col("duration_ms") / F.lit(3_600_000.0)).otherwise(F.lit(0.0))
+    return (trips.groupBy("taxi_id", F.to_date("end_ts").alias("day"))
+            .agg(F.count("*").alias("trips"), F.sum("distance_km").alias("total_km"),
+                 F.sum(hours).alias("trip_hours"))
+            .withColumn("day_share", F.col("trip_hours") / F.lit(24.0)))

@@ -54,7 +54,7 @@ def _reject_or_keep(parsed: DataFrame, reason: Column, values: list[str],
     then passes through a one-element ``inline`` generator: Catalyst does not
     push later filters (``reason IS NULL``, flag tests) through a generator
     into the parsing projection, where they would re-run the split and the
-    regular expressions once per reference.
+    regular expressions once per use.
     """
     with_reason = parsed.withColumn("reason", reason)
     masked = [F.when(F.col("reason").isNull(), F.col(v)).alias(v) for v in values]

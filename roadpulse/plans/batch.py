@@ -361,3 +361,13 @@ def time_ordered_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log file: lines, usable pings, time range, foreign pings, selection."""
     return logs.file_audit(read_table(spark, tables_dir, "log_lines"))
+
+
+def speed_outlier_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips with no, negative or impossible speed, and why."""
+    return analytics.trip_speed_outliers(_trips(spark, tables_dir))
+
+
+def utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per taxi and day: trips, km and hours on trip."""
+    return analytics.taxi_utilisation(_trips(spark, tables_dir))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result SQL states exactly.
+"""Expected-result SQL (DuckDB dialect) for the queries whose result SQL states exactly.
 
 Each statement reads the tables as views named after them (``log_lines``,
 ``stored_trips``, the three topics) and returns the same rows as the plan

@@ -1,4 +1,4 @@
-"""Plan results equal the reference SQL run by DuckDB over the same tables."""
+"""Plan results equal the expected-result SQL run by DuckDB over the same tables."""
 
 import math
 
@@ -42,7 +42,7 @@ def _rows(frame: pd.DataFrame) -> list:
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(PLANS))
-def test_plan_equals_reference_sql(spark, data_dir, folder, name):
+def test_plan_equals_expected_sql(spark, data_dir, folder, name):
     tables = f"{data_dir}/{folder}"
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

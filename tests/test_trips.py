@@ -80,3 +80,13 @@ def test_idle_gaps(spark):
     done = trips.trip_metrics(_pings(spark))
     gaps = {r["end_offset"]: r["idle_s"] for r in trips.idle_gaps(done).collect()}
     assert gaps == {8: 3600.0}
+
+
+def test_speed_outliers_and_utilisation(spark):
+    from roadpulse.operators import analytics
+    done = trips.trip_metrics(_pings(spark))
+    reasons = {r["end_offset"]: r["reason"] for r in analytics.trip_speed_outliers(done).collect()}
+    assert reasons == {10: "zero_duration", 12: "negative_duration"}
+    util = {r["taxi_id"]: r for r in analytics.taxi_utilisation(done).collect()}
+    assert util["1"]["trips"] == 2 and close(util["1"]["trip_hours"], 0.5 + 2.0)
+    assert util["3"]["trip_hours"] == 0.0 and close(util["1"]["day_share"], 2.5 / 24)
