@@ -114,8 +114,11 @@ def repair_swapped_coordinates(stored: DataFrame, feed_pings: DataFrame) -> Data
     the swapped pair lies closer to the fleet's median position ('area').
     The median comes from the feed as a scalar sketch.
     """
-    center_lon = feed_pings.select(F.percentile_approx("longitude", 0.5, PERCENTILE_ACCURACY)).scalar()
-    center_lat = feed_pings.select(F.percentile_approx("latitude", 0.5, PERCENTILE_ACCURACY)).scalar()
+    # One pass, one scalar subquery: the median position as a struct.
+    center = feed_pings.select(F.struct(
+        F.percentile_approx("longitude", 0.5, PERCENTILE_ACCURACY).alias("lon"),
+        F.percentile_approx("latitude", 0.5, PERCENTILE_ACCURACY).alias("lat"))).scalar()
+    center_lon, center_lat = center.getField("lon"), center.getField("lat")
     reported = (feed_pings.groupBy("taxi_id", F.col("ts").alias("timestamp"))
                 .agg(F.max_by(F.struct("longitude", "latitude"),
                               F.struct(*[F.col(c) for c in ARRIVAL_ORDER])).alias("feed")))
