@@ -24,13 +24,21 @@ FEED_SCHEMA = T.StructType([
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Times in lines are UTC wall clock; parsing, days and hours follow the session zone."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables (``<dir>/<name>.parquet``)."""
+    use_utc(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """An exported topic: Parquet files with the Kafka source's columns."""
+    use_utc(spark)
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
@@ -44,6 +52,7 @@ def read_feed_stream(spark: SparkSession, directory: str, *, file_glob: str | No
     exported topic files (optionally only names matching ``file_glob``), oldest
     first. The query's checkpoint records which messages were consumed.
     """
+    use_utc(spark)
     if kafka_options:
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
         for key, value in kafka_options.items():

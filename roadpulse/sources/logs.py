@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators.sequence import with_running
+from roadpulse.sources.feeds import use_utc
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """The exported lines table: ``file_name``, ``line_no``, ``line``."""
+    use_utc(spark)
     return spark.read.parquet(path).select("file_name", "line_no", "line")
 
 
