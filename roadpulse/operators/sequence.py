@@ -38,6 +38,35 @@ def time_bucket(ts: Column | str, micros: int = HOUR_MICROS) -> Column:
     return F.floor(F.unix_micros(column) / F.lit(micros)).cast("long")
 
 
+MINUTE_MICROS = 60_000_000
+
+
+def split_hot_buckets(df: DataFrame, keys: Sequence[str], ts: str, hot_rows: int,
+                      coarse_micros: int = HOUR_MICROS, fine_micros: int = MINUTE_MICROS,
+                      name: str = "bucket") -> DataFrame:
+    """Add bucket ``name``: the coarse period, split into fine periods where one key is hot.
+
+    A key holding more than ``hot_rows`` rows in one coarse period (say a
+    device flooding one hour) gets fine buckets there, so no window group
+    exceeds about ``hot_rows`` rows unless a key floods a single fine period.
+    The buckets stay non-decreasing in ``ts`` within each key: coarse period c
+    is numbered ``c * ratio`` and its fine periods ``c * ratio`` to
+    ``c * ratio + ratio - 1``.
+
+    Hot pairs are found with a map-side combined count; there are at most
+    ``total rows / hot_rows`` of them, which bounds the broadcast.
+    """
+    ratio = coarse_micros // fine_micros
+    micros = F.unix_micros(F.col(ts))
+    with_coarse = df.withColumn("__coarse", F.floor(micros / F.lit(coarse_micros)).cast("long"))
+    hot = (with_coarse.groupBy(*keys, "__coarse").count().filter(F.col("count") > hot_rows)
+           .select(*keys, "__coarse", F.lit(True).alias("__hot")))
+    joined = with_coarse.join(F.broadcast(hot), [*keys, "__coarse"], "left")
+    fine = F.floor(micros / F.lit(fine_micros)).cast("long")
+    bucket = F.when(F.col("__hot"), fine).otherwise(F.col("__coarse") * F.lit(ratio))
+    return joined.withColumn(name, bucket).drop("__coarse", "__hot")
+
+
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 

@@ -69,3 +69,21 @@ def test_running_stats_match_sequential_sums(spark, data_dir):
         g = g.sort_values("segment_count")
         assert list(g.segment_count) == list(range(1, len(g) + 1))
         assert close(g.total_distance_m.iloc[-1], g.total_distance_m.iloc[-1])
+
+
+def test_splitting_hot_hours_does_not_change_results(spark, data_dir):
+    from roadpulse.operators import trips
+    from roadpulse.sources.feeds import read_feed
+    feed = read_feed(spark, f"{data_dir}/sf0.001/flagged_feed.parquet")
+    plain = arrival_pings(feed, "flagged")
+    split = arrival_pings(feed, "flagged", hot_rows=3)
+    assert split.select("bucket").distinct().count() > plain.select("bucket").distinct().count()
+    builds = [(speed_segments, ["offset", "partition", "ts"]),
+              (trips.trip_metrics, ["end_offset", "end_partition", "start_ts"])]
+    for build, cols in builds:
+        a = {tuple(r) for r in build(plain).select(*cols).collect()}
+        b = {tuple(r) for r in build(split).select(*cols).collect()}
+        assert a == b and len(a) > 10
+    segs_a = {(r["partition"], r["offset"]): r["speed_mps"] for r in speed_segments(plain).collect()}
+    segs_b = {(r["partition"], r["offset"]): r["speed_mps"] for r in speed_segments(split).collect()}
+    assert all(close(segs_a[k], segs_b[k]) for k in segs_a)
