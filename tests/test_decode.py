@@ -14,6 +14,7 @@ from tests.helpers import feed_rows, rows_by
 
 
 def test_plain_layout_reasons(spark):
+    # Made-up messages, some deliberately malformed.
     lines = ["1,2026-03-02 10:00:00,116.40,39.90",        # ok
              "1,2026-3-2 9:5:7,116.40,39.90\r\n",          # ok: unpadded, CRLF removed
              "1,2026-03-02 10:00:00,116.40",               # three fields
@@ -34,6 +35,7 @@ def test_plain_layout_reasons(spark):
 
 
 def test_flagged_layout_flags_and_extras(spark):
+    # Made-up messages, some deliberately malformed.
     lines = ["1,2026-03-02 08:00:00,116.40,39.90,false,true",
              "1,2026-03-02 08:00:00.25,116.40,39.90,TRUE,True",
              "1,2026-03-02 08:00:00,116.40,39.90,1,0",          # '1' is not true
@@ -50,6 +52,7 @@ def test_flagged_layout_flags_and_extras(spark):
 
 
 def test_epoch_layout_order_of_checks(spark):
+    # Made-up messages, some deliberately malformed.
     lines = ["1,1201964400000,39.90,116.40,1,0",
              "1,1201965600000,39.92,116.40,12.5",      # five fields
              "1,1201965600000,39.92,116.40,true,false",  # flags are not integers
@@ -64,7 +67,7 @@ def test_epoch_layout_order_of_checks(spark):
 
 
 def test_copies_count_once_and_retries_twice(spark):
-    line = "7,2026-03-02 10:00:00,1.0,2.0"
+    line = "7,2026-03-02 10:00:00,1.0,2.0"  # made up for the test
     feed = feed_rows(spark, [(line, 0, 5, 0), (line, 0, 5, 0), (line, 1, 9, 3), (None, 0, 6, 1)])
     assert distinct_messages(feed).count() == 3
     counts = rows_by(key_counts(feed), "taxi_key")

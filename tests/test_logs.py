@@ -17,6 +17,7 @@ def _write(folder, name, lines):
 def test_manifest_from_directory(spark, scratch):
     folder = os.path.join(scratch, "logs")
     os.makedirs(folder)
+    # Made-up log files, including unreadable times, a wrong suffix and a hidden name.
     _write(folder, "2.txt", ["2,not-a-time,116.3,39.8", "2,2008-02-02 13:33:52,oops,39.8"])
     _write(folder, "1.txt", ["1,2008-02-02 15:46:08,116.5,39.9", "1,2008-02-02 15:36:08,116.5,39.9"])
     _write(folder, "10.txt", ["10,2008-02-02 15:36:08,116.4,39.9\r"])
@@ -35,6 +36,7 @@ def test_manifest_from_directory(spark, scratch):
 
 
 def test_selection_and_export_order(spark):
+    # Made-up log lines across selected and ignored files.
     rows = [("a.txt", 1, "7,2026-03-02 10:00:05,1.0,2.0"), ("a.txt", 2, "7,2026-03-02 10:00:01,1.0,2.0\r"),
             ("b.txt", 1, "3,2026-03-02 10:00:01,1.0,2.0"), ("b.TXT", 1, "3,2026-03-02 09:00:00,1.0,2.0"),
             (".c.txt", 1, "3,2026-03-02 09:00:00,1.0,2.0"), ("a.txt", 3, ""),

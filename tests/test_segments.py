@@ -43,6 +43,7 @@ def test_report_lines(spark):
 
 
 def test_copies_do_not_emit_and_first_ping_has_no_previous(spark):
+    # Made-up pings: an exported copy, then a later ping.
     rows = [("5,2026-03-02 10:00:00,1.0,1.0", 0, 1, 0), ("5,2026-03-02 10:00:00,1.0,1.0", 0, 1, 0),
             ("5,2026-03-02 10:01:00,1.0,1.001", 0, 2, 60)]
     pairs = {r["offset"]: r for r in with_previous_ping(

@@ -66,6 +66,7 @@ def test_open_trips_and_upsert(spark):
 
 
 def test_route_length_sums_every_step(spark):
+    # Made-up trip around a one-degree square, then a detour between trips.
     lines = ["9,2026-03-02 10:00:00,0.0,0.0,true,false", "9,2026-03-02 10:01:00,0.0,1.0,false,false",
              "9,2026-03-02 10:02:00,1.0,1.0,false,false", "9,2026-03-02 10:03:00,1.0,0.0,false,true",
              "9,2026-03-02 10:04:00,5.0,5.0,false,false", "9,2026-03-02 10:05:00,1.0,0.0,true,false",
