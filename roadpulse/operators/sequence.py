@@ -163,6 +163,8 @@ def global_position(df: DataFrame, order: Sequence[str], name: str = "position")
     the per-partition counts (one row per partition) turns those into global
     positions. The sorted rows are checkpointed so both uses see one result.
     """
+    from roadpulse.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
     sorted_rows = df.orderBy(*_cols(order)).withColumn("__id", F.monotonically_increasing_id())
     sorted_rows = sorted_rows.checkpoint(eager=True)
     low_bits = (1 << 33) - 1
