@@ -7,6 +7,8 @@ stopped run from its checkpoint.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +26,27 @@ def _run(spark: SparkSession, job: str) -> jobs.StreamRun:
     return jobs.StreamRun(run_folder(spark, job))
 
 
+@contextmanager
+def _sized_for_cluster(spark: SparkSession):
+    """Start new stream queries with one state partition per core of the cluster.
+
+    A stateful query keeps the partition count it started with in its
+    checkpoint; the session setting is restored once the query has run.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def speeds_from_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The speed job over the plain topic; returns every emitted speed."""
     run = _run(spark, "speed-job")
-    jobs.speed_stream(_stream(spark, tables_dir, "plain_feed"), run)
+    with _sized_for_cluster(spark):
+        jobs.speed_stream(_stream(spark, tables_dir, "plain_feed"), run)
     return (spark.read.parquet(run.output("speeds"))
             .select("partition", "offset", "taxi_id", "ts", "longitude", "latitude", "speed_mps"))
 
@@ -35,7 +54,8 @@ def speeds_from_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reports_from_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The statistics job over the epoch topic; returns the published report lines."""
     run = _run(spark, "stats-job")
-    jobs.running_stats_stream(_stream(spark, tables_dir, "epoch_feed"), run)
+    with _sized_for_cluster(spark):
+        jobs.running_stats_stream(_stream(spark, tables_dir, "epoch_feed"), run)
     return spark.read.parquet(run.output("report_topic")).select(
         "partition", "offset", F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"))
@@ -44,7 +64,8 @@ def reports_from_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trips_from_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed trips computed on the flagged stream with per-taxi open-trip state."""
     run = _run(spark, "trip-stream")
-    jobs.trip_stream(_stream(spark, tables_dir, "flagged_feed"), run)
+    with _sized_for_cluster(spark):
+        jobs.trip_stream(_stream(spark, tables_dir, "flagged_feed"), run)
     return spark.read.parquet(run.output("trips")).select(
         "taxi_id", "end_partition", "end_offset", "start_ts", "end_ts", "distance_km", "speed_kmh")
 
@@ -52,30 +73,34 @@ def trips_from_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_job_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trip job end to end; returns the final keyed trip table."""
     run = _run(spark, "trip-job")
-    _pings, trip_table, _index = jobs.trip_job(
-        _stream(spark, tables_dir, "flagged_feed"), run,
-        stored_pings=read_table(spark, tables_dir, "stored_pings"),
-        stored_trips=read_table(spark, tables_dir, "stored_trips"))
+    with _sized_for_cluster(spark):
+        _pings, trip_table, _index = jobs.trip_job(
+            _stream(spark, tables_dir, "flagged_feed"), run,
+            stored_pings=read_table(spark, tables_dir, "stored_pings"),
+            stored_trips=read_table(spark, tables_dir, "stored_trips"))
     return trip_table.read()
 
 
 def ping_table_from_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged pings upserted per micro-batch into the stored ping table; returns its final content."""
     run = _run(spark, "ping-upsert")
-    table = jobs.ping_upsert_stream(_stream(spark, tables_dir, "flagged_feed"), run,
-                                    stored_pings=read_table(spark, tables_dir, "stored_pings"))
+    with _sized_for_cluster(spark):
+        table = jobs.ping_upsert_stream(_stream(spark, tables_dir, "flagged_feed"), run,
+                                        stored_pings=read_table(spark, tables_dir, "stored_pings"))
     return table.read()
 
 
 def last_positions_from_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each taxi's last plain ping kept as streaming state; returns the keyed table."""
     run = _run(spark, "last-position")
-    table = jobs.last_position_stream(_stream(spark, tables_dir, "plain_feed"), run)
+    with _sized_for_cluster(spark):
+        table = jobs.last_position_stream(_stream(spark, tables_dir, "plain_feed"), run)
     return table.read().drop("timestamp")
 
 
 def daily_distance_from_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per taxi and day distance maintained on the plain stream; returns the keyed table."""
     run = _run(spark, "daily-distance")
-    table = jobs.daily_distance_stream(_stream(spark, tables_dir, "plain_feed"), run)
+    with _sized_for_cluster(spark):
+        table = jobs.daily_distance_stream(_stream(spark, tables_dir, "plain_feed"), run)
     return table.read()
