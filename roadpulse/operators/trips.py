@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import EARTH_RADIUS_KM, EARTH_RADIUS_M, haversine, two_decimals_number
 from roadpulse.operators.pings import TAXI
-from roadpulse.operators.segments import with_previous_ping, segment_distance_m
 from roadpulse.operators.sequence import time_bucket, with_previous, with_running
 from roadpulse.sources.feeds import ARRIVAL_ORDER
 
