@@ -15,7 +15,7 @@ from roadpulse.sources.feeds import ARRIVAL_ORDER
 
 def repeated_messages(feed: DataFrame) -> DataFrame:
     """Groups of one topic's distinct messages with equal key and value bytes (null keys equal)."""
-    distinct = feed.dropDuplicates(MESSAGE_ID).filter(F.col("value").isNotNull())
+    distinct = feed.dropDuplicates(["topic", *MESSAGE_ID]).filter(F.col("value").isNotNull())
     return (distinct.groupBy("topic", "key", "value")
             .agg(F.count("*").alias("messages"), F.count_distinct("offset").alias("copies"),
                  F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))

@@ -82,3 +82,14 @@ def test_every_message_is_decoded_or_rejected(spark, data_dir):
     decoded = decode_flagged(distinct_messages(feed))
     assert decoded.count() == distinct_messages(feed).count()
     assert decoded.filter("(reason is null) = (taxi_id is null)").count() == 0
+
+
+def test_repeated_messages_keep_topics_apart(spark):
+    from pyspark.sql import DataFrame
+
+    from roadpulse.operators.quality import repeated_messages
+    line = "7,2026-03-02 10:00:00,1.0,2.0"  # made up for the test
+    a = feed_rows(spark, [(line, 0, 5, 0), (line, 0, 6, 1)], topic="a")
+    b = feed_rows(spark, [(line, 0, 5, 0)], topic="b")
+    got = {r["topic"]: r["copies"] for r in repeated_messages(DataFrame.unionByName(a, b)).collect()}
+    assert got == {"a": 2}
