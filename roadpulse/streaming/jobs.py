@@ -24,6 +24,7 @@ from roadpulse.operators.decode import decode_epoch, decode_flagged, decode_plai
 from roadpulse.operators.sequence import time_bucket
 from roadpulse.operators.stats import report_line
 from roadpulse.sinks.console import print_rows
+from roadpulse.sinks import jdbc as jdbc_sink
 from roadpulse.sinks.keyed_table import DELETE, KeyedTable
 from roadpulse.sinks.search_index import last_document_per_id
 from roadpulse.streaming import state as st
@@ -161,7 +162,8 @@ def trip_stream(stream: DataFrame, run: StreamRun, available_now: bool = True):
 
 
 def trip_job(stream: DataFrame, run: StreamRun, stored_pings: DataFrame | None = None,
-             stored_trips: DataFrame | None = None, echo: bool = False, available_now: bool = True):
+             stored_trips: DataFrame | None = None, echo: bool = False, available_now: bool = True,
+             jdbc: dict[str, str] | None = None):
     """The trip job: one source read feeds the ping table, trip table, index and quarantine.
 
     Per micro-batch: rejects go to quarantine; decoded pings are (optionally)
@@ -169,6 +171,9 @@ def trip_job(stream: DataFrame, run: StreamRun, stored_pings: DataFrame | None =
     carried open starts plus the batch's flagged pings; each taxi's last trip is
     upserted by taxi_id and its document indexed by taxi id. Open starts live in
     a versioned keyed table, so a replayed batch recomputes the same result.
+    With ``jdbc`` (``url``, ``user``, ``password``) the same per-batch rows are
+    also upserted into the database tables ``taxi_data`` and
+    ``average_speed_distance``.
     """
     pings_table = KeyedTable(stream.sparkSession, run.output("taxi_data"), ["taxi_id", "timestamp"],
                              PING_TABLE_SCHEMA)
@@ -191,13 +196,21 @@ def trip_job(stream: DataFrame, run: StreamRun, stored_pings: DataFrame | None =
         pings = batch.filter(F.col("reason").isNull()).drop("reason")
         if echo:
             print_rows(pings)
-        pings_table.merge(latest.upsert_pings(pings), batch_id)
+        ping_rows = latest.upsert_pings(pings)
+        pings_table.merge(ping_rows, batch_id)
+        if jdbc:
+            jdbc_sink.upsert(ping_rows, jdbc["url"], "taxi_data", ["taxi_id", "timestamp"],
+                             jdbc["user"], jdbc["password"])
         flagged_now = trips.flagged_only(pings).select(*OPEN_TRIP_SCHEMA.fieldNames())
         seen = flagged_now.select("taxi_id").distinct()
         carried = open_state.read(below=batch_id + 1).join(seen, "taxi_id", "left_semi")
         flagged = flagged_now.unionByName(carried).withColumn("bucket", time_bucket("timestamp"))
         done = trips.with_trip_metrics(trips.pair_trips(flagged)).persist()
-        trip_table.merge(trips.latest_trip(done), batch_id)
+        trip_rows = trips.latest_trip(done)
+        trip_table.merge(trip_rows, batch_id)
+        if jdbc:
+            jdbc_sink.upsert(trip_rows, jdbc["url"], "average_speed_distance", ["taxi_id"],
+                             jdbc["user"], jdbc["password"])
         docs = trips.trip_documents(done)
         index.merge(last_document_per_id(docs).select(*INDEX_SCHEMA.fieldNames()), batch_id)
         # Taxis with flagged pings in this batch take their new state: the last

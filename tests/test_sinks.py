@@ -79,3 +79,15 @@ def test_topic_keeps_key_order_within_a_partition(spark, scratch):
         ordered = group.sort_values("offset")
         assert list(ordered["line_no"]) == sorted(ordered["line_no"])
         assert list(ordered["offset"]) == sorted(set(ordered["offset"]))
+
+
+def test_jdbc_statements():
+    from roadpulse.sinks.jdbc import create_table_sql, merge_sql
+    cols = [("taxi_id", "string"), ("timestamp", "timestamp"), ("longitude", "double"), ("is_ending", "boolean")]
+    assert create_table_sql("taxi_data", cols, ["taxi_id", "timestamp"]) == (
+        "CREATE TABLE IF NOT EXISTS taxi_data (taxi_id VARCHAR(255), timestamp TIMESTAMP, "
+        "longitude DOUBLE PRECISION, is_ending BOOLEAN, PRIMARY KEY (taxi_id, timestamp))")
+    assert merge_sql("taxi_data", "taxi_data_staging", [c for c, _ in cols], ["taxi_id", "timestamp"]) == (
+        "INSERT INTO taxi_data (taxi_id, timestamp, longitude, is_ending) SELECT taxi_id, timestamp, "
+        "longitude, is_ending FROM taxi_data_staging ON CONFLICT (taxi_id, timestamp) DO UPDATE SET "
+        "longitude = EXCLUDED.longitude, is_ending = EXCLUDED.is_ending")
