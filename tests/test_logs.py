@@ -58,3 +58,23 @@ def test_global_position_is_dense_and_ordered(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(7)
     ranked = global_position(df, ["k"]).collect()
     assert sorted((r["position"], r["k"]) for r in ranked) == [(i + 1, i) for i in range(5000)]
+
+
+def test_line_numbers_survive_file_splits(spark, scratch):
+    folder = os.path.join(scratch, "big")
+    os.makedirs(folder)
+    # Made-up file large enough to be read by several tasks once splits are small.
+    lines = [f"77,2026-03-02 10:{i // 60 % 60:02d}:{i % 60:02d},{i}.5,1.0" for i in range(20000)]
+    _write(folder, "77.txt", lines)
+    _write(folder, "8.txt", ["8,2026-03-02 10:00:00,1.0,1.0"])
+    key = "spark.sql.files.maxPartitionBytes"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "16384")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 5
+        read = read_log_directory(spark, folder)
+        got = {(r["file_name"], r["line_no"]): r["line"] for r in read.collect()}
+    finally:
+        spark.conf.set(key, previous)
+    assert len(got) == 20001 and got[("8.txt", 1)].startswith("8,")
+    assert all(got[("77.txt", i + 1)] == line for i, line in enumerate(lines))
