@@ -51,9 +51,16 @@ def arrival_pings(feed: DataFrame, layout: str, bucket_micros: int = HOUR_MICROS
     return drop_adjacent_copies(pings, TAXI, ARRIVAL_ORDER, "bucket", MESSAGE_ID)
 
 
-def event_time_pings(feed: DataFrame, layout: str, bucket_micros: int = HOUR_MICROS) -> DataFrame:
+def event_time_pings(feed: DataFrame, layout: str, bucket_micros: int = HOUR_MICROS,
+                     hot_rows: int | None = None) -> DataFrame:
     """As :func:`arrival_pings`, bucketed by ping time for event-time order."""
     decoded = DECODERS[layout](feed, keep=("timestamp",))
-    pings = (decoded.filter(F.col("reason").isNull() & F.col("taxi_id").isNotNull()).drop("reason")
-             .withColumn("bucket", time_bucket("ts", bucket_micros)))
+    pings = decoded.filter(F.col("reason").isNull() & F.col("taxi_id").isNotNull()).drop("reason")
+    if hot_rows is None:
+        setting = feed.sparkSession.conf.get(HOT_ROWS_SETTING, None)
+        hot_rows = int(setting) if setting else None
+    if hot_rows:
+        pings = split_hot_buckets(pings, TAXI, "ts", hot_rows, coarse_micros=bucket_micros)
+    else:
+        pings = pings.withColumn("bucket", time_bucket("ts", bucket_micros))
     return drop_adjacent_copies(pings, TAXI, EVENT_ORDER, "bucket", MESSAGE_ID)
