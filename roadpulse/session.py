@@ -45,26 +45,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     local-mode session without the setting gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root
+    if not spark.sparkContext.getCheckpointDir():
         master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not master.startswith("local") or master.startswith("local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="roadpulse-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadpulse-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of ``job``."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unique path under the checkpoint root for one run of ``job``; its writer creates it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set[str] = set()
@@ -73,8 +68,9 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``roadpulse`` importable by Python workers (state functions run there).
 
-    Zips the installed package once per application into the shared checkpoint
-    root and adds it with ``addPyFile``, which copies it to every executor.
+    Zips the installed package once per application into a temporary file of the
+    driver and hands that to ``addPyFile``, which copies it to every executor. The
+    checkpoint folder may be a remote store that only Spark can open, so it isn't used.
     """
     import zipfile
 
@@ -82,8 +78,7 @@ def ship_package(spark: SparkSession) -> None:
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = run_folder(spark, "pyfiles").removeprefix("file:")
-    archive = os.path.join(target, "roadpulse.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="roadpulse-package-"), "roadpulse.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _dirs, files in os.walk(package_dir):
             for name in files:
