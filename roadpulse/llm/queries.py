@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm import byte_bpe, token_records
+from roadpulse.llm.decontamination import contaminated_documents
 from roadpulse.llm.exact_dedup import exact_duplicates
 from roadpulse.llm.language_id import identify_languages, train_languages
 from roadpulse.llm.near_dedup import near_duplicates
 from roadpulse.llm.quality import score_quality, train_quality
 from roadpulse.llm.repeated_passages import remove_repeated_passages
+from roadpulse.llm.warc import read_archive, write_archive
 from roadpulse.session import run_folder
 
 
@@ -76,3 +78,17 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the first document of equal text."""
     return exact_duplicates(table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives and list the records that are read back."""
+    folder = run_folder(spark, "web-archive")
+    write_archive(table(spark, tables_dir, "pages"), folder)
+    return read_archive(spark, folder).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"), "url")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark questions, with the questions."""
+    return contaminated_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
