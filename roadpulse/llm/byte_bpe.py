@@ -33,14 +33,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def rank_of(ranks: dict[bytes, int]):
-    """A function from a column of hexadecimal token bytes to a column of ranks, null if unknown."""
+def rank_map(ranks: dict[bytes, int]) -> Column:
+    """The ranks as one literal: buckets of maps from hexadecimal token bytes to ranks."""
     buckets: list[dict[str, int]] = [{} for _ in range(RANK_BUCKETS)]
     for token, rank in ranks.items():
         name = token.hex().upper()
         buckets[zlib.crc32(name.encode()) % RANK_BUCKETS][name] = rank
-    table = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,int>>")
-    return lambda name: F.get(table, (F.crc32(name) % RANK_BUCKETS).cast("int"))[name]
+    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,int>>")
+
+
+def encode_pieces(names: Column, ranks: Column) -> Column:
+    """The token ids of each piece of an array. The rank map is bound once, so plans hold it once."""
+    def with_map(buckets: Column) -> Column:
+        rank = lambda name: F.get(buckets, (F.crc32(name) % RANK_BUCKETS).cast("int"))[name]
+        return F.transform(names, lambda name: encode_piece(name, rank))
+
+    return F.get(F.transform(F.array(ranks), with_map), F.lit(0))
 
 
 def encode_piece(name: Column, rank) -> Column:
@@ -114,8 +122,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     split = map_batches(rows, _split, "doc_ids array<long>, first binary, numbers binary, pieces array<string>")
-    rank = rank_of(ranks)
-    tokens = F.transform("pieces", lambda piece: encode_piece(piece, rank))
+    tokens = encode_pieces(F.col("pieces"), rank_map(ranks))
     return map_batches(split.select("doc_ids", "first", "numbers", tokens.alias("tokens")), _assemble,
                        "doc_id long, n_tokens long, ids binary")
 

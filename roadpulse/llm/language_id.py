@@ -23,7 +23,7 @@ from roadpulse.llm.windows import LOWER, Block, blocks
 
 BITS = 16
 DIMENSIONS = 16
-SAMPLE_TEXTS = 6000  # labelled texts that training uses at most
+SAMPLE_TEXTS = 3000  # labelled texts that training uses at most
 SAMPLE_TEXT_BYTES = 20_000  # longer texts are left out of the training sample
 REJECTED_SHARE = 0.001  # of well-predicted held-out texts
 UNDETERMINED = "und"
