@@ -63,7 +63,7 @@ def with_trip_metrics(trips: DataFrame) -> DataFrame:
     distance = haversine(lon1=F.col("start_longitude"), lat1=F.col("start_latitude"),
                          lon2=F.col("end_longitude"), lat2=F.col("end_latitude"),
                          radius=EARTH_RADIUS_KM)
-    duration_ms = F.unix_millis("end_ts") - F.unix_millis("start_ts")
+    duration_ms = ((F.unix_micros("end_ts") - F.unix_micros("start_ts")) / 1000).cast("long")
     return (trips.withColumn("distance_km", distance)
             .withColumn("duration_ms", duration_ms)
             .withColumn("speed_kmh", F.when(F.col("duration_ms") != 0,
@@ -132,33 +132,22 @@ def idle_gaps(trips: DataFrame) -> DataFrame:
 def trip_route_length(pings: DataFrame) -> DataFrame:
     """Driven length of each trip: consecutive-ping distances from its start ping to its end ping.
 
-    Flagged pings split each taxi's sequence into runs: run k starts at the
-    k-th flagged ping and holds the unflagged pings after it. A trip from the
-    k-th flagged ping (a start) to the (k+1)-th (its end) covers run k plus
-    the end ping, so its length is a grouped sum over run k plus the end ping's
-    own step. One sequence pass gives every ping its previous ping, its run
-    number and the previous flagged ping; no per-taxi loop, one shuffle.
+    Each ping is numbered by the flagged pings strictly before it, so a trip's end ping falls
+    into one group with the unflagged pings since its start ping. The steps of that group add
+    up to the trip's length: one sequence pass and one grouped sum, no join.
     """
     flagged = F.col("is_starting") | F.col("is_ending")
     marker = F.when(flagged, F.struct(*[F.col(c) for c in [*PING_COLUMNS, "is_starting"]]))
     walked = with_running(pings.withColumn("is_flag", flagged.cast("long")), TAXI, ARRIVAL_ORDER, "bucket", {
         "prev": ("last", F.struct("ts", "longitude", "latitude"), False),
-        "run": ("sum", "is_flag", True),
+        "run": ("sum", "is_flag", False),
         "open": ("last", marker, False),
     })
     step = haversine(lon1=F.col("prev.longitude"), lat1=F.col("prev.latitude"),
                      lon2=F.col("longitude"), lat2=F.col("latitude"), radius=EARTH_RADIUS_M)
-    walked = walked.withColumn("step_m", step)
-    runs = (walked.filter(F.col("run") > 0)
-            .groupBy("taxi_id", "run")
-            .agg(F.count("*").alias("run_pings"),
-                 F.sum(F.when(F.col("is_flag") == 0, F.col("step_m"))).alias("run_m")))
     closes = (~F.col("is_starting") & F.col("is_ending")
               & F.coalesce(F.col("open.is_starting"), F.lit(False)))
-    ends = walked.filter(closes).select("taxi_id", F.col("partition").alias("end_partition"),
-                                        F.col("offset").alias("end_offset"), "step_m",
-                                        (F.col("run") - 1).alias("start_run"))
-    joined = ends.join(runs.withColumnRenamed("run", "start_run"), ["taxi_id", "start_run"], "left")
-    return joined.select("taxi_id", "end_partition", "end_offset",
-                         (F.col("run_pings") + 1).alias("pings"),
-                         (F.coalesce(F.col("run_m"), F.lit(0.0)) + F.col("step_m")).alias("route_m"))
+    end = F.when(closes, F.struct(F.col("partition").alias("end_partition"), F.col("offset").alias("end_offset")))
+    return (walked.groupBy("taxi_id", "run")
+            .agg(F.max(end).alias("end"), (F.count("*") + 1).alias("pings"), F.sum(step).alias("route_m"))
+            .filter(F.col("end").isNotNull()).select("taxi_id", "end.*", "pings", "route_m"))

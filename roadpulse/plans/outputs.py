@@ -56,11 +56,11 @@ def search_index_contents(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Index every trip document by taxi id (bulk request files plus the index table); return the index."""
     folder = _folder(spark, "trip-index", out_dir)
     done = trips.trip_metrics(arrival_pings(_feed(spark, tables_dir, "flagged_feed"), "flagged"))
-    docs = trips.trip_documents(done)
+    docs = last_document_per_id(trips.trip_documents(done))
     bulk_lines(docs, "average_speed_distance").write.mode("overwrite").text(f"{folder}/bulk")
     index = KeyedTable(spark, f"{folder}/index", ["doc_id"], INDEX_SCHEMA, buckets=TAXI_BUCKETS)
     index.create_if_absent()
-    index.merge(last_document_per_id(docs), index.next_batch_id())
+    index.merge(docs, index.next_batch_id())
     return index.read().select("doc_id", "document")
 
 
@@ -103,6 +103,49 @@ def publish_file_and_echo(spark: SparkSession, tables_dir: str, file_name: str =
 
 # ---------------------------------------------------------------- quarantines, manifests, exports
 
+def _decoded_tables(spark: SparkSession, tables_dir: str, name: str, layout: str) -> DataFrame:
+    decoded = DECODERS[layout](distinct_messages(_feed(spark, tables_dir, name)))
+    path = run_folder(spark, f"decoded-{layout}")
+    outcome = F.when(F.col("reason").isNull(), "pings").otherwise("quarantine")
+    decoded.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
+    return spark.read.schema(decoded.schema).parquet(f"{path}/outcome=*")
+
+
+def plain_ping_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode the plain topic into a table of pings and a quarantine table; returns the rows of both."""
+    return _decoded_tables(spark, tables_dir, "plain_feed", "plain")
+
+
+def flagged_ping_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode the flagged topic into a table of pings and a quarantine table; returns the rows of both."""
+    return _decoded_tables(spark, tables_dir, "flagged_feed", "flagged")
+
+
+def epoch_ping_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode the epoch topic into a table of pings and a quarantine table; returns the rows of both."""
+    return _decoded_tables(spark, tables_dir, "epoch_feed", "epoch")
+
+
+def trip_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return the stored trips that cannot be trip results."""
+    return write_trip_quarantine(spark, f"{tables_dir.rstrip('/')}/stored_trips.parquet", run_folder(spark, "trip-audit"))
+
+
+def log_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return the manifest of log files ordered by earliest time."""
+    return write_file_manifest(spark, f"{tables_dir.rstrip('/')}/log_lines.parquet", run_folder(spark, "log-manifest"))
+
+
+def log_text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the merged log lines as text in time order; returns them with their positions."""
+    feed = logs.time_ordered_feed(read_table(spark, tables_dir, "log_lines"))
+    path = run_folder(spark, "log-export")
+    feed.write.parquet(f"{path}/positions")
+    feed = spark.read.schema(feed.schema).parquet(f"{path}/positions")
+    feed.orderBy("position").select("line").write.text(f"{path}/all_sorted_data")
+    return feed
+
+
 def write_decoded(spark: SparkSession, feed_path: str, layout: str, out_dir: str) -> DataFrame:
     """Decode a topic export: pings to ``<out>/pings``, rejects with reason to ``<out>/quarantine``."""
     decoded = DECODERS[layout](distinct_messages(read_feed(spark, feed_path)))

@@ -18,7 +18,7 @@ from roadpulse.streaming import jobs
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_feed_stream(spark, tables_dir, file_glob=f"{name}.parquet")
+    return read_feed_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def _run(spark: SparkSession, job: str) -> jobs.StreamRun:

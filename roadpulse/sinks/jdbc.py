@@ -23,6 +23,11 @@ def create_table_sql(table: str, columns: Sequence[tuple[str, str]], key: Sequen
     return f"CREATE TABLE IF NOT EXISTS {table} ({body}, PRIMARY KEY ({', '.join(key)}))"
 
 
+def text_column_types(columns: Sequence[tuple[str, str]]) -> str:
+    """Types of the staging table's text columns in Spark's notation; the dialect picks the others."""
+    return ", ".join(f"{name} VARCHAR(255)" for name, kind in columns if kind == "string")
+
+
 def merge_sql(table: str, staging: str, columns: Sequence[str], key: Sequence[str]) -> str:
     """Statement moving staging rows into the table, replacing the values of existing keys."""
     names = ", ".join(columns)
@@ -39,7 +44,7 @@ def upsert(rows: DataFrame, url: str, table: str, key: Sequence[str], user: str,
     jvm = spark.sparkContext._jvm
     staging = f"{table}_staging"
     columns = [(f.name, f.dataType.simpleString()) for f in rows.schema.fields]
-    types = ", ".join(f"{name} {SQL_TYPES[kind]}" for name, kind in columns)
+    types = text_column_types(columns)
     for attempt in range(1, attempts + 1):
         try:
             (rows.write.mode("overwrite").option("batchsize", "1000")

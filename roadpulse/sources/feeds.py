@@ -42,15 +42,15 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
-def read_feed_stream(spark: SparkSession, directory: str, *, file_glob: str | None = None,
+def read_feed_stream(spark: SparkSession, path: str, *, file_glob: str | None = None,
                      files_per_trigger: int | None = None,
                      kafka_options: dict[str, str] | None = None) -> DataFrame:
     """A topic as a stream.
 
     With ``kafka_options`` (``kafka.bootstrap.servers``, ``subscribe``, ...) it reads
-    the live topic from the earliest offset; otherwise it follows a folder of
-    exported topic files (optionally only names matching ``file_glob``), oldest
-    first. The query's checkpoint records which messages were consumed.
+    the live topic from the earliest offset; otherwise it follows an exported topic,
+    a folder of files (optionally only names matching ``file_glob``) or a single
+    file, oldest first. The query's checkpoint records which messages were consumed.
     """
     use_utc(spark)
     if kafka_options:
@@ -63,4 +63,6 @@ def read_feed_stream(spark: SparkSession, directory: str, *, file_glob: str | No
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.parquet(directory)
+    # A pattern that matches only the path itself: file streams take a single file only from a pattern.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

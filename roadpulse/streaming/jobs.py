@@ -75,6 +75,14 @@ class StreamRun:
         return f"{self.folder}/{name}"
 
 
+def _quarantine_stream(decoded: DataFrame, run: StreamRun, available_now: bool):
+    """Follow a decoded stream and write its rejected messages."""
+    path = run.output("quarantine")
+    rejects = decoded.filter(F.col("reason").isNotNull())
+    return _run(rejects.writeStream.foreachBatch(lambda batch, batch_id: _quarantine(batch, path, batch_id))
+                .option("checkpointLocation", f"{run.checkpoint}/quarantine"), available_now)
+
+
 def _run(writer, available_now: bool = True):
     """Start a stream; with ``available_now`` process everything present, then stop."""
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
@@ -84,9 +92,9 @@ def _run(writer, available_now: bool = True):
 
 
 def _quarantine(decoded: DataFrame, path: str, batch_id: int) -> None:
-    """Write a batch's rejected messages with their reason (overwritten on replay)."""
+    """Write each rejected message of a batch once, with its reason (overwritten on replay)."""
     (decoded.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason")
-     .write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))
+     .dropDuplicates(["partition", "offset"]).write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))
 
 
 # ------------------------------------------------------------------ speed job
@@ -102,16 +110,13 @@ def speed_stream(stream: DataFrame, run: StreamRun, echo: bool = False, availabl
     pings = decoded.filter(F.col("reason").isNull()).drop("reason")
     speeds = pings.groupBy("taxi_id").applyInPandasWithState(
         st.segment_speeds, st.SEGMENT_OUTPUT, st.SEGMENT_STATE, "append", GroupStateTimeout.NoTimeout)
-    quarantine = run.output("quarantine")
-    rejects = decoded.filter(F.col("reason").isNotNull())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{run.output('speeds')}/batch={batch_id}")
         if echo:
             print_rows(batch)
 
-    rq = _run(rejects.writeStream.format("parquet").option("path", quarantine)
-              .option("checkpointLocation", f"{run.checkpoint}/quarantine"), available_now)
+    rq = _quarantine_stream(decoded, run, available_now)
     sq = _run(speeds.writeStream.foreachBatch(sink)
               .option("checkpointLocation", f"{run.checkpoint}/speeds"), available_now)
     return sq, rq
@@ -143,9 +148,7 @@ def running_stats_stream(stream: DataFrame, run: StreamRun, available_now: bool
             writer = writer.option(k, v)
     else:
         writer = reports.writeStream.format("parquet").option("path", run.output("report_topic"))
-    _run(decoded.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason")
-         .writeStream.format("parquet").option("path", run.output("quarantine"))
-         .option("checkpointLocation", f"{run.checkpoint}/quarantine"), available_now)
+    _quarantine_stream(decoded, run, available_now)
     return _run(writer.option("checkpointLocation", f"{run.checkpoint}/reports"), available_now)
 
 

@@ -130,9 +130,8 @@ def pair_trip_markers(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd
     distance = haversine_np(starts["longitude"].to_numpy(float), starts["latitude"].to_numpy(float),
                             ends["longitude"].to_numpy(float), ends["latitude"].to_numpy(float),
                             EARTH_RADIUS_KM)
-    start_ms = pd.to_datetime(starts["ts"]).astype("datetime64[us]").astype("int64").to_numpy() // 1000
-    end_ms = _micros(ends["ts"]) // 1000
-    duration = (end_ms - start_ms).astype(float)
+    start_us = pd.to_datetime(starts["ts"]).astype("datetime64[us]").astype("int64").to_numpy()
+    duration = np.trunc((_micros(ends["ts"]) - start_us) / 1000)  # whole milliseconds
     with np.errstate(divide="ignore", invalid="ignore"):
         speed = np.where(duration != 0, distance / (duration / 3_600_000.0), np.nan)
     last = rows.iloc[-1]

@@ -66,10 +66,11 @@ def test_bucket_size_does_not_change_results(spark, data_dir):
 def test_running_stats_match_sequential_sums(spark, data_dir):
     segs = plain_segments(spark, f"{data_dir}/odd")
     out = stats.running_stats(segs).toPandas()
+    distances = segs.toPandas().groupby("taxi_id").distance_m.sum()
     for taxi, g in out.groupby("taxi_id"):
         g = g.sort_values("segment_count")
         assert list(g.segment_count) == list(range(1, len(g) + 1))
-        assert close(g.total_distance_m.iloc[-1], g.total_distance_m.iloc[-1])
+        assert close(g.total_distance_m.iloc[-1], distances[taxi])
 
 
 def test_splitting_hot_hours_does_not_change_results(spark, data_dir):

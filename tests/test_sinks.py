@@ -91,3 +91,10 @@ def test_jdbc_statements():
         "INSERT INTO taxi_data (taxi_id, timestamp, longitude, is_ending) SELECT taxi_id, timestamp, "
         "longitude, is_ending FROM taxi_data_staging ON CONFLICT (taxi_id, timestamp) DO UPDATE SET "
         "longitude = EXCLUDED.longitude, is_ending = EXCLUDED.is_ending")
+
+
+def test_staging_column_types_pass_sparks_parser():
+    from pyspark.sql.types import StructType
+    from roadpulse.sinks.jdbc import text_column_types
+    types = text_column_types([("taxi_id", "string"), ("timestamp", "timestamp"), ("longitude", "double")])
+    assert StructType.fromDDL(types).fieldNames() == ["taxi_id"]

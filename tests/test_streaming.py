@@ -134,3 +134,11 @@ def test_ping_upsert_stream_replay_changes_nothing(spark, data_dir, scratch):
     assert sorted(map(tuple, table.read().collect())) == before
     _same(table.read(), outputs.ping_table_after_upsert(spark, tables), ["taxi_id", "timestamp"],
           ["longitude", "latitude", "is_starting", "is_ending"])
+
+
+def test_a_table_of_part_files_streams_like_a_single_file(spark, data_dir, scratch):
+    from roadpulse.plans import streams
+    spark.read.parquet(f"{data_dir}/sf0.001/plain_feed.parquet").repartition(4).write.parquet(f"{scratch}/plain_feed.parquet")
+    single = streams.last_positions_from_stream(spark, f"{data_dir}/sf0.001").collect()
+    parts = streams.last_positions_from_stream(spark, scratch).collect()
+    assert len(single) > 10 and sorted(map(tuple, single)) == sorted(map(tuple, parts))

@@ -91,3 +91,10 @@ def test_speed_outliers_and_utilisation(spark):
     util = {r["taxi_id"]: r for r in analytics.taxi_utilisation(done).collect()}
     assert util["1"]["trips"] == 2 and close(util["1"]["trip_hours"], 0.5 + 2.0)
     assert util["3"]["trip_hours"] == 0.0 and close(util["1"]["day_share"], 2.5 / 24)
+
+
+def test_duration_is_subtracted_before_it_is_cut_to_milliseconds(spark):
+    from roadpulse.operators.trips import with_trip_metrics
+    row = spark.sql("""select timestamp'2026-03-02 00:00:00.000900' start_ts, timestamp'2026-03-02 00:00:01.000100' end_ts,
+                       0d start_longitude, 0d start_latitude, 0d end_longitude, 0d end_latitude""")
+    assert with_trip_metrics(row).first().duration_ms == 999
