@@ -24,7 +24,7 @@ from roadpulse.llm.windows import Block, blocks
 
 RANK_BUCKETS = 1 << 16
 NONE = (1 << 31) - 1
-BATCH_BYTES = 64 << 20
+BATCH_BYTES = 32 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -88,31 +88,39 @@ def encode_piece(name: Column, rank) -> Column:
 
 def _split(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """One row per run of texts: their ids, piece counts, piece numbers, and the distinct pieces."""
-    for block in blocks(batch["text"], BATCH_BYTES):
-        numbers, first, _, starts, ends = distinct_pieces(block)
-        data = block.data.tobytes()
-        names = [data[a:b].hex().upper() for a, b in zip(starts.tolist(), ends.tolist())]
-        ids = batch["doc_id"].slice(block.first, len(block))
+    for run in blocks(batch["text"], BATCH_BYTES):
+        known: dict[int, int] = {}
+        names, numbers, first = [], [], [np.zeros(1, np.int64)]
+        for block in blocks(batch["text"].slice(run.first, len(run))):
+            own, start, hashes, begins, ends = distinct_pieces(block)
+            data, places = block.data.tobytes(), np.zeros(len(hashes), np.int32)
+            for i, (key, x, y) in enumerate(zip(hashes.tolist(), begins.tolist(), ends.tolist())):
+                places[i] = place = known.setdefault(key, len(known))
+                if place == len(names):
+                    names.append(data[x:y].hex().upper())
+            numbers.append(places[own])
+            first.append(first[-1][-1] + start[1:])
+        ids = batch["doc_id"].slice(run.first, len(run))
         yield pa.RecordBatch.from_arrays(
-            [pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([first.astype(np.int64).tobytes()], pa.binary()),
-             pa.array([numbers.astype(np.int32).tobytes()], pa.binary()), pa.array([names], pa.list_(pa.string()))],
+            [pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([np.concatenate(first).astype(np.int64).tobytes()], pa.binary()),
+             pa.array([np.concatenate(numbers).astype(np.int32).tobytes()], pa.binary()), pa.array([names], pa.list_(pa.string()))],
             ["doc_ids", "first", "numbers", "pieces"])
 
 
 def _assemble(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Put the ids of the pieces together again, text by text."""
+    """Put the ids of the pieces together again, some texts at a time."""
     for row in range(batch.num_rows):
         lists = batch["tokens"][row].values
-        offsets = lists.offsets.to_numpy().astype(np.int64)
+        offsets, flat = lists.offsets.to_numpy().astype(np.int64), lists.values.to_numpy()
         numbers = np.frombuffer(batch["numbers"][row].as_buffer(), np.int32)
-        ids, ends = gather(lists.values.to_numpy(), offsets, numbers)
-        bounds = ends[np.frombuffer(batch["first"][row].as_buffer(), np.int64)]
+        first = np.frombuffer(batch["first"][row].as_buffer(), np.int64)
         keys = batch["doc_ids"][row].values
-        for a in range(0, len(keys), 2000):
-            cut = bounds[a:a + 2001]
-            column = pa.Array.from_buffers(pa.binary(), len(cut) - 1, [
-                None, pa.py_buffer(((cut - cut[0]) * 4).astype(np.int32)), pa.py_buffer(ids[cut[0]:cut[-1]].astype("<u4"))])
-            yield pa.RecordBatch.from_arrays([keys.slice(a, len(cut) - 1), pa.array(np.diff(cut)), column], ["doc_id", "n_tokens", "ids"])
+        for a in range(0, len(keys), 500):
+            cut = first[a:a + 501]
+            ids, ends = gather(flat, offsets, numbers[cut[0]:cut[-1]])
+            bounds = ends[cut - cut[0]]
+            column = pa.Array.from_buffers(pa.binary(), len(cut) - 1, [None, pa.py_buffer((bounds * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
+            yield pa.RecordBatch.from_arrays([keys.slice(a, len(cut) - 1), pa.array(np.diff(bounds)), column], ["doc_id", "n_tokens", "ids"])
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

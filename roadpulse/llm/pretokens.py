@@ -24,12 +24,14 @@ ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 @cache
 def character_kinds() -> np.ndarray:
     """LETTER, NUMBER, SPACE or SYMBOL for every code point."""
-    points = np.r_[0:0xD800, 0xE000:0x110000]
-    every = "".join(map(chr, points.tolist()))
     kinds = np.zeros(0x110000, np.uint8)
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
-        for found in regex.finditer(pattern, every):
-            kinds[points[found.start():found.end()]] = kind
+    for start in range(0, len(kinds), 1 << 12):
+        if 0xD800 <= start < 0xE000:
+            continue  # surrogates are no characters
+        every = "".join(map(chr, range(start, start + (1 << 12))))
+        for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+            for found in regex.finditer(pattern, every):
+                kinds[start + found.start():start + found.end()] = kind
     return kinds
 
 
