@@ -24,7 +24,7 @@ from roadpulse.llm.windows import Block, blocks
 
 RANK_BUCKETS = 1 << 16
 NONE = (1 << 31) - 1
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 16 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -123,20 +123,34 @@ def _assemble(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([keys.slice(a, len(cut) - 1), pa.array(np.diff(bounds)), column], ["doc_id", "n_tokens", "ids"])
 
 
+def _tokens(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Runs of texts with the ids of their distinct pieces."""
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    split = map_batches(rows, _split, "doc_ids array<long>, first binary, numbers binary, pieces array<string>")
+    return split.select("doc_ids", "first", "numbers", encode_pieces(F.col("pieces"), rank_map(ranks)).alias("tokens"))
+
+
 def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Encode documents (doc_id, text): doc_id, n_tokens and ids (little-endian unsigned 32-bit).
 
     Null and empty texts have no ids. Every row is encoded by itself, so ids may be missing or repeat.
     """
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    split = map_batches(rows, _split, "doc_ids array<long>, first binary, numbers binary, pieces array<string>")
-    tokens = encode_pieces(F.col("pieces"), rank_map(ranks))
-    return map_batches(split.select("doc_ids", "first", "numbers", tokens.alias("tokens")), _assemble,
-                       "doc_id long, n_tokens long, ids binary")
+    return map_batches(_tokens(documents, ranks), _assemble, "doc_id long, n_tokens long, ids binary")
 
 
-def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Add decoded, the bytes of the ids, to a frame of doc_id, n_tokens and ids."""
+def round_trip(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Encode and decode in one pass: the columns of encode and decode."""
+    texts = _decoder(ranks)
+
+    def both(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for encoded in _assemble(batch):
+            yield from texts(encoded)
+
+    return map_batches(_tokens(documents, ranks), both, "doc_id long, n_tokens long, ids binary, decoded binary")
+
+
+def _decoder(ranks: dict[bytes, int]):
+    """A function that adds the bytes of the ids to a batch of doc_id, n_tokens and ids."""
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
@@ -152,4 +166,9 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             column = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
             yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, "decoded"])
 
-    return map_batches(encoded.select("doc_id", "n_tokens", "ids"), texts, "doc_id long, n_tokens long, ids binary, decoded binary")
+    return texts
+
+
+def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Add decoded, the bytes of the ids, to a frame of doc_id, n_tokens and ids."""
+    return map_batches(encoded.select("doc_id", "n_tokens", "ids"), _decoder(ranks), "doc_id long, n_tokens long, ids binary, decoded binary")

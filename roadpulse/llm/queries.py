@@ -40,7 +40,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    decoded = byte_bpe.decode(byte_bpe.encode(table(spark, tables_dir, "documents"), ranks), ranks)
+    decoded = byte_bpe.round_trip(table(spark, tables_dir, "documents"), ranks)
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

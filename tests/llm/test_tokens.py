@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from roadpulse.llm.byte_bpe import decode, encode, read_ranks
+from roadpulse.llm.byte_bpe import decode, encode, read_ranks, round_trip
 from roadpulse.llm.token_records import frame, frames, read_tokens, with_starts, write_tokens
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,7 +34,7 @@ def test_encoding_and_decoding_match_the_library(rows):
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     got = {r.doc_id: r for r in decode(encode(frame_, ranks), ranks).collect()}
-    assert len(got) == len(texts)
+    assert len(got) == len(texts) and got == {r.doc_id: r for r in round_trip(frame_, ranks).collect()}
     for key, text in texts.items():
         assert np.frombuffer(got[key].ids, "<u4").tolist() == library.encode_ordinary(text or ""), text
         assert got[key].decoded.decode() == (text or "")
