@@ -51,7 +51,7 @@ def without_benchmark(spark: SparkSession, documents: DataFrame, tables_dir: str
 def token_ids(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Encode what is left: doc_id, n_tokens, ids, and the decoded bytes for later checks."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    return byte_bpe.decode(byte_bpe.encode(documents, ranks), ranks)
+    return byte_bpe.round_trip(documents, ranks)
 
 
 STAGES = [
