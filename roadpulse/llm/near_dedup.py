@@ -7,8 +7,8 @@
    0.75 two texts share at least one of 32 bands of 4 cells with a probability of 1 - 5e-6.
 3. In each bucket every member is compared with one head only, so a bucket of n members makes n - 1
    pairs. Pairs whose signatures agree too little are dropped, the others are confirmed on the full
-   shingle sets, and the links are grouped by union-find. Buckets that still hold several groups get
-   another random head in the next round, until rounds find nothing new.
+   shingle sets, and the links are grouped by union-find. A bucket whose groups have merged in part
+   gets another round, with one random member of each group and another head, until no bucket changes.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ BANDS = 32
 PERCENT = 75
 #: Five standard deviations below the threshold: signatures this different never belong to a link.
 LEAST_EQUAL_CELLS = int(CELLS * (PERCENT / 100 - 5 * (PERCENT / 100 * (1 - PERCENT / 100) / CELLS) ** 0.5))
-QUIET_ROUNDS = 2
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
@@ -130,22 +129,24 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 def _grouped(members: DataFrame, touched: DataFrame, cells: DataFrame, sets: DataFrame) -> DataFrame:
     """The group (doc_id, group_id) of every candidate after comparing buckets round by round."""
-    groups = touched.withColumn("group_id", F.col("doc_id"))
-    turn = quiet = 0
-    while quiet < QUIET_ROUNDS:
-        now = members.join(groups, "doc_id")
+    groups, turn = touched.withColumn("group_id", F.col("doc_id")), 0
+    open_buckets = members.groupBy("bucket").agg(F.count("*").alias("n_groups"))
+    while not open_buckets.isEmpty():
         order = F.xxhash64("doc_id", "bucket", F.lit(turn))
-        head = now.groupBy("bucket").agg(F.min_by(F.struct("doc_id", "group_id"), order).alias("head"))
-        pairs = now.join(head, "bucket").where("group_id != head.group_id").select(
-            F.least("doc_id", "head.doc_id").alias("a"), F.greatest("doc_id", "head.doc_id").alias("b")).distinct()
-        alike = map_batches(_with_both(pairs, cells, "cells"), _alike, "a long, b long")
-        links = stored(map_batches(_with_both(stored(alike, "pairs"), sets, "elements"), _confirmed, "a long, b long"), "links")
-        turn, quiet = turn + 1, quiet + 1
-        if not links.isEmpty():
-            quiet = 0
-            names = [groups.select(F.col("doc_id").alias(c), F.col("group_id").alias(f"group_{c}")) for c in ("a", "b")]
-            between = links.join(names[0], "a").join(names[1], "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
-            roots = components(between).withColumnRenamed("node", "group_id")
-            groups = stored(groups.join(roots, "group_id", "left").select(
-                "doc_id", F.coalesce("root", "group_id").alias("group_id")), "groups")
+        now = members.join(open_buckets, "bucket", "left_semi").join(groups, "doc_id")
+        now = stored(now.groupBy("bucket", "group_id").agg(F.min_by("doc_id", order).alias("doc_id")), "members")
+        head = now.groupBy("bucket").agg(F.min_by("doc_id", order).alias("head"))
+        pairs = now.join(head, "bucket").where("doc_id != head").select(
+            F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b")).distinct()
+        alike = stored(map_batches(_with_both(pairs, cells, "cells"), _alike, "a long, b long"), "pairs")
+        links = stored(map_batches(_with_both(alike, sets, "elements"), _confirmed, "a long, b long"), "links")
+        if links.isEmpty():
+            break
+        names = [groups.select(F.col("doc_id").alias(c), F.col("group_id").alias(f"group_{c}")) for c in ("a", "b")]
+        between = links.join(names[0], "a").join(names[1], "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+        roots = stored(components(between).withColumnRenamed("node", "group_id"), "roots")
+        groups = stored(groups.join(roots, "group_id", "left").select("doc_id", F.coalesce("root", "group_id").alias("group_id")), "groups")
+        merged = now.join(roots, "group_id", "left").groupBy("bucket").agg(
+            F.count("*").alias("before"), F.count_distinct(F.coalesce("root", "group_id")).alias("n_groups"))
+        open_buckets, turn = stored(merged.where("n_groups > 1 and n_groups < before").select("bucket", "n_groups"), "open-buckets"), turn + 1
     return groups

@@ -31,7 +31,7 @@ from roadpulse.session import ship_package
 END_ID = 2
 SHARD_BYTES = 48 << 20
 NO_ID = -(1 << 63)
-KNOWN_PIECES = 1_500_000  # distinct pieces whose ids a worker remembers before it starts anew
+KNOWN_PIECES = 500_000  # distinct pieces whose ids a worker remembers before it starts anew
 
 
 def masked(data: bytes) -> int:
