@@ -83,7 +83,7 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to web archives and list the records that are read back."""
     folder = run_folder(spark, "web-archive")
-    write_archive(table(spark, tables_dir, "pages"), folder)
+    write_archive(table(spark, tables_dir, "pages"), folder, compression="gzip")
     return read_archive(spark, folder).select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"), "url")

@@ -18,11 +18,12 @@ MAGIC = "WARC/1.1\r\n"
 LEAST_SHARED_BYTES = 100  # smaller payloads are always stored
 
 
-def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> None:
+def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", compression: str = "none") -> None:
     """Write pages (page_id, url, html) as archive files; a null html has an empty payload.
 
     Of equal payloads the page with the smallest page_id is a response record, the others are
     revisit records that name it. Line breaks in a url are percent-encoded.
+    Files with compression (such as gzip) are read by one task each.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
@@ -40,7 +41,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
         F.lit("\r\nX-Payload-Length: "), F.octet_length("payload").cast("string"),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.when(again, "0").otherwise(F.octet_length("payload").cast("string")),
         F.lit("\r\n\r\n"), F.when(again, "").otherwise(F.col("payload")), F.lit("\r\n"))
-    rows.select(record).write.option("lineSep", "\r\n").text(folder)
+    rows.select(record).write.option("lineSep", "\r\n").option("compression", compression).text(folder)
 
 
 def _header(name: str, kind: str = r"[^\r\n]*") -> Column:
