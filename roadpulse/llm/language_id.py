@@ -123,7 +123,10 @@ def _calibrated(model: LanguageModel, texts: pd.Series, truth: np.ndarray) -> La
 def train_languages(labelled: DataFrame) -> LanguageModel:
     """Train on a fixed pseudo-random sample of labelled texts (text, lang); null labels are left out."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.octet_length("text") <= SAMPLE_TEXT_BYTES))
-    sample = usable.select("text", "lang").orderBy(F.xxhash64("text"), "lang").limit(SAMPLE_TEXTS).toPandas()
+    key = F.xxhash64("text")
+    edge = usable.select(key.alias("key")).orderBy("key").limit(SAMPLE_TEXTS).agg(F.max("key")).first()[0]
+    sample = usable.where(key <= F.lit(edge).cast("long")).select("text", "lang").limit(SAMPLE_TEXTS).toPandas()
+    sample = sample.sample(frac=1, random_state=0)
     return train(sample["text"], sample["lang"])
 
 
