@@ -5,10 +5,11 @@
    doc_id, so a text that a third of the corpus repeats is compared once.
 2. Signatures are cut into bands; classes whose band is equal meet in a bucket. At a similarity of
    0.75 two texts share at least one of 32 bands of 4 cells with a probability of 1 - 5e-6.
-3. In each bucket every member is compared with one head only, so a bucket of n members makes n - 1
-   pairs. Pairs whose signatures agree too little are dropped, the others are confirmed on the full
-   shingle sets, and the links are grouped by union-find. A bucket whose groups have merged in part
-   gets another round, with one random member of each group and another head, until no bucket changes.
+3. In each round some members of a bucket, its heads, are compared with all members of other groups
+   and then leave the bucket. Pairs whose signatures agree too little are dropped, the others are
+   confirmed on the full shingle sets, and the links are grouped by union-find. Heads come from outside
+   the bucket's largest group, so a large group of copies is done after one round with a few heads,
+   while no two texts of different groups stay uncompared.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ from roadpulse.llm.windows import blocks, mix, shingle_sets, words
 
 SHINGLE_WORDS = 5
 BANDS = 32
+HASH_BYTES = 5  # of a shingle's hash when two sets are compared
 PERCENT = 75
+FIRST_HEADS, MORE_HEADS = 4, 4  # heads of a bucket in the first round, and their growth from round to round
 #: Five standard deviations below the threshold: signatures this different never belong to a link.
 LEAST_EQUAL_CELLS = int(CELLS * (PERCENT / 100 - 5 * (PERCENT / 100 * (1 - PERCENT / 100) / CELLS) ** 0.5))
 
@@ -62,14 +65,23 @@ def _describe(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The sorted shingle hashes of each text."""
+    """The sorted shingle hashes of each text, cut to five bytes."""
     for block in blocks(batch["text"]):
         elements, counts = shingle_sets(words(block, lower=True), SHINGLE_WORDS)
-        offsets = np.concatenate([[0], np.cumsum(counts) * 8]).astype(np.int32)
-        column = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(elements)])
+        offsets = np.concatenate([[0], np.cumsum(counts) * HASH_BYTES]).astype(np.int32)
+        upper = np.ascontiguousarray(elements.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
+        column = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(upper)])
         yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(block.first, len(block)), column], ["doc_id", "elements"])
 
 
+def _hashes(elements: pa.Scalar) -> np.ndarray:
+    """A set's hashes as numbers."""
+    cut = np.frombuffer(elements.as_buffer(), np.uint8).reshape(-1, HASH_BYTES)
+    wide = np.zeros((len(cut), 8), np.uint8)
+    wide[:, 8 - HASH_BYTES:] = cut
+    return wide.reshape(-1).view(">u8").astype(np.uint64)
+
+
 def _alike(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose signatures agree in enough cells."""
     if batch.num_rows:
@@ -82,8 +94,9 @@ def _confirmed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full sets are similar enough."""
     keep = []
     for a, b in zip(batch["elements_a"], batch["elements_b"]):
-        a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-        shared = len(np.intersect1d(a, b, assume_unique=True))
+        a, b = _hashes(a), _hashes(b)
+        both = np.sort(np.concatenate([a, b]), kind="stable")
+        shared = np.count_nonzero(both[1:] == both[:-1])
         keep.append(100 * shared >= PERCENT * (len(a) + len(b) - shared))
     yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
@@ -129,24 +142,26 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 def _grouped(members: DataFrame, touched: DataFrame, cells: DataFrame, sets: DataFrame) -> DataFrame:
     """The group (doc_id, group_id) of every candidate after comparing buckets round by round."""
-    groups, turn = touched.withColumn("group_id", F.col("doc_id")), 0
-    open_buckets = members.groupBy("bucket").agg(F.count("*").alias("n_groups"))
-    while not open_buckets.isEmpty():
-        order = F.xxhash64("doc_id", "bucket", F.lit(turn))
-        now = members.join(open_buckets, "bucket", "left_semi").join(groups, "doc_id")
-        now = stored(now.groupBy("bucket", "group_id").agg(F.min_by("doc_id", order).alias("doc_id")), "members")
-        head = now.groupBy("bucket").agg(F.min_by("doc_id", order).alias("head"))
-        pairs = now.join(head, "bucket").where("doc_id != head").select(
+    groups, heads = touched.withColumn("group_id", F.col("doc_id")), FIRST_HEADS
+    while True:
+        placed = members.join(groups, "doc_id")
+        sizes = placed.groupBy("bucket", "group_id").agg(F.count("*").alias("n"))
+        crowded = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "group_id")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("n_groups"))
+                   .where("n_groups > 1").select("bucket", F.col("largest.group_id").alias("largest"), (F.col("n") - F.col("largest.n")).alias("others")))
+        # The same documents lead in all their buckets, so buckets repeat pairs instead of adding new ones.
+        chance = F.pmod(F.xxhash64("doc_id", F.lit(heads)), F.lit(1 << 30)) / (1 << 30)
+        placed = stored(placed.join(crowded, "bucket").select("bucket", "doc_id", "group_id", (
+            (F.col("group_id") != F.col("largest")) & (chance * F.col("others") < heads)).alias("leads")), "members")
+        if placed.isEmpty():
+            return groups
+        leading = placed.where("leads").select("bucket", F.col("doc_id").alias("head"), F.col("group_id").alias("head_group"))
+        pairs = placed.join(leading, "bucket").where("group_id != head_group").select(
             F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b")).distinct()
         alike = stored(map_batches(_with_both(pairs, cells, "cells"), _alike, "a long, b long"), "pairs")
         links = stored(map_batches(_with_both(alike, sets, "elements"), _confirmed, "a long, b long"), "links")
-        if links.isEmpty():
-            break
-        names = [groups.select(F.col("doc_id").alias(c), F.col("group_id").alias(f"group_{c}")) for c in ("a", "b")]
-        between = links.join(names[0], "a").join(names[1], "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
-        roots = stored(components(between).withColumnRenamed("node", "group_id"), "roots")
-        groups = stored(groups.join(roots, "group_id", "left").select("doc_id", F.coalesce("root", "group_id").alias("group_id")), "groups")
-        merged = now.join(roots, "group_id", "left").groupBy("bucket").agg(
-            F.count("*").alias("before"), F.count_distinct(F.coalesce("root", "group_id")).alias("n_groups"))
-        open_buckets, turn = stored(merged.where("n_groups > 1 and n_groups < before").select("bucket", "n_groups"), "open-buckets"), turn + 1
-    return groups
+        if not links.isEmpty():
+            names = [groups.select(F.col("doc_id").alias(c), F.col("group_id").alias(f"group_{c}")) for c in ("a", "b")]
+            between = links.join(names[0], "a").join(names[1], "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+            roots = components(between).withColumnRenamed("node", "group_id")
+            groups = stored(groups.join(roots, "group_id", "left").select("doc_id", F.coalesce("root", "group_id").alias("group_id")), "groups")
+        members, heads = placed.where("not leads").select("bucket", "doc_id"), heads * MORE_HEADS
