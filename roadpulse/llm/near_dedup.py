@@ -30,7 +30,7 @@ SHINGLE_WORDS = 5
 BANDS = 32
 HASH_BYTES = 5  # of a shingle's hash when two sets are compared
 PERCENT = 75
-FIRST_HEADS, MORE_HEADS = 4, 4  # heads of a bucket in the first round, and their growth from round to round
+FIRST_HEADS, MORE_HEADS = 1, 4  # expected heads of a bucket in the first round, and their growth from round to round
 #: Five standard deviations below the threshold: signatures this different never belong to a link.
 LEAST_EQUAL_CELLS = int(CELLS * (PERCENT / 100 - 5 * (PERCENT / 100 * (1 - PERCENT / 100) / CELLS) ** 0.5))
 
