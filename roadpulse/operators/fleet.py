@@ -7,8 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.operators.analytics import grid_cell
 from roadpulse.operators.pings import TAXI
 from roadpulse.operators.sequence import with_previous
+from roadpulse.session import checkpoint_root
 from roadpulse.sources.feeds import ARRIVAL_ORDER
 
 MICROS = 1_000_000
@@ -49,10 +51,6 @@ def on_the_map(longitude: Column, latitude: Column) -> Column:
     return longitude.between(-180, 180) & latitude.between(-90, 90) & ~((longitude == 0) & (latitude == 0))
 
 
-def cell(coordinate: Column, per_degree: int) -> Column:
-    return F.floor(coordinate * F.lit(float(per_degree))).cast("long")
-
-
 def pickup_zones(trips: DataFrame, factor: float = 2.0) -> DataFrame:
     """Cells of a hundredth of a degree where trips start unusually often, joined into zones.
 
@@ -61,7 +59,7 @@ def pickup_zones(trips: DataFrame, factor: float = 2.0) -> DataFrame:
     """
     longitude, latitude = F.col("start_longitude"), F.col("start_latitude")
     cells = (trips.filter(on_the_map(longitude, latitude))
-             .groupBy(cell(longitude, 100).alias("cell_x"), cell(latitude, 100).alias("cell_y"))
+             .groupBy(grid_cell("start_longitude").alias("cell_x"), grid_cell("start_latitude").alias("cell_y"))
              .agg(F.count("*").alias("pickups")))
     mean = cells.agg(F.avg("pickups").alias("mean"))  # one row
     busy = (cells.join(F.broadcast(mean), F.col("pickups") > factor * F.col("mean"))
@@ -78,7 +76,6 @@ def _touching(cells: DataFrame) -> DataFrame:
     Each round joins every zone to the smallest zone beside it and follows those links to their
     ends, so the number of rounds grows with the logarithm of a chain's length.
     """
-    from roadpulse.session import checkpoint_root
     checkpoint_root(cells.sparkSession)
     zoned = cells.withColumn("zone", F.struct(F.col("cell_x").alias("x"), F.col("cell_y").alias("y"))).checkpoint()
     around = F.array(*[F.struct(F.lit(x).alias("dx"), F.lit(y).alias("dy")) for x in (-1, 0, 1) for y in (-1, 0, 1) if x or y])
@@ -109,8 +106,8 @@ def pickup_demand_forecast(pings: DataFrame) -> DataFrame:
     """
     longitude, latitude = F.col("longitude"), F.col("latitude")
     counts = (pings.filter(F.col("is_starting") & on_the_map(longitude, latitude))
-              .groupBy(F.to_date("ts").alias("date"), cell(longitude, 10).alias("area_x"),
-                       cell(latitude, 10).alias("area_y"), F.hour("ts").alias("hour"))
+              .groupBy(F.to_date("ts").alias("date"), grid_cell("longitude", 10).alias("area_x"),
+                       grid_cell("latitude", 10).alias("area_y"), F.hour("ts").alias("hour"))
               .agg(F.count("*").alias("n")))
     latest = F.broadcast(counts.agg(F.max("date").alias("day")))  # one row
     split = counts.join(latest, F.col("date") <= F.col("day"))

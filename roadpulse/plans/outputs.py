@@ -86,7 +86,7 @@ def replay_logs_to_topic(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def publish_file_and_echo(spark: SparkSession, tables_dir: str, file_name: str = "30077.txt",
-                          out_dir: str | None = None, echo: bool = False) -> DataFrame:
+                          out_dir: str | None = None, echo: bool = True) -> DataFrame:
     """Publish one log file's lines to a topic, then consume it from the earliest offset."""
     ship_package(spark)
     lines = read_table(spark, tables_dir, "log_lines").filter(F.col("file_name") == file_name)

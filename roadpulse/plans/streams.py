@@ -43,10 +43,10 @@ def _sized_for_cluster(spark: SparkSession):
 
 
 def speeds_from_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The speed job over the plain topic; returns every emitted speed."""
+    """The speed job over the plain topic; prints every emitted speed and returns them."""
     run = _run(spark, "speed-job")
     with _sized_for_cluster(spark):
-        jobs.speed_stream(_stream(spark, tables_dir, "plain_feed"), run)
+        jobs.speed_stream(_stream(spark, tables_dir, "plain_feed"), run, echo=True)
     return (spark.read.parquet(run.output("speeds"))
             .select("partition", "offset", "taxi_id", "ts", "longitude", "latitude", "speed_mps"))
 
@@ -77,7 +77,7 @@ def trip_job_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         _pings, trip_table, _index = jobs.trip_job(
             _stream(spark, tables_dir, "flagged_feed"), run,
             stored_pings=read_table(spark, tables_dir, "stored_pings"),
-            stored_trips=read_table(spark, tables_dir, "stored_trips"))
+            stored_trips=read_table(spark, tables_dir, "stored_trips"), echo=True)
     return trip_table.read()
 
 

@@ -112,9 +112,10 @@ def speed_stream(stream: DataFrame, run: StreamRun, echo: bool = False, availabl
         st.segment_speeds, st.SEGMENT_OUTPUT, st.SEGMENT_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{run.output('speeds')}/batch={batch_id}")
-        if echo:
-            print_rows(batch)
+        path = f"{run.output('speeds')}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        if echo:  # the written rows, so the stateful step runs once
+            print_rows(batch.sparkSession.read.schema(batch.schema).parquet(path))
 
     rq = _quarantine_stream(decoded, run, available_now)
     sq = _run(speeds.writeStream.foreachBatch(sink)
