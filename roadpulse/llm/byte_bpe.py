@@ -1,9 +1,12 @@
 """Byte-level BPE with Spark's higher-order functions.
 
-Each batch of documents is first reduced to its distinct pieces (see pretokens). A fold over each
-piece then merges, again and again, the neighbouring parts whose union has the lowest rank. Ranks come
-from a literal map, dealt into buckets because Spark looks through a map's keys one by one. Decoding
+A task's documents are first reduced to their distinct pieces (see pretokens). A fold over each piece
+then merges, again and again, the neighbouring parts whose union has the lowest rank. Ranks come from
+a literal map, dealt into buckets because Spark looks through a map's keys one by one. Decoding
 concatenates the bytes of the ids.
+
+Splitting, folding and assembling run in one task without a shuffle. Rows between these steps hold
+only pieces that the task hasn't seen yet, and both ends remember up to KNOWN_PIECES of them.
 """
 
 from __future__ import annotations
@@ -19,12 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.pretokens import distinct_pieces, gather
-from roadpulse.llm.tables import map_batches
-from roadpulse.llm.windows import Block, blocks
+from roadpulse.llm.tables import map_batches, map_tasks
+from roadpulse.llm.windows import blocks
 
 RANK_BUCKETS = 1 << 16
 NONE = (1 << 31) - 1
-BATCH_BYTES = 16 << 20
+KNOWN_PIECES = 1_000_000  # distinct pieces that a task remembers before it starts anew
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -65,17 +68,16 @@ def encode_piece(name: Column, rank) -> Column:
 
     def merge(state: Column, _: Column) -> Column:
         bounds, ranks = state["bounds"], state["ranks"]
-        best = F.array_min(F.transform(ranks, lambda r, i: F.shiftleft(r.cast("long"), 32) + i))
+        lowest = F.array_min(ranks)
 
-        def at(place: Column) -> Column:
-            i = place.cast("int")
+        def at(i: Column) -> Column:
             around = F.transform(ranks, lambda r, j: F.when(j == i - 1, joined(bounds, j, j + 3))
                                  .when(j == i + 1, joined(bounds, i, j + 2)).otherwise(r))
             return F.struct(F.filter(bounds, lambda _, j: j != i + 1).alias("bounds"),
                             F.filter(around, lambda _, j: j != i).alias("ranks"))
 
-        merged = F.get(F.transform(F.array(best.bitwiseAND(F.lit((1 << 32) - 1))), at), F.lit(0))
-        return F.when(best < F.lit(NONE << 32), merged).otherwise(state)
+        merged = F.get(F.transform(F.array((F.array_position(ranks, lowest) - 1).cast("int")), at), F.lit(0))
+        return F.when(lowest < F.lit(NONE), merged).otherwise(state)
 
     bounds = F.sequence(F.lit(0), size)
     pairs = F.slice(bounds, 1, size - 1)
@@ -86,48 +88,80 @@ def encode_piece(name: Column, rank) -> Column:
     return F.when(rank(name).isNotNull(), F.array(rank(name))).otherwise(ids)
 
 
-def _split(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """One row per run of texts: their ids, piece counts, piece numbers, and the distinct pieces."""
-    for run in blocks(batch["text"], BATCH_BYTES):
-        known: dict[int, int] = {}
-        names, numbers, first = [], [], [np.zeros(1, np.int64)]
-        for block in blocks(batch["text"].slice(run.first, len(run))):
-            own, start, hashes, begins, ends = distinct_pieces(block)
-            data, places = block.data.tobytes(), np.zeros(len(hashes), np.int32)
-            for i, (key, x, y) in enumerate(zip(hashes.tolist(), begins.tolist(), ends.tolist())):
-                places[i] = place = known.setdefault(key, len(known))
-                if place == len(names):
-                    names.append(data[x:y].hex().upper())
-            numbers.append(places[own])
-            first.append(first[-1][-1] + start[1:])
-        ids = batch["doc_id"].slice(run.first, len(run))
-        yield pa.RecordBatch.from_arrays(
-            [pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([np.concatenate(first).astype(np.int64).tobytes()], pa.binary()),
-             pa.array([np.concatenate(numbers).astype(np.int32).tobytes()], pa.binary()), pa.array([names], pa.list_(pa.string()))],
-            ["doc_ids", "first", "numbers", "pieces"])
-
-
-def _assemble(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+class KnownPieces:
+    """Numbers for the distinct pieces of a task, by hash, in the order in which they first appear."""
+
+    def __init__(self) -> None:
+        self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def number(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of distinct hashes, and the places of those that are new."""
+        at = np.searchsorted(self.hashes, hashes)
+        seen = np.zeros(len(hashes), bool)
+        inside = at < len(self.hashes)
+        seen[inside] = self.hashes[at[inside]] == hashes[inside]
+        new, numbers = np.flatnonzero(~seen), np.zeros(len(hashes), np.int32)
+        numbers[seen] = self.numbers[at[seen]]
+        numbers[new] = np.arange(len(new)) + len(self.numbers)
+        order = new[np.argsort(hashes[new])]
+        self.hashes = np.insert(self.hashes, at[order], hashes[order])
+        self.numbers = np.insert(self.numbers, at[order], numbers[order])
+        return numbers, new
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block of texts: their ids, first pieces and piece numbers, and the new pieces.
+
+    known is the number of pieces in the task's rows before, or 0 where numbers start anew.
+    """
+    known = KnownPieces()
+    for batch in batches:
+        for block in blocks(batch["text"]):
+            if len(known.numbers) > KNOWN_PIECES:
+                known = KnownPieces()
+            before = len(known.numbers)
+            own, first, hashes, begins, ends = distinct_pieces(block)
+            numbers, new = known.number(hashes)
+            data = block.data.tobytes()
+            names = [data[x:y].hex().upper() for x, y in zip(begins[new].tolist(), ends[new].tolist())]
+            ids = batch["doc_id"].slice(block.first, len(block))
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([first.astype(np.int64).tobytes()], pa.binary()),
+                 pa.array([numbers[own].tobytes()], pa.binary()), pa.array([before], pa.int64()), pa.array([names], pa.list_(pa.string()))],
+                ["doc_ids", "first", "numbers", "known", "pieces"])
+
+
+def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the ids of the pieces together again, some texts at a time."""
-    for row in range(batch.num_rows):
-        lists = batch["tokens"][row].values
-        offsets, flat = lists.offsets.to_numpy().astype(np.int64), lists.values.to_numpy()
-        numbers = np.frombuffer(batch["numbers"][row].as_buffer(), np.int32)
-        first = np.frombuffer(batch["first"][row].as_buffer(), np.int64)
-        keys = batch["doc_ids"][row].values
-        for a in range(0, len(keys), 500):
-            cut = first[a:a + 501]
-            ids, ends = gather(flat, offsets, numbers[cut[0]:cut[-1]])
-            bounds = ends[cut - cut[0]]
-            column = pa.Array.from_buffers(pa.binary(), len(cut) - 1, [None, pa.py_buffer((bounds * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
-            yield pa.RecordBatch.from_arrays([keys.slice(a, len(cut) - 1), pa.array(np.diff(bounds)), column], ["doc_id", "n_tokens", "ids"])
+    flat, offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+    for batch in batches:
+        for row in range(batch.num_rows):
+            known = batch["known"][row].as_py()
+            if known == 0:
+                flat, offsets = flat[:0], offsets[:1]
+            if known != len(offsets) - 1:
+                raise ValueError("rows of split texts arrived out of order")
+            lists = batch["tokens"][row].values
+            ends = lists.offsets.to_numpy().astype(np.int64)
+            new = lists.values.to_numpy()[ends[0]:ends[-1]].astype(np.uint32)
+            offsets = np.concatenate([offsets, ends[1:] - ends[0] + len(flat)])
+            flat = np.concatenate([flat, new])
+            numbers = np.frombuffer(batch["numbers"][row].as_buffer(), np.int32)
+            first = np.frombuffer(batch["first"][row].as_buffer(), np.int64)
+            keys = batch["doc_ids"][row].values
+            for a in range(0, len(keys), 500):
+                cut = first[a:a + 501]
+                ids, ends = gather(flat, offsets, numbers[cut[0]:cut[-1]])
+                bounds = ends[cut - cut[0]]
+                column = pa.Array.from_buffers(pa.binary(), len(cut) - 1, [None, pa.py_buffer((bounds * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
+                yield pa.RecordBatch.from_arrays([keys.slice(a, len(cut) - 1), pa.array(np.diff(bounds)), column], ["doc_id", "n_tokens", "ids"])
 
 
 def _tokens(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Runs of texts with the ids of their distinct pieces."""
+    """Blocks of texts with the ids of their new pieces."""
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    split = map_batches(rows, _split, "doc_ids array<long>, first binary, numbers binary, pieces array<string>")
-    return split.select("doc_ids", "first", "numbers", encode_pieces(F.col("pieces"), rank_map(ranks)).alias("tokens"))
+    split = map_tasks(rows, _split, "doc_ids array<long>, first binary, numbers binary, known long, pieces array<string>")
+    return split.select("doc_ids", "first", "numbers", "known", encode_pieces(F.col("pieces"), rank_map(ranks)).alias("tokens"))
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -135,18 +169,18 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     Null and empty texts have no ids. Every row is encoded by itself, so ids may be missing or repeat.
     """
-    return map_batches(_tokens(documents, ranks), _assemble, "doc_id long, n_tokens long, ids binary")
+    return map_tasks(_tokens(documents, ranks), _assemble, "doc_id long, n_tokens long, ids binary")
 
 
 def round_trip(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Encode and decode in one pass: the columns of encode and decode."""
     texts = _decoder(ranks)
 
-    def both(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for encoded in _assemble(batch):
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for encoded in _assemble(batches):
             yield from texts(encoded)
 
-    return map_batches(_tokens(documents, ranks), both, "doc_id long, n_tokens long, ids binary, decoded binary")
+    return map_tasks(_tokens(documents, ranks), both, "doc_id long, n_tokens long, ids binary, decoded binary")
 
 
 def _decoder(ranks: dict[bytes, int]):

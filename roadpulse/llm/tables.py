@@ -22,13 +22,18 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def map_tasks(frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+              schema: str) -> DataFrame:
+    """Apply a function to the Arrow batches of each task, which come in the order of the task's rows."""
+    ship_package(frame.sparkSession)
+    return frame.mapInArrow(function, schema)
+
+
 def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
     """Apply a function to every Arrow batch of a frame."""
-    ship_package(frame.sparkSession)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from function(batch)
 
-    return frame.mapInArrow(run, schema)
+    return map_tasks(frame, run, schema)

@@ -5,12 +5,15 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from roadpulse.llm import byte_bpe
 from roadpulse.llm.byte_bpe import decode, encode, read_ranks, round_trip
 from roadpulse.llm.token_records import frame, frames, read_tokens, with_starts, write_tokens
+from roadpulse.llm.windows import blocks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PARTS = ["'s", "'ll", "'re", "'", "''", "'S", "sup", "don't", "it's", " ", "  ", "\n", "\t", "\r\n", " ", " ", "\x85", "\x00", "é", "ß",
@@ -69,3 +72,24 @@ def test_empty_table(spark, scratch):
     write_tokens(none, path, f"{scratch}/none")
     assert read_tokens(spark, path, f"{scratch}/none").count() == 0
     assert encode(none, {b"a": 0}).count() == 0
+
+
+def test_a_task_remembers_pieces_across_blocks_and_starts_anew(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "KNOWN_PIECES", 40)
+    monkeypatch.setattr(byte_bpe, "blocks", lambda column: blocks(column, 60))
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = odd_texts()
+    batches = [pa.RecordBatch.from_pydict({"doc_id": pa.array(range(a, min(a + 50, len(texts)))), "text": pa.array(texts[a:a + 50], pa.string())})
+               for a in range(0, len(texts), 50)]
+    known = []
+
+    def encoded():
+        for row in byte_bpe._split(iter(batches)):
+            known.append(row["known"][0].as_py())
+            tokens = [library._core_bpe.encode_single_piece(bytes.fromhex(name)) for name in row["pieces"][0].as_py()]
+            yield row.drop_columns(["pieces"]).append_column("tokens", pa.array([tokens], pa.list_(pa.list_(pa.int32()))))
+
+    found = {r["doc_id"]: r["ids"] for batch in byte_bpe._assemble(encoded()) for r in batch.to_pylist()}
+    assert known.count(0) > 2 and max(known) > 0
+    assert {k: np.frombuffer(v, "<u4").tolist() for k, v in found.items()} == {k: library.encode_ordinary(t or "") for k, t in enumerate(texts)}
