@@ -77,12 +77,16 @@ def _replay_messages(lines: DataFrame) -> DataFrame:
 def replay_logs_to_topic(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          topic: str = "taxi_trajectory", partitions: int = 8,
                          kafka_options: dict[str, str] | None = None) -> DataFrame:
-    """Publish every log line as a message keyed by taxi, each key's lines in file and line order."""
+    """Publish every log line as a message keyed by taxi, each key's lines in file and line order.
+
+    Returns the messages read back from the topic; with Kafka options, those that were sent.
+    """
     messages = _replay_messages(read_table(spark, tables_dir, "log_lines"))
     path = f"{_folder(spark, 'replay', out_dir)}/topic"
     publish(messages, topic, ["file_name", "line_no"], path=path, partitions=partitions,
             kafka_options=kafka_options)
-    return messages.select("file_name", "line_no", "key", "value")
+    topic_rows = messages if kafka_options else consume(spark, path)
+    return topic_rows.select("file_name", "line_no", "key", "value")
 
 
 def publish_file_and_echo(spark: SparkSession, tables_dir: str, file_name: str = "30077.txt",

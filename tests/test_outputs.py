@@ -40,3 +40,14 @@ def test_manifest_and_ordered_export(spark, data_dir, scratch):
     from roadpulse.plans.batch import time_ordered_feed
     expected = [r["line"] for r in time_ordered_feed(spark, f"{data_dir}/sf0.001").orderBy("position").collect()]
     assert written == expected and len(written) > 100
+
+
+def test_publishing_a_file_twice_echoes_each_line_once(spark, scratch):
+    lines = [("30077.txt", n, f"30077,2026-03-02 00:00:0{n},1.0,2.0") for n in range(5)] + [("7.txt", 1, "7,x")]
+    spark.createDataFrame(lines, "file_name string, line_no long, line string").write.parquet(f"{scratch}/log_lines.parquet")
+    for _ in range(2):
+        rows = outputs.publish_file_and_echo(spark, scratch, out_dir=f"{scratch}/out", echo=False).collect()
+        assert sorted((r.line_no, r.value) for r in rows) == [(n, line) for _, n, line in lines[:5]]
+    sent = outputs.replay_logs_to_topic(spark, scratch, out_dir=f"{scratch}/replay").collect()
+    assert sorted((r.file_name, r.line_no, r.key.decode()) for r in sent) == sorted(
+        (name, n, line.split(",")[0]) for name, n, line in lines)

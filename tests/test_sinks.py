@@ -98,3 +98,19 @@ def test_staging_column_types_pass_sparks_parser():
     from roadpulse.sinks.jdbc import text_column_types
     types = text_column_types([("taxi_id", "string"), ("timestamp", "timestamp"), ("longitude", "double")])
     assert StructType.fromDDL(types).fieldNames() == ["taxi_id"]
+
+
+def test_topic_continues_offsets_and_repeats_nothing(spark, scratch):
+    def send(numbers):
+        rows = [(f"taxi{n % 3}".encode(), str(n).encode(), "a.txt" if n else None, n) for n in numbers]
+        publish(spark.createDataFrame(rows, "key binary, value binary, file_name string, line_no long"), "t",
+                ["file_name", "line_no"], path=f"{scratch}/topic", partitions=2)
+        return consume(spark, f"{scratch}/topic").collect()
+
+    first = send(range(6))
+    assert sorted(int(r.value) for r in send(range(6))) == list(range(6))
+    rows = send(range(4, 12))
+    assert sorted(int(r.value) for r in rows) == list(range(12))
+    for partition in {r.partition for r in rows}:
+        assert sorted(r.offset for r in rows if r.partition == partition) == list(range(sum(r.partition == partition for r in rows)))
+    assert {(r.partition, r.offset, r.value) for r in first} <= {(r.partition, r.offset, r.value) for r in rows}
