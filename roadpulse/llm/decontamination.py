@@ -4,11 +4,16 @@ Every word becomes lower case without outer punctuation; numbers, names (capital
 sentence) and units become typed placeholders. Documents and benchmark are cut into windows of eight
 such words, joined by their hash. Matches that line up with a question must fill its placeholders
 consistently: the same number or name in the question has one counterpart in the document.
+
+Capitals only hint at names: a copy may be all in capitals or all in lower case. So each window is also
+taken with its names as plain words, and with all its words plain. Other names than the question's are
+not told from words where everything is in capitals or nothing is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.tables import map_batches, stored
-from roadpulse.llm.windows import BYTE_VALUES, LOWER_BYTE_VALUES, Block, blocks, span_hashes, whole_windows, window_hashes, words
+from roadpulse.llm.windows import Block, blocks, lower_case, span_hashes, whole_windows, window_hashes, words
 
 WINDOW_WORDS = 8
 LEAST_LITERALS = 4  # words of a window that are no placeholders
@@ -32,20 +37,33 @@ INNER = DIGITS | CAPITALS | (BYTES >= 97) & (BYTES < 123) | (BYTES >= 128)
 SENTENCE_ENDS = np.isin(BYTES, list(b".!?:"))
 
 
+@dataclass
+class Windows:
+    """Windows of a block: hash, first word, text, fillers of the placeholders (else 0), and whether it is a template with names."""
+
+    hashes: np.ndarray
+    first: np.ndarray
+    owner: np.ndarray
+    fillers: np.ndarray
+    template: np.ndarray
+
+    def where(self, keep: np.ndarray) -> Windows:
+        return Windows(*(getattr(self, field.name)[keep] for field in fields(self)))
+
+
 def _unit_hashes() -> np.ndarray:
     data = np.frombuffer(" ".join(UNITS).encode(), np.uint8)
-    found = words(Block(0, data, np.array([0, len(data)])))
-    return span_hashes(data, found.starts, found.ends, LOWER_BYTE_VALUES)
+    return words(Block(0, data, np.array([0, len(data)]))).hashes
 
 
-def templates(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Windows of a block's template words.
+def templates(block: Block) -> Iterator[Windows]:
+    """Windows of a block's words: with all placeholders, with names as plain words, and all plain.
 
-    Returns hashes, first words, windows per text, and per word the filler of a placeholder (else 0).
+    A window that reads the same in an earlier form is not repeated.
     """
     found, data, size = words(block), block.data, len(block.data)
-    if not size:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(block), np.int64), np.zeros(0, np.uint64)
+    if not len(found.starts):
+        return
     place = np.arange(size)
     inner = INNER[data]
     following = np.minimum.accumulate(np.where(inner, place, size)[::-1])[::-1]
@@ -53,38 +71,49 @@ def templates(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     starts, ends = np.minimum(following[found.starts], found.ends), previous[found.ends - 1] + 1
     bare = starts < ends
     starts, ends = np.where(bare, starts, found.starts), np.where(bare, ends, found.ends)
-    lower = span_hashes(data, starts, ends, LOWER_BYTE_VALUES)
+    lower = span_hashes(lower_case(data), starts, ends)
     opening = np.ones(len(starts), bool)
     opening[1:] = SENTENCE_ENDS[data[found.ends[:-1] - 1]]
     opening[found.first[:-1][found.counts > 0]] = True
     digits = np.concatenate([[0], np.cumsum(DIGITS[data])])
     number = digits[ends] > digits[starts]
     name = ~number & CAPITALS[data[starts]] & ~opening
-    unit = ~number & ~name & np.isin(lower, _unit_hashes())
-    kinds = np.select([number, name, unit], [NUMBER, NAME, UNIT], lower)
-    filled = number | name | unit
+    unit = ~number & np.isin(lower, _unit_hashes())
+    nothing = np.zeros(len(starts), bool)
     first, counts = whole_windows(found, WINDOW_WORDS)
-    placeholders = np.concatenate([[0], np.cumsum(filled)])
-    literal = WINDOW_WORDS - (placeholders[first + WINDOW_WORDS] - placeholders[first]) >= LEAST_LITERALS
-    owner = np.repeat(np.arange(len(block)), counts)[literal]
-    hashes = window_hashes(kinds, WINDOW_WORDS)[first[literal]]
-    return hashes, first[literal], np.bincount(owner, minlength=len(block)), np.where(filled, lower, 0).astype(np.uint64)
+    owner = np.repeat(np.arange(len(block)), counts)
+
+    def marked(kind: np.ndarray) -> np.ndarray:
+        sums = np.concatenate([[0], np.cumsum(kind)])
+        return sums[first + WINDOW_WORDS] - sums[first]
+
+    def form(number: np.ndarray, name: np.ndarray, unit: np.ndarray, keep: np.ndarray) -> Windows:
+        at, filled = first[keep], number | name | unit
+        hashes = window_hashes(np.select([number, name, unit], [NUMBER, NAME, UNIT], lower), WINDOW_WORDS)[at]
+        fillers = np.where(filled, lower, 0).astype(np.uint64)[at[:, None] + np.arange(WINDOW_WORDS)]
+        return Windows(hashes, at, owner[keep], fillers, np.full(len(at), name is not nothing))
+
+    usable = WINDOW_WORDS - marked(number | name | unit) >= LEAST_LITERALS
+    nameless = WINDOW_WORDS - marked(number | unit) >= LEAST_LITERALS
+    names = marked(name) > 0
+    yield form(number, name, unit & ~name, usable)
+    yield form(number, nothing, unit, nameless & names)
+    yield form(nothing, nothing, nothing, (marked(number | name | unit) > 0) & (marked(number) < WINDOW_WORDS))
 
 
 def _windows(key: str, wanted=None):
-    """Rows (key, place, hash, fillers) of all windows, or of those whose hash is wanted."""
+    """Rows (key, place, hash, fillers, template) of all windows, or of those whose hash is wanted."""
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for block in blocks(batch["text"]):
-            hashes, first, counts, fillers = templates(block)
-            owner = np.repeat(np.arange(len(block)), counts)
-            if wanted is not None and len(hashes):
-                at = np.minimum(np.searchsorted(wanted.value, hashes), len(wanted.value) - 1)
-                keep = wanted.value[at] == hashes
-                hashes, first, owner = hashes[keep], first[keep], owner[keep]
-            slots = fillers[first[:, None] + np.arange(WINDOW_WORDS)].reshape(-1).view(np.int64) if len(first) else np.zeros(0, np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * WINDOW_WORDS), pa.array(slots))
-            yield pa.RecordBatch.from_arrays([batch[key].slice(block.first, len(block)).take(pa.array(owner)), pa.array(first.astype(np.int64)),
-                                              pa.array(hashes.view(np.int64)), lists], [key, "place", "hash", "fillers"])
+            for found in templates(block):
+                if wanted is not None:
+                    at = np.minimum(np.searchsorted(wanted.value, found.hashes), len(wanted.value) - 1)
+                    found = found.where(wanted.value[at] == found.hashes)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(found.first) + 1, dtype=np.int32) * WINDOW_WORDS),
+                                                 pa.array(found.fillers.reshape(-1).view(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch[key].slice(block.first, len(block)).take(pa.array(found.owner)), pa.array(found.first.astype(np.int64)),
+                     pa.array(found.hashes.view(np.int64)), lists, pa.array(found.template)], [key, "place", "hash", "fillers", "template"])
     return cut
 
 
@@ -96,20 +125,25 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     """
     spark = documents.sparkSession
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
-    known = stored(map_batches(items, _windows("item_id"), "item_id long, place long, hash long, fillers array<long>"), "benchmark")
+    known = stored(map_batches(items, _windows("item_id"), "item_id long, place long, hash long, fillers array<long>, template boolean"), "benchmark")
     passes = known.count() // BROADCAST_WINDOWS + 1
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     hits = None
     for turn in range(passes):
         rows = known.where(F.pmod("hash", F.lit(passes)) == turn).select("hash").distinct().toPandas()
         wanted = np.sort(rows["hash"].to_numpy(np.int64).view(np.uint64)) if len(rows) else np.zeros(1, np.uint64)
-        found = map_batches(texts, _windows("doc_id", spark.sparkContext.broadcast(wanted)), "doc_id long, place long, hash long, fillers array<long>")
+        found = map_batches(texts, _windows("doc_id", spark.sparkContext.broadcast(wanted)), "doc_id long, place long, hash long, fillers array<long>, template boolean")
         hits = found if hits is None else hits.union(found)
-    pairs = hits.join(known.select("hash", "item_id", F.col("place").alias("item_place"), F.col("fillers").alias("item_fillers")), "hash")
+    templated = known.where("template").select("item_id", "place").distinct().withColumn("templated", F.lit(True))
+    places = stored(known.drop("template").join(templated, ["item_id", "place"], "left"), "benchmark-places")
+    pairs = hits.drop("template").join(places.select("hash", "item_id", F.col("place").alias("item_place"), F.col("fillers").alias("item_fillers"), "templated"), "hash")
     filled = F.filter(F.arrays_zip("item_fillers", "fillers"), lambda pair: pair["item_fillers"] != 0)
     lined = (pairs.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-             .agg(F.countDistinct("item_place").alias("windows"), F.array_distinct(F.flatten(F.collect_set(filled))).alias("slots")))
+             .agg(F.size(F.collect_set("item_place")).alias("windows"), F.size(F.collect_set(F.when(F.col("templated"), F.col("item_place")))).alias("templates"),
+                  F.array_distinct(F.flatten(F.collect_set(filled))).alias("slots")))
     consistent = F.size("slots") == F.size(F.array_distinct(F.col("slots.item_fillers")))
-    sizes = known.groupBy("item_id").agg(F.countDistinct("place").alias("all_windows"))
-    return (lined.where(consistent).join(sizes, "item_id").where(F.col("windows") >= F.least(F.lit(LEAST_WINDOWS), F.col("all_windows")))
+    sizes = places.groupBy("item_id").agg(F.size(F.collect_set("place")).alias("all_windows"),
+                                          F.size(F.collect_set(F.when(F.col("templated"), F.col("place")))).alias("all_templates"))
+    whole = (F.col("windows") == F.col("all_windows")) | (F.col("all_templates") > 0) & (F.col("templates") == F.col("all_templates"))
+    return (lined.where(consistent).join(sizes, "item_id").where((F.col("windows") >= LEAST_WINDOWS) | whole)
             .groupBy("doc_id", "item_id").agg(F.max("windows").alias("windows")))

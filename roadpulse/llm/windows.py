@@ -24,6 +24,33 @@ LOWER[65:91] += 32
 LOWER_BYTE_VALUES = BYTE_VALUES[LOWER]
 
 
+def _lower_codes() -> np.ndarray:
+    """The lower-case form of each character up to U+FFFF, where that has as many bytes in UTF-8; else the character."""
+    codes = np.arange(1 << 16)
+    for code in range(128, 1 << 16):
+        low = chr(code).lower()
+        if len(low) == 1 and ord(low) != code and (ord(low) < 1 << 11) == (code < 1 << 11) and 128 <= ord(low) < 1 << 16:
+            codes[code] = ord(low)
+    return codes
+
+
+LOWER_CODES = _lower_codes()
+
+
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes in lower case, each character at its old place."""
+    found = LOWER.astype(np.uint8)[data]
+    two = np.flatnonzero((data[:-1] >= 0xC3) & (data[:-1] < 0xE0))
+    code = (data[two].astype(np.int64) & 31) << 6 | data[two + 1] & 63
+    low = LOWER_CODES[code]
+    found[two], found[two + 1] = 0xC0 | low >> 6, 0x80 | low & 63
+    three = np.flatnonzero((data[:-2] >= 0xE0) & (data[:-2] < 0xF0))
+    code = (data[three].astype(np.int64) & 15) << 12 | (data[three + 1].astype(np.int64) & 63) << 6 | data[three + 2] & 63
+    low = LOWER_CODES[code]
+    found[three], found[three + 1], found[three + 2] = 0xE0 | low >> 12, 0x80 | low >> 6 & 63, 0x80 | low & 63
+    return found
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that all bits depend on all others (one to one)."""
     x = x ^ (x >> np.uint64(30))

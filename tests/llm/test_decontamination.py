@@ -17,6 +17,15 @@ def test_finds_exact_and_changed_questions_only(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(2, 10), (3, 10), (9, 10)}
 
 
+def test_finds_copies_in_capitals_or_lower_case(spark):
+    accented = "mañana el niño canta una canción más allá del río según él"
+    documents = [(1, "SOME TEXT BEFORE IT " + QUESTION.upper()), (2, QUESTION.lower()), (3, QUESTION.upper().replace("12", "77")), (4, "Y " + accented.upper()),
+                 (6, "NOTHING OF THE KIND IS IN THIS TEXT THOUGH IT SHOUTS ALL THE TIME")]
+    got = contaminated_documents(spark.createDataFrame(documents, "doc_id long, text string"),
+                                 spark.createDataFrame([(10, QUESTION), (11, accented)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 10), (2, 10), (3, 10), (4, 11)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert contaminated_documents(none, none.withColumnRenamed("doc_id", "item_id")).count() == 0
