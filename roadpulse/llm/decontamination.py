@@ -7,12 +7,14 @@ consistently: the same number or name in the question has one counterpart in the
 
 Capitals only hint at names: a copy may be all in capitals or all in lower case. So each window is also
 taken with its names as plain words, and with all its words plain. Other names than the question's are
-not told from words where everything is in capitals or nothing is.
+not told from words where everything is in capitals or nothing is. A question's first word is taken both
+as a word and as a name, since a document may have it after a comma or bracket. Questions under eight words
+are looked for word by word as a whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, fields
 
 import numpy as np
@@ -39,13 +41,14 @@ SENTENCE_ENDS = np.isin(BYTES, list(b".!?:"))
 
 @dataclass
 class Windows:
-    """Windows of a block: hash, first word, text, fillers of the placeholders (else 0), and whether it is a template with names."""
+    """Windows of a block: hash, first word, text, fillers of the placeholders (else 0), whether it is a template with names, and its words."""
 
     hashes: np.ndarray
     first: np.ndarray
     owner: np.ndarray
     fillers: np.ndarray
     template: np.ndarray
+    size: np.ndarray
 
     def where(self, keep: np.ndarray) -> Windows:
         return Windows(*(getattr(self, field.name)[keep] for field in fields(self)))
@@ -56,10 +59,11 @@ def _unit_hashes() -> np.ndarray:
     return words(Block(0, data, np.array([0, len(data)]))).hashes
 
 
-def templates(block: Block) -> Iterator[Windows]:
+def templates(block: Block, shorter: Iterable[int], questions: bool) -> Iterator[Windows]:
     """Windows of a block's words: with all placeholders, with names as plain words, and all plain.
 
-    A window that reads the same in an earlier form is not repeated.
+    A window that reads the same in an earlier form is not repeated. Plain windows of the shorter sizes
+    follow, for questions only those that are a whole text.
     """
     found, data, size = words(block), block.data, len(block.data)
     if not len(found.starts):
@@ -83,15 +87,15 @@ def templates(block: Block) -> Iterator[Windows]:
     first, counts = whole_windows(found, WINDOW_WORDS)
     owner = np.repeat(np.arange(len(block)), counts)
 
-    def marked(kind: np.ndarray) -> np.ndarray:
+    def marked(kind: np.ndarray, first: np.ndarray = first, size: int = WINDOW_WORDS) -> np.ndarray:
         sums = np.concatenate([[0], np.cumsum(kind)])
-        return sums[first + WINDOW_WORDS] - sums[first]
+        return sums[first + size] - sums[first]
 
     def form(number: np.ndarray, name: np.ndarray, unit: np.ndarray, keep: np.ndarray) -> Windows:
         at, filled = first[keep], number | name | unit
         hashes = window_hashes(np.select([number, name, unit], [NUMBER, NAME, UNIT], lower), WINDOW_WORDS)[at]
         fillers = np.where(filled, lower, 0).astype(np.uint64)[at[:, None] + np.arange(WINDOW_WORDS)]
-        return Windows(hashes, at, owner[keep], fillers, np.full(len(at), name is not nothing))
+        return Windows(hashes, at, owner[keep], fillers, np.full(len(at), name is not nothing), np.full(len(at), WINDOW_WORDS))
 
     usable = WINDOW_WORDS - marked(number | name | unit) >= LEAST_LITERALS
     nameless = WINDOW_WORDS - marked(number | unit) >= LEAST_LITERALS
@@ -99,13 +103,25 @@ def templates(block: Block) -> Iterator[Windows]:
     yield form(number, name, unit & ~name, usable)
     yield form(number, nothing, unit, nameless & names)
     yield form(nothing, nothing, nothing, (marked(number | name | unit) > 0) & (marked(number) < WINDOW_WORDS))
-
-
-def _windows(key: str, wanted=None):
-    """Rows (key, place, hash, fillers, template) of all windows, or of those whose hash is wanted."""
+    if questions:
+        begins = nothing.copy()
+        begins[found.first[:-1][found.counts > 0]] = True
+        begins &= ~number & CAPITALS[data[starts]]
+        yield form(number, name | begins, unit & ~name & ~begins, (marked(begins) > 0) & (WINDOW_WORDS - marked(number | name | unit | begins) >= LEAST_LITERALS))
+    for size in shorter:
+        at, counts = whole_windows(found, size)
+        owner_of = np.repeat(np.arange(len(block)), counts)
+        keep = (marked(number, at, size) < size) & ((found.counts[owner_of] == size) | (not questions))
+        at = at[keep]
+        yield Windows(window_hashes(lower, size)[at] ^ np.uint64(size), at, owner_of[keep], np.zeros((len(at), WINDOW_WORDS), np.uint64),
+                      np.zeros(len(at), bool), np.full(len(at), size))
+
+
+def _windows(key: str, shorter: Iterable[int], wanted=None):
+    """Rows (key, place, hash, fillers, template, size) of all windows of questions, or of those in documents whose hash is wanted."""
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for block in blocks(batch["text"]):
-            for found in templates(block):
+            for found in templates(block, shorter, wanted is None):
                 if wanted is not None:
                     at = np.minimum(np.searchsorted(wanted.value, found.hashes), len(wanted.value) - 1)
                     found = found.where(wanted.value[at] == found.hashes)
@@ -113,7 +129,8 @@ def _windows(key: str, wanted=None):
                                                  pa.array(found.fillers.reshape(-1).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch[key].slice(block.first, len(block)).take(pa.array(found.owner)), pa.array(found.first.astype(np.int64)),
-                     pa.array(found.hashes.view(np.int64)), lists, pa.array(found.template)], [key, "place", "hash", "fillers", "template"])
+                     pa.array(found.hashes.view(np.int64)), lists, pa.array(found.template), pa.array(found.size.astype(np.int32))],
+                    [key, "place", "hash", "fillers", "template", "size"])
     return cut
 
 
@@ -121,22 +138,23 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     """Find documents (doc_id, text) that hold a question of the benchmark (item_id, text).
 
     Returns one row per document and question: doc_id, item_id and windows (how many line up). Null
-    texts and questions under eight words match nothing. Rows without an id are left out.
+    texts and questions made of numbers alone match nothing. Rows without an id are left out.
     """
     spark = documents.sparkSession
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
-    known = stored(map_batches(items, _windows("item_id"), "item_id long, place long, hash long, fillers array<long>, template boolean"), "benchmark")
+    known = stored(map_batches(items, _windows("item_id", range(1, WINDOW_WORDS)), "item_id long, place long, hash long, fillers array<long>, template boolean, size int"), "benchmark")
+    shorter = [row.size for row in known.where(F.col("size") < WINDOW_WORDS).select("size").distinct().collect()]
     passes = known.count() // BROADCAST_WINDOWS + 1
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     hits = None
     for turn in range(passes):
         rows = known.where(F.pmod("hash", F.lit(passes)) == turn).select("hash").distinct().toPandas()
         wanted = np.sort(rows["hash"].to_numpy(np.int64).view(np.uint64)) if len(rows) else np.zeros(1, np.uint64)
-        found = map_batches(texts, _windows("doc_id", spark.sparkContext.broadcast(wanted)), "doc_id long, place long, hash long, fillers array<long>, template boolean")
+        found = map_batches(texts, _windows("doc_id", shorter, spark.sparkContext.broadcast(wanted)), "doc_id long, place long, hash long, fillers array<long>, template boolean, size int")
         hits = found if hits is None else hits.union(found)
     templated = known.where("template").select("item_id", "place").distinct().withColumn("templated", F.lit(True))
     places = stored(known.drop("template").join(templated, ["item_id", "place"], "left"), "benchmark-places")
-    pairs = hits.drop("template").join(places.select("hash", "item_id", F.col("place").alias("item_place"), F.col("fillers").alias("item_fillers"), "templated"), "hash")
+    pairs = hits.drop("template", "size").join(places.select("hash", "item_id", F.col("place").alias("item_place"), F.col("fillers").alias("item_fillers"), "templated"), "hash")
     filled = F.filter(F.arrays_zip("item_fillers", "fillers"), lambda pair: pair["item_fillers"] != 0)
     lined = (pairs.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
              .agg(F.size(F.collect_set("item_place")).alias("windows"), F.size(F.collect_set(F.when(F.col("templated"), F.col("item_place")))).alias("templates"),

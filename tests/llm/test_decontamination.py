@@ -26,6 +26,16 @@ def test_finds_copies_in_capitals_or_lower_case(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 10), (2, 10), (3, 10), (4, 11)}
 
 
+def test_finds_short_questions_anywhere_in_a_sentence(spark):
+    names = "Did Anna Bell, Carl Dorn, Emil Falk and Gerd Hahn meet?"
+    changeable = "Which of the 3 rivers near Paris is longest?"
+    documents = [(1, "Question 4) Who wrote War and Peace? Nobody knew."), (2, "He asked, " + changeable), (3, "(a) " + names), (4, "Exercise 4) " + changeable.replace("3", "5").replace("Paris", "Rome")),
+                 (5, "who wrote war and letters"), (6, "why"), (7, names.replace("Bell", "Berg"))]
+    benchmark = [(10, "Who wrote War and Peace?"), (11, changeable), (12, names), (13, "Why?"), (14, "7")]
+    got = contaminated_documents(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(benchmark, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 10), (2, 11), (3, 12), (4, 11), (6, 13)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert contaminated_documents(none, none.withColumnRenamed("doc_id", "item_id")).count() == 0
