@@ -21,6 +21,11 @@ TREES, DEPTH = 40, 8
 SECRET_WORDS = r"(?i)(secret|token|passw|pwd|api.?key|apikey|auth|credential|private|access.?key)"
 HARMLESS_WORDS = r"(?i)(commit|sha\d*|md5|checksum|digest|hash|uuid|guid|order|card|invoice|phone|isbn|id)\b"
 SPACE = r"[\x20\x09-\x0D]+"
+RUN = r"[A-Za-z0-9+/_=.-]"
+#: `NAME=` before a value. A name has at most two groups of digits, which tells it from a random value with padding.
+NAME = r"[A-Za-z_.-]++[0-9]*+[A-Za-z_.-]*+[0-9]*+[A-Za-z_.-]*+=(?!=|$)"
+#: Text up to a run of enough characters and the names in front of it, then the rest of the run.
+PIECE = rf"(.*?(?<!{RUN})(?={RUN}{{{LEAST_LENGTH}}})(?:{NAME}){{0,4}}+)({RUN}+)"
 
 
 def common_words(documents: DataFrame) -> list[str]:
@@ -31,19 +36,26 @@ def common_words(documents: DataFrame) -> list[str]:
 
 
 def candidates(documents: DataFrame) -> DataFrame:
-    """Possible credentials: all columns but text, with position, candidate, before and after."""
-    word = lambda found, i: F.coalesce(F.get(found, i), F.lit(""))
+    """Possible credentials: all columns but text, with position, candidate, before and after.
+
+    A word can hold several, as in JSON without spaces; each has the text since the one before it, and
+    if that names nothing, also the text before the first.
+    """
+    others = [c for c in documents.columns if c != "text"]
+    word = lambda i: F.coalesce(F.get("_words", i), F.lit(""))
     split = documents.withColumn("_words", F.split("text", SPACE))
     found = F.filter(F.transform("_words", lambda w, i: F.when(
-        (F.length(w) >= LEAST_LENGTH) & w.rlike(r"[0-9]") & w.rlike(r"[A-Za-z0-9+/_=-]{16}"), i)), lambda i: i.isNotNull())
-    rows = split.select(*[c for c in documents.columns if c != "text"], "_words", F.explode(found).alias("position"))
+        (F.length(w) >= LEAST_LENGTH) & w.rlike(r"[0-9]") & w.rlike(f"{RUN}{{{LEAST_LENGTH}}}"), i)), lambda i: i.isNotNull())
     at = F.col("position")
-    return rows.select(
-        *[c for c in documents.columns if c != "text"], "position",
-        F.regexp_extract(F.get("_words", at), r"([A-Za-z0-9+/_=.-]{16,})", 1).alias("candidate"),
-        F.concat_ws(" ", word(F.col("_words"), at - 3), word(F.col("_words"), at - 2), word(F.col("_words"), at - 1),
-                    F.regexp_extract(F.get("_words", at), r"^(.*?)[A-Za-z0-9+/_=.-]{16,}", 1)).alias("before"),
-        word(F.col("_words"), at + 1).alias("after")).where("candidate != ''")
+    pieces = (split.select(*others, "_words", F.explode(found).alias("position"))
+              .select(*others, "position", word(at).alias("_word"), F.concat_ws(" ", word(at - 3), word(at - 2), word(at - 1)).alias("_earlier"), word(at + 1).alias("after"))
+              .withColumns({"_leads": F.regexp_extract_all("_word", F.lit(PIECE), F.lit(1)), "_values": F.regexp_extract_all("_word", F.lit(PIECE), F.lit(2))}))
+    rows = pieces.select(*others, "position", "after", "_earlier", F.get("_leads", F.lit(0)).alias("_first"),
+                         F.posexplode(F.arrays_zip("_leads", "_values")).alias("_turn", "_piece"))
+    lead = F.col("_piece._leads")
+    before = (F.when(F.col("_turn") == 0, F.concat_ws(" ", "_earlier", lead)).when(lead.rlike(r"\p{L}"), lead)
+              .otherwise(F.concat_ws(" ", "_earlier", "_first", lead)))
+    return rows.select(*others, "position", F.col("_piece._values").alias("candidate"), before.alias("before"), "after")
 
 
 def features(found: DataFrame, dictionary: list[str]) -> tuple[DataFrame, list[str]]:

@@ -20,3 +20,18 @@ def test_forest_removes_look_alikes(spark):
     got = find_secrets(documents, train_secret_forest(findings, dictionary), dictionary).collect()
     assert {(r.doc_id, r.secret) for r in got} == {(1, True), (2, False), (None, True)}
     assert candidates(documents.where("doc_id > 99").drop("candidate")).count() == 0
+
+
+def test_every_credential_of_a_word_is_a_candidate(spark):
+    # All values are made up for this test.
+    a, b, c = (digest(i)[:20] for i in (1, 2, 3))
+    texts = [(1, f'{{"id":"{a}","secret":"{b}"}}'), (2, f"https://host/?key={a}&token={b}"), (3, f"tokens: {a},{b},{c}"), (4, f"run AUTH_TOKEN={a} now"), (5, "API_KEY=ab12cd34ef56"),
+             (6, "x" * 100_000 + "1"), (7, ",".join([a] * 5000))]
+    got = {}
+    for row in candidates(spark.createDataFrame(texts, "doc_id long, text string")).collect():
+        got.setdefault(row.doc_id, []).append((row.candidate, row.before.strip()))
+    assert got[1] == [(a, '{"id":"'), (b, '","secret":"')]
+    assert got[2][-2:] == [(a, "https://host/?key="), (b, "&token=")]
+    assert [found for found, _ in got[3]] == [a, b, c] and all("tokens:" in before for _, before in got[3])
+    assert got[4] == [(a, "run AUTH_TOKEN=")] and got[5] == [("ab12cd34ef56", "API_KEY=")]
+    assert len(got[6]) == 1 and len(got[7]) == 5000
