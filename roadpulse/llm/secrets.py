@@ -1,6 +1,7 @@
 """Secret scan: candidates from every text, judged by a random forest trained on labelled findings.
 
-Any word of 16 characters or more that mixes letters and digits may be a credential. The forest looks
+Any run of 16 characters or more in a word with digits may be a credential, and so may whatever follows
+a password, secret or token name with = or :, however short and of whatever characters. The forest looks
 at its length, at how its characters change kind, at how much of it common words cover, at the path of
 the text and at the words beside it, which tells keys from checksums, identifiers and numbers.
 Everything runs on DataFrame functions and Spark ML.
@@ -24,8 +25,15 @@ SPACE = r"[\x20\x09-\x0D]+"
 RUN = r"[A-Za-z0-9+/_=.-]"
 #: `NAME=` before a value. A name has at most two groups of digits, which tells it from a random value with padding.
 NAME = r"[A-Za-z_.-]++[0-9]*+[A-Za-z_.-]*+[0-9]*+[A-Za-z_.-]*+=(?!=|$)"
-#: Text up to a run of enough characters and the names in front of it, then the rest of the run.
-PIECE = rf"(.*?(?<!{RUN})(?={RUN}{{{LEAST_LENGTH}}})(?:{NAME}){{0,4}}+)({RUN}+)"
+#: The name of a credential, then = or : and what may stand between that and the value. Bounded, for use in a lookbehind.
+LABEL_NAME = r"(?i:secret|token|passw|passphrase|pwd|api.?key|auth(?!or)|credential|private.?key|access.?key)[A-Za-z0-9_.\]-]{0,30}[\"'`*]?"
+LABEL = LABEL_NAME + r"[=:]{1,2}>?(?:[\"']|[`*]{1,2})?"
+AFTER_LABEL = rf"(?<=[=:>\"'`*])(?<={LABEL})"
+#: A labelled value ends with its quotes; without quotes, at the next name with = or :, at the next long run of a list, or before closing marks of the word.
+LABELLED = (rf"{AFTER_LABEL}(?:(?<=\")[^\"]+|(?<=')[^']+|(?<![\"'])(?![\"'=:>]|[\[{{(]+[\"'])"
+            rf"[^\"']+?(?=[,;)}}\]]*\z|[&,;][\"']?[A-Za-z0-9_.\[\]-]+[\"']?[=:]|[,;]{RUN}{{{LEAST_LENGTH}}}|[\"']))")
+#: Text up to a labelled value or to a run of enough characters and the names in front of it, then the value.
+PIECE = rf"(.*?(?:{AFTER_LABEL}|(?<!{RUN})(?={RUN}{{{LEAST_LENGTH}}})(?:{NAME}){{0,4}}+))({LABELLED}|(?!{AFTER_LABEL}){RUN}+)"
 
 
 def common_words(documents: DataFrame) -> list[str]:
@@ -43,18 +51,31 @@ def candidates(documents: DataFrame) -> DataFrame:
     """
     others = [c for c in documents.columns if c != "text"]
     word = lambda i: F.coalesce(F.get("_words", i), F.lit(""))
-    split = documents.withColumn("_words", F.split("text", SPACE))
-    found = F.filter(F.transform("_words", lambda w, i: F.when(
-        (F.length(w) >= LEAST_LENGTH) & w.rlike(r"[0-9]") & w.rlike(f"{RUN}{{{LEAST_LENGTH}}}"), i)), lambda i: i.isNotNull())
+
+    def label(w: Column, i: Column) -> Column:
+        """The name and = or : that stand in the words before, as in `token = value`."""
+        last = word(i - 1)
+        near = F.when(last.rlike(r"^[=:]+>?[\"'`*]*$"), F.concat(word(i - 2), last)).when(last.rlike(r"[=:]>?[\"'`*]*$") | w.rlike("^[=:]"), last)
+        return F.coalesce(F.regexp_extract(near, rf"(?:{LABEL}|{LABEL_NAME})$", 0), F.lit(""))
+
+    def may_hold(w: Column, i: Column) -> Column:
+        run = (F.length(w) >= LEAST_LENGTH) & w.rlike(r"[0-9]") & w.rlike(f"{RUN}{{{LEAST_LENGTH}}}")
+        return F.when(run, i).when(F.col("_labels") & F.concat(label(w, i), w).rlike(LABEL + "."), i)
+
+    split = documents.withColumns({"_words": F.split("text", SPACE), "_labels": F.col("text").rlike(LABEL_NAME + r"[\x20\x09-\x0D]*[=:]")})
+    found = F.filter(F.transform("_words", may_hold), lambda i: i.isNotNull())
     at = F.col("position")
     pieces = (split.select(*others, "_words", F.explode(found).alias("position"))
-              .select(*others, "position", word(at).alias("_word"), F.concat_ws(" ", word(at - 3), word(at - 2), word(at - 1)).alias("_earlier"), word(at + 1).alias("after"))
-              .withColumns({"_leads": F.regexp_extract_all("_word", F.lit(PIECE), F.lit(1)), "_values": F.regexp_extract_all("_word", F.lit(PIECE), F.lit(2))}))
-    rows = pieces.select(*others, "position", "after", "_earlier", F.get("_leads", F.lit(0)).alias("_first"),
-                         F.posexplode(F.arrays_zip("_leads", "_values")).alias("_turn", "_piece"))
+              .select(*others, "position", label(word(at), at).alias("_label"), word(at).alias("_word"),
+                      F.concat_ws(" ", word(at - 3), word(at - 2), word(at - 1)).alias("_earlier"), word(at + 1).alias("after"))
+              .withColumn("_text", F.concat("_label", "_word"))
+              .withColumns({"_leads": F.regexp_extract_all("_text", F.lit(PIECE), F.lit(1)), "_values": F.regexp_extract_all("_text", F.lit(PIECE), F.lit(2))})
+              .withColumn("_last", F.slice(F.concat(F.array(F.lit("")), "_values"), F.lit(1), F.size("_values"))))
+    first = F.substr(F.get("_leads", F.lit(0)), F.length("_label") + 1)
+    rows = pieces.select(*others, "position", "after", "_earlier", first.alias("_first"), F.posexplode(F.arrays_zip("_leads", "_values", "_last")).alias("_turn", "_piece"))
     lead = F.col("_piece._leads")
-    before = (F.when(F.col("_turn") == 0, F.concat_ws(" ", "_earlier", lead)).when(lead.rlike(r"\p{L}"), lead)
-              .otherwise(F.concat_ws(" ", "_earlier", "_first", lead)))
+    before = (F.when(F.col("_turn") == 0, F.concat_ws(" ", "_earlier", "_first")).when(lead.rlike(r"\p{L}"), lead)
+              .when(lead.rlike("^[\"']?[=:]"), F.concat("_piece._last", lead)).otherwise(F.concat_ws(" ", "_earlier", "_first", lead)))
     return rows.select(*others, "position", F.col("_piece._values").alias("candidate"), before.alias("before"), "after")
 
 

@@ -35,3 +35,14 @@ def test_every_credential_of_a_word_is_a_candidate(spark):
     assert [found for found, _ in got[3]] == [a, b, c] and all("tokens:" in before for _, before in got[3])
     assert got[4] == [(a, "run AUTH_TOKEN=")] and got[5] == [("ab12cd34ef56", "API_KEY=")]
     assert len(got[6]) == 1 and len(got[7]) == 5000
+
+
+def test_whatever_follows_a_label_is_a_candidate(spark):
+    # All values are made up for this test.
+    texts = {1: "password: Tr0ub4dor&3", 2: "the Password = P@ss9!kd#02mz$81kQ, keep it", 3: '{"user":"bo","secret":"a b","token":"x\'y!","n":1}', 4: "https://host/?token=abc&user=5&secret=d%21",
+             5: "author: Smith wrote: nothing", 6: 'pwd ="hunter"', 7: "password:", 8: 'token = ""', 9: "secret=" + "ab!" * 30_000, 10: "my password is long"}
+    got = {}
+    for row in candidates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect():
+        got.setdefault(row.doc_id, []).append(row.candidate)
+    assert got.pop(9) == ["ab!" * 30_000]
+    assert got == {1: ["Tr0ub4dor&3"], 2: ["P@ss9!kd#02mz$81kQ"], 3: ["a", "x'y!"], 4: ["abc", "d%21"], 6: ["hunter"]}
