@@ -2,7 +2,7 @@
 
 A text is the mean of the embeddings of its three-byte subwords (A-Z folded), which a linear layer
 turns into one score per language. Both layers are trained together by stochastic gradient descent
-on a bounded sample. Because mean and layer are linear, prediction adds up one number per subword and
+on a bounded sample of distinct texts, in which every language has its share. Because mean and layer are linear, prediction adds up one number per subword and
 language. The scores are then calibrated on held-out texts of the sample: a temperature fits their
 confidence, and texts below a confidence that nearly all well-predicted texts reach are rejected.
 """
@@ -23,8 +23,9 @@ from roadpulse.llm.windows import LOWER, Block, blocks
 
 BITS = 16
 DIMENSIONS = 16
-SAMPLE_TEXTS = 3000  # labelled texts that training uses at most
-SAMPLE_TEXT_BYTES = 20_000  # longer texts are left out of the training sample
+SAMPLE_TEXTS = 6000  # distinct labelled texts for training, shared equally among the languages
+LEAST_SAMPLE_TEXTS = 100  # of one language, however many languages there are; all texts of a language that has fewer
+SAMPLE_TEXT_LENGTH = 20_000  # characters of a longer text that training looks at
 REJECTED_SHARE = 0.001  # of well-predicted held-out texts
 UNDETERMINED = "und"
 
@@ -69,7 +70,7 @@ class LanguageModel:
 
 
 def train(texts: pd.Series, languages: pd.Series, epochs: int = 6, rate: float = 4.0) -> LanguageModel:
-    """Fit a model to a sample of labelled texts; every fifth text only calibrates it."""
+    """Fit a model to a sample of labelled texts; every fifth text of a language only calibrates it."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([UNDETERMINED], np.zeros((1 << BITS, 1), np.float32), np.zeros(1))
@@ -82,7 +83,8 @@ def train(texts: pd.Series, languages: pd.Series, epochs: int = 6, rate: float =
     rng = np.random.default_rng(0)
     embeddings = rng.normal(0, 0.1, (1 << BITS, DIMENSIONS)).astype(np.float32)
     layer, bias = np.zeros((DIMENSIONS, len(names)), np.float32), np.zeros(len(names), np.float32)
-    fitted = np.flatnonzero(np.arange(len(examples)) % 5 != 0) if len(examples) > 20 else np.arange(len(examples))
+    held_out = languages.groupby(languages.to_numpy(str)).cumcount().to_numpy() % 5 == 4
+    fitted = np.flatnonzero(~held_out)
     for epoch in range(epochs):
         step = np.float32(rate * (1 - epoch / epochs))
         for i in rng.permutation(fitted):
@@ -98,7 +100,9 @@ def train(texts: pd.Series, languages: pd.Series, epochs: int = 6, rate: float =
             embeddings[found] -= step * np.outer(share, back)
     weights = embeddings @ layer
     weights[0] = 0
-    return _calibrated(LanguageModel(names, weights, bias), texts[::5], truth[::5])
+    if not held_out.any():
+        held_out[:] = True
+    return _calibrated(LanguageModel(names, weights, bias), texts[held_out], truth[held_out])
 
 
 def _calibrated(model: LanguageModel, texts: pd.Series, truth: np.ndarray) -> LanguageModel:
@@ -121,12 +125,19 @@ def _calibrated(model: LanguageModel, texts: pd.Series, truth: np.ndarray) -> La
 
 
 def train_languages(labelled: DataFrame) -> LanguageModel:
-    """Train on a fixed pseudo-random sample of labelled texts (text, lang); null labels are left out."""
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.octet_length("text") <= SAMPLE_TEXT_BYTES))
-    key = F.xxhash64("text")
-    edge = usable.select(key.alias("key")).orderBy("key").limit(SAMPLE_TEXTS).agg(F.max("key")).first()[0]
-    sample = usable.where(key <= F.lit(edge).cast("long")).select("text", "lang").limit(SAMPLE_TEXTS).toPandas()
-    sample = sample.sample(frac=1, random_state=0)
+    """Train on a fixed pseudo-random sample of labelled texts (text, lang); null labels are left out.
+
+    Each language gives the same number of distinct texts, or all that it has.
+    """
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("key"))
+    counts = {row.lang: row["count"] for row in usable.select("lang", "key").distinct().groupBy("lang").count().collect()}
+    each = max(LEAST_SAMPLE_TEXTS, SAMPLE_TEXTS // max(len(counts), 1))
+    # A tenth more than needed, as the number of hashes below an edge varies.
+    edges = [(lang, min(1 << 31, int((1.1 * each + 20) / count * (1 << 31)))) for lang, count in counts.items()]
+    chosen = (usable.join(F.broadcast(labelled.sparkSession.createDataFrame(edges, "lang string, edge long")), "lang")
+              .where(F.shiftrightunsigned("key", 33) < F.col("edge")))
+    sample = chosen.groupBy("lang", "key").agg(F.min(F.left("text", F.lit(SAMPLE_TEXT_LENGTH))).alias("text")).toPandas()
+    sample = sample.sort_values(["key", "lang"]).groupby("lang").head(each).sample(frac=1, random_state=0)
     return train(sample["text"], sample["lang"])
 
 

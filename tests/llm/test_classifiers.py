@@ -29,6 +29,18 @@ def test_languages_are_told_apart_and_letterless_texts_rejected(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_rare_languages_copied_and_long_texts_are_learnt(spark):
+    rng = random.Random(3)
+    copies = [(invented(rng, "aa"), "aa")] * 8000
+    long = [(invented(rng, "cc", 6000), "cc") for _ in range(8)]
+    common = [(invented(rng, "aa"), "aa") for _ in range(7000)]
+    rare = [(invented(rng, "bb"), "bb") for _ in range(3)]
+    model = train_languages(spark.createDataFrame(copies + common + long + rare, "text string, lang string"))
+    rows = [(i, invented(rng, "abc"[i % 3] * 2)) for i in range(90)]
+    got = {r.doc_id: r.lang_pred for r in identify_languages(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    assert np.mean([got[i] == "abc"[i % 3] * 2 for i in range(90)]) > 0.95
+
+
 def test_language_model_without_any_labels(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert identify_languages(none, train_languages(none)).count() == 0
