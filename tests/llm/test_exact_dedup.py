@@ -5,9 +5,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from roadpulse.llm.exact_dedup import exact_duplicates, grow_directory
+from roadpulse.llm.exact_dedup import chained, exact_duplicates, grow_directory
 
 
 def brute_force(rows):
@@ -39,3 +40,11 @@ def test_directory_splits_only_overfull_buckets():
     assert grow_directory(np.array([1, 1, 1, 1]), 4).tolist() == [0, 0, 0, 0]
     assert grow_directory(np.array([9, 1, 1, 1]), 4).tolist() == [0, 1, 2, 2]
     assert grow_directory(np.array([1, 1, 1, 1, 3, 3, 3, 3]), 6).tolist() == [0, 0, 0, 0, 4, 4, 6, 6]
+
+
+def test_entries_of_equal_key_are_told_apart_by_their_texts():
+    rows = [(7, b"a", 5, 1), (7, b"b", None, 1), (7, b"a", 3, 2), (8, b"a", 1, 1), (7, b"b", 9, 1)]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(("key", "text", "keep_id", "group_size"), row)) for row in part]) for part in (rows[:2], rows[2:])]
+    got = [tuple(row.values()) for batch in chained(iter(batches)) for row in batch.to_pylist()]
+    assert got == [(7, b"a", 3, 3, 0), (7, b"b", 9, 2, 1), (8, b"a", 1, 1, 0)]
+    assert sum(batch.num_rows for batch in chained(iter(batches), 1)) == 2 + 3
