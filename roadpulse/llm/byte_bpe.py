@@ -88,42 +88,20 @@ def encode_piece(name: Column, rank) -> Column:
     return F.when(rank(name).isNotNull(), F.array(rank(name))).otherwise(ids)
 
 
-class KnownPieces:
-    """Numbers for the distinct pieces of a task, by hash, in the order in which they first appear."""
-
-    def __init__(self) -> None:
-        self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
-
-    def number(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of distinct hashes, and the places of those that are new."""
-        at = np.searchsorted(self.hashes, hashes)
-        seen = np.zeros(len(hashes), bool)
-        inside = at < len(self.hashes)
-        seen[inside] = self.hashes[at[inside]] == hashes[inside]
-        new, numbers = np.flatnonzero(~seen), np.zeros(len(hashes), np.int32)
-        numbers[seen] = self.numbers[at[seen]]
-        numbers[new] = np.arange(len(new)) + len(self.numbers)
-        order = new[np.argsort(hashes[new])]
-        self.hashes = np.insert(self.hashes, at[order], hashes[order])
-        self.numbers = np.insert(self.numbers, at[order], numbers[order])
-        return numbers, new
-
-
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per block of texts: their ids, first pieces and piece numbers, and the new pieces.
 
     known is the number of pieces in the task's rows before, or 0 where numbers start anew.
     """
-    known = KnownPieces()
+    known: dict[bytes, int] = {}
     for batch in batches:
         for block in blocks(batch["text"]):
-            if len(known.numbers) > KNOWN_PIECES:
-                known = KnownPieces()
-            before = len(known.numbers)
-            own, first, hashes, begins, ends = distinct_pieces(block)
-            numbers, new = known.number(hashes)
-            data = block.data.tobytes()
-            names = [data[x:y].hex().upper() for x, y in zip(begins[new].tolist(), ends[new].tolist())]
+            if len(known) > KNOWN_PIECES:
+                known = {}
+            before = len(known)
+            own, first, distinct = distinct_pieces(block)
+            numbers = np.array([known.setdefault(piece, len(known)) for piece in distinct], np.int32)
+            names = [piece.hex().upper() for piece, number in zip(distinct, numbers.tolist()) if number >= before]
             ids = batch["doc_id"].slice(block.first, len(block))
             yield pa.RecordBatch.from_arrays(
                 [pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([first.astype(np.int64).tobytes()], pa.binary()),

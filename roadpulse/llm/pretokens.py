@@ -73,17 +73,33 @@ def pieces(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return np.append(begins, len(data)), np.searchsorted(begins, block.offsets)
 
 
-def distinct_pieces(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Pieces of a block as numbers of distinct pieces, and hash, start and end of each distinct one.
-
-    Returns (numbers, first piece of each text, hashes, starts, ends).
-    """
+def factorize_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number spans that lie one after another by their bytes; also the first span of each number."""
+    numbers, distinct = pd.factorize(span_hashes(data, bounds[:-1], bounds[1:]))
+    first = np.zeros(len(distinct), np.int64)
+    first[numbers[::-1]] = np.arange(len(numbers))[::-1]
+    like = first[numbers]
+    lengths = np.diff(bounds)
+    same = (lengths == lengths[like]).all()
+    if same:
+        there = np.arange(bounds[0], bounds[-1]) + np.repeat(bounds[like] - bounds[:-1], lengths)
+        same = np.array_equal(data[there], data[bounds[0]:bounds[-1]])
+    if not same:  # different bytes with one hash
+        held = data.tobytes()
+        numbers, distinct = pd.factorize(np.array([held[a:b] for a, b in zip(bounds.tolist(), bounds[1:].tolist())], object))
+        first = np.zeros(len(distinct), np.int64)
+        first[numbers[::-1]] = np.arange(len(numbers))[::-1]
+    return numbers, first
+
+
+def distinct_pieces(block: Block) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Pieces of a block as numbers of distinct pieces, the first piece of each text, and the distinct pieces."""
     bounds, first = pieces(block)
-    hashes = span_hashes(block.data, bounds[:-1], bounds[1:])
-    numbers, distinct = pd.factorize(hashes)
-    where = np.zeros(len(distinct), np.int64)
-    where[numbers[::-1]] = np.arange(len(numbers))[::-1]
-    return numbers, first, distinct, bounds[where], bounds[where + 1]
+    if len(bounds) < 2:
+        return np.zeros(0, np.int64), first, []
+    numbers, where = factorize_spans(block.data, bounds)
+    data = block.data.tobytes()
+    return numbers, first, [data[a:b] for a, b in zip(bounds[where].tolist(), bounds[where + 1].tolist())]
 
 
 def gather(values: np.ndarray, offsets: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

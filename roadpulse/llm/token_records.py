@@ -17,7 +17,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm.pretokens import distinct_pieces, gather
-from roadpulse.llm.windows import blocks
+from roadpulse.llm.windows import Block, blocks
 from roadpulse.session import ship_package
 
 END_ID = 2
 SHARD_BYTES = 48 << 20
 NO_ID = -(1 << 63)
-KNOWN_PIECES = 500_000  # distinct pieces whose ids a worker remembers before it starts anew
+KNOWN_PIECES = 400_000  # distinct pieces whose ids a task remembers before it starts anew
 
 
 def masked(data: bytes) -> int:
@@ -58,46 +58,46 @@ def frames(data: bytes) -> Iterator[tuple[int, bytes]]:
         at += length + 13
 
 
+def byte_letters() -> str:
+    """The letter that byte-level vocabularies write for each byte: itself if it is visible, else the next from U+0100 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = iter(range(256, 512))
+    return "".join(chr(byte if byte in visible else next(hidden)) for byte in range(256))
+
+
 class PieceEncoder:
     """Ids of texts from a byte-level BPE tokenizer that is asked once for each distinct piece."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        tokenizer = Tokenizer.from_str(definition)
+        self.model, self.letters = tokenizer.model, byte_letters()
+        self.width = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known: dict[bytes, int] = {}
         self.flat, self.offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def encode(self, block) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block's texts, and where each text's ids start (one more than texts)."""
-        numbers, first, hashes, starts, ends = distinct_pieces(block)
+        numbers, first, distinct = distinct_pieces(block)
         if len(self.known) > KNOWN_PIECES:
             self.forget()
-        keys = hashes.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
+        new = [piece for piece in distinct if piece not in self.known]
         if new:
-            data = block.data.tobytes()
-            texts = [data[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())]
-            found = [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-            self.known.update(zip((keys[i] for i in new), range(len(self.known), len(self.known) + len(new))))
-            self.flat = np.concatenate([self.flat, np.fromiter((x for ids in found for x in ids), np.uint32)])
+            spelled = (piece.decode("latin-1").translate(self.letters) for piece in new)
+            found = [[token.id for token in self.model.tokenize(piece)] for piece in spelled]
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(found), np.uint32)])
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(lengths)])
-        places = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
+        places = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
         ids, piece_ends = gather(self.flat, self.offsets, places[numbers])
         return ids, piece_ends[first]
 
 
-@cache
-def _encoder(definition: str) -> PieceEncoder:
-    return PieceEncoder(definition)
-
-
 def write_tokens(documents: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID,
                  shard_bytes: int = SHARD_BYTES) -> None:
     """Encode documents (doc_id, text) and write records to folder/data and their index to folder/index.
@@ -111,7 +111,7 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, folder: str, end_id:
         definition = spark.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
+        encoder = PieceEncoder(definition.value)
         for batch in batches:
             for block in blocks(batch["text"]):
                 ids, first = encoder.encode(block)

@@ -9,19 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 2 << 20
-BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 STEP = np.uint64(0xD6E8FEB86659FD93)
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 LOWER = np.arange(256)
 LOWER[65:91] += 32
-LOWER_BYTE_VALUES = BYTE_VALUES[LOWER]
+LONG_SPAN = 64  # bytes; longer spans are hashed one by one
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)  # of a little-endian number
 
 
 def _lower_codes() -> np.ndarray:
@@ -60,23 +60,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class _Powers:
-    """Powers of BASE and of its inverse, grown to the longest block seen."""
-
-    up = np.ones(1, np.uint64)
-    down = np.ones(1, np.uint64)
-
-    @classmethod
-    def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            size = max(n, BLOCK_BYTES + (BLOCK_BYTES >> 1))
-            cls.up, cls.down = np.full((2, size), BASE, np.uint64)
-            cls.down[:] = pow(BASE, -1, 1 << 64)
-            cls.up[0] = cls.down[0] = 1
-            cls.up, cls.down = np.cumprod(cls.up), np.cumprod(cls.down)
-        return cls.up, cls.down
-
-
 @dataclass
 class Block:
     """Some consecutive texts: their bytes and where each text starts (one offset more than texts)."""
@@ -121,12 +104,21 @@ def blocks(column: pa.Array | pa.ChunkedArray, max_bytes: int = BLOCK_BYTES) ->
         row = end
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
-    """Hash of the bytes of each span, wherever it lies."""
-    up, down = _Powers.upto(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each span, wherever it lies: eight bytes at a time, each mixed into what came before."""
+    lengths = ends - starts
+    hashes = mix(lengths.astype(np.uint64) + STEP)
+    wide = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    left = np.flatnonzero((lengths > 0) & (lengths <= LONG_SPAN))
+    for done in range(0, LONG_SPAN, 8):
+        left = left[lengths[left] > done]
+        if not len(left):
+            break
+        part = wide[starts[left] + done] & FIRST_BYTES[np.minimum(lengths[left] - done, 8)]
+        hashes[left] = mix((hashes[left] ^ part) * STEP)
+    for i in np.flatnonzero(lengths > LONG_SPAN).tolist():
+        hashes[i] = int.from_bytes(blake2b(data[starts[i]:ends[i]], digest_size=8).digest(), "little")
+    return hashes
 
 
 def words(block: Block, lower: bool = False) -> Words:
@@ -142,7 +134,7 @@ def words(block: Block, lower: bool = False) -> Words:
     after = np.concatenate([gap[1:], [True]]) | edge[1:]
     starts = np.flatnonzero(~gap & before)
     ends = np.flatnonzero(~gap & after) + 1
-    hashes = span_hashes(data, starts, ends, LOWER_BYTE_VALUES if lower else BYTE_VALUES)
+    hashes = span_hashes(LOWER.astype(np.uint8)[data] if lower else data, starts, ends)
     return Words(starts, ends, hashes, np.searchsorted(starts, block.offsets))
 
 

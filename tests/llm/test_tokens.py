@@ -20,9 +20,17 @@ PARTS = ["'s", "'ll", "'re", "'", "''", "'S", "sup", "don't", "it's", " ", "  ",
          "中文", "😀", "é", "½", "٣", "12", "a", "The", " the", "!?", "<|endoftext|>", "_", "x" * 70, "​", "﻿"]
 
 
+def doubled_words():
+    """Two different words of 1,024 letters that many simple hashes take for one."""
+    a, b = "a", "b"
+    for _ in range(10):
+        a, b = a + b, b + a
+    return a, b
+
+
 def odd_texts():
     rng = random.Random(11)
-    texts = [None, "", " ", "'", "'s", "a's", "'s's", " 's", "\n's", "''s", "'", "re", " " * 300, "ab" * 400]
+    texts = [None, "", " ", "'", "'s", "a's", "'s's", " 's", "\n's", "''s", "'", "re", " " * 300, "ab" * 400, " ".join(doubled_words())]
     return texts + ["".join(rng.choice(PARTS) for _ in range(rng.randrange(1, 25))) for _ in range(400)]
 
 
