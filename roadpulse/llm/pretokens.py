@@ -73,22 +73,24 @@ def pieces(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return np.append(begins, len(data)), np.searchsorted(begins, block.offsets)
 
 
-def factorize_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number spans that lie one after another by their bytes; also the first span of each number."""
-    numbers, distinct = pd.factorize(span_hashes(data, bounds[:-1], bounds[1:]))
-    first = np.zeros(len(distinct), np.int64)
-    first[numbers[::-1]] = np.arange(len(numbers))[::-1]
-    like = first[numbers]
-    lengths = np.diff(bounds)
+def factorize_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number spans by their bytes; also the first span of each number."""
+    def first_of(numbers: np.ndarray, count: int) -> np.ndarray:
+        first = np.zeros(count, np.int64)
+        first[numbers[::-1]] = np.arange(len(numbers))[::-1]
+        return first
+
+    numbers, distinct = pd.factorize(span_hashes(data, starts, ends))
+    first = first_of(numbers, len(distinct))
+    like, lengths = first[numbers], ends - starts
     same = (lengths == lengths[like]).all()
     if same:
-        there = np.arange(bounds[0], bounds[-1]) + np.repeat(bounds[like] - bounds[:-1], lengths)
-        same = np.array_equal(data[there], data[bounds[0]:bounds[-1]])
+        place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        same = np.array_equal(data[place + np.repeat(starts, lengths)], data[place + np.repeat(starts[like], lengths)])
     if not same:  # different bytes with one hash
         held = data.tobytes()
-        numbers, distinct = pd.factorize(np.array([held[a:b] for a, b in zip(bounds.tolist(), bounds[1:].tolist())], object))
-        first = np.zeros(len(distinct), np.int64)
-        first[numbers[::-1]] = np.arange(len(numbers))[::-1]
+        numbers, distinct = pd.factorize(np.array([held[a:b] for a, b in zip(starts.tolist(), ends.tolist())], object))
+        first = first_of(numbers, len(distinct))
     return numbers, first
 
 
@@ -97,7 +99,7 @@ def distinct_pieces(block: Block) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     bounds, first = pieces(block)
     if len(bounds) < 2:
         return np.zeros(0, np.int64), first, []
-    numbers, where = factorize_spans(block.data, bounds)
+    numbers, where = factorize_spans(block.data, bounds[:-1], bounds[1:])
     data = block.data.tobytes()
     return numbers, first, [data[a:b] for a, b in zip(bounds[where].tolist(), bounds[where + 1].tolist())]
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from roadpulse.llm import byte_bpe, token_records
 from roadpulse.llm.decontamination import contaminated_documents
 from roadpulse.llm.exact_dedup import exact_duplicates
+from roadpulse.llm.filter_audit import audit_filters
 from roadpulse.llm.language_id import identify_languages, train_languages
 from roadpulse.llm.near_dedup import near_duplicates
 from roadpulse.llm.quality import score_quality, train_quality
 from roadpulse.llm.repeated_passages import remove_repeated_passages
+from roadpulse.llm.token_counts import count_prefixes, longest_prefix, read_pieces
 from roadpulse.llm.warc import read_archive, write_archive
 from roadpulse.session import run_folder
 
@@ -92,3 +94,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark questions, with the questions."""
     return contaminated_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each corpus filter removes and leaves to others, in every order of the filters."""
+    return audit_filters(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, limit: int = 4096) -> DataFrame:
+    """Every document's number of tokens, and how many of its characters fit into a context of `limit` tokens."""
+    counted = count_prefixes(table(spark, tables_dir, "documents"), read_pieces(tokenizer_file("piece_bpe_32k.model")))
+    return longest_prefix(counted, limit).select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), "fitting_characters")
