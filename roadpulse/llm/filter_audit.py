@@ -63,16 +63,17 @@ def repeated_texts(documents: DataFrame) -> DataFrame:
 def failed_filters(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Count documents by part and failed filters: part, letters, n, good and toxic."""
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("source", F.lit("")).alias("part"), "text")
-    own = map_batches(rows, _text_failures, "doc_id long, part string, failed int").withColumns({"good": F.lit(0), "toxic": F.lit(0)})
+    own, lone = (map_batches(rows.where(kind), _text_failures, "doc_id long, part string, failed int").withColumns({"good": F.lit(0), "toxic": F.lit(0)})
+                 for kind in ("doc_id is not null", "doc_id is null"))
     no_part, none = F.lit(None).cast("string").alias("part"), F.lit(0)
     repeated = repeated_texts(rows).select("doc_id", no_part, F.lit(REPEATED).alias("failed"), none.alias("good"), none.alias("toxic"))
     marked = [F.coalesce((F.col(name) == 1).cast("int"), none).alias(alias) for name, alias in (("quality", "good"), ("toxic", "toxic"))]
     marks = labels.where("doc_id is not null").select(F.col("doc_id").cast("long"), no_part, none.alias("failed"), *marked)
-    whole = (own.where("doc_id is not null").union(repeated).union(marks).groupBy("doc_id")
+    whole = (own.union(repeated).union(marks).groupBy("doc_id")
              .agg(F.max("part").alias("part"), F.bit_or("failed").alias("failed"), F.max("good").alias("good"), F.max("toxic").alias("toxic"))
              .where("part is not null").drop("doc_id"))
     letters = F.concat_ws("", *[F.when(F.col("failed").bitwiseAND(1 << i) != 0, letter) for i, letter in enumerate(FILTERS)])
-    counted = whole.union(own.where("doc_id is null").drop("doc_id")).groupBy("part", "failed").agg(
+    counted = whole.union(lone.drop("doc_id")).groupBy("part", "failed").agg(
         F.count("*").alias("n"), F.sum("good").alias("good"), F.sum("toxic").alias("toxic"))
     return counted.select("part", letters.alias("letters"), "n", "good", "toxic")
 

@@ -29,7 +29,7 @@ from roadpulse.llm.windows import Block, blocks
 from roadpulse.session import ship_package
 
 END_ID = 2
-SHARD_BYTES = 48 << 20
+SHARD_BYTES = 24 << 20
 NO_ID = -(1 << 63)
 KNOWN_PIECES = 400_000  # distinct pieces whose ids a task remembers before it starts anew
 
@@ -46,7 +46,7 @@ def frame(body: bytes) -> bytes:
     return b"%b%b%b%b" % (length, struct.pack("<I", masked(length)), body, struct.pack("<I", masked(body)))
 
 
-def frames(data: bytes) -> Iterator[tuple[int, bytes]]:
+def frames(data: bytes | memoryview) -> Iterator[tuple[int, bytes | memoryview]]:
     """Offset and body of each record; fails on any damage."""
     at = 0
     while at < len(data):
@@ -142,11 +142,11 @@ def read_tokens(spark: SparkSession, tokenizer_path: str, folder: str) -> DataFr
         for batch in batches:
             for shard, data in zip(batch["shard"].to_pylist(), batch["content"]):
                 rows, before = [], 0
-                for position, (offset, body) in enumerate(frames(data.as_buffer().to_pybytes())):
+                for position, (offset, body) in enumerate(frames(memoryview(data.as_buffer()))):
                     key, ids = struct.unpack_from("<q", body)[0], np.frombuffer(body, width, offset=8)
                     rows.append((shard, position, None if key == NO_ID else key, offset, before, len(ids), ids.astype("<u4").tobytes()))
                     before += len(ids)
-                    if len(rows) == 2000:
+                    if len(rows) == 500:
                         yield _batch(rows)
                         rows = []
                 yield _batch(rows)
