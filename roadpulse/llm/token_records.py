@@ -142,7 +142,7 @@ def read_tokens(spark: SparkSession, tokenizer_path: str, folder: str) -> DataFr
         for batch in batches:
             for shard, data in zip(batch["shard"].to_pylist(), batch["content"]):
                 rows, before = [], 0
-                for position, (offset, body) in enumerate(frames(memoryview(data.as_buffer()))):
+                for position, (offset, body) in enumerate(frames(memoryview(data.as_buffer()).cast("B"))):
                     key, ids = struct.unpack_from("<q", body)[0], np.frombuffer(body, width, offset=8)
                     rows.append((shard, position, None if key == NO_ID else key, offset, before, len(ids), ids.astype("<u4").tobytes()))
                     before += len(ids)
