@@ -103,6 +103,19 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
             .drop("__prev_in", "__prev_bucket"))
 
 
+def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: str,
+              carry: Sequence[str], name: str = "next") -> DataFrame:
+    """Add struct column ``name`` holding ``carry`` of the key's next row in ``order``; null for the last."""
+    payload = F.struct(*_cols(carry))
+    w = Window.partitionBy(*keys, bucket).orderBy(*_cols(order))
+    inner = df.withColumn("__next_in", F.lead(payload).over(w))
+    first = inner.groupBy(*keys, bucket).agg(F.min_by(payload, F.struct(*_cols(order))).alias("__first"))
+    wb = Window.partitionBy(*keys).orderBy(bucket)
+    after = first.select(*keys, bucket, F.lead("__first").over(wb).alias("__next_bucket"))
+    return (inner.join(after, [*keys, bucket], "left")
+            .withColumn(name, F.coalesce("__next_in", "__next_bucket")).drop("__next_in", "__next_bucket"))
+
+
 def _last_non_null(col: Column) -> Column:
     return F.last(col, ignorenulls=True)
 

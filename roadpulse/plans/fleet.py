@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.operators import fleet, logs
+from roadpulse.operators import dispatch, fleet, logs
 from roadpulse.operators.pings import arrival_pings, decoded_pings, event_time_pings
 from roadpulse.operators.trips import pair_trips
 from roadpulse.session import run_folder
@@ -42,3 +42,8 @@ def history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) ->
     path = out_dir or run_folder(spark, "ping-history")
     merged.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def free_taxis_near_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest free taxi of every pickup, to judge how well taxis are dispatched."""
+    return dispatch.nearest_free_taxi(event_time_pings(_feed(spark, tables_dir, "flagged_feed"), "flagged"))
