@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.session import run_folder, ship_package
-from roadpulse.sources.feeds import read_feed_stream, read_table
+from roadpulse.sources.arrival import ordered_feed_stream
+from roadpulse.sources.feeds import read_table
 from roadpulse.streaming import jobs
 
 
-def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_feed_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")
+def _stream(spark: SparkSession, tables_dir: str, name: str, run: jobs.StreamRun) -> DataFrame:
+    """An exported topic in arrival order, in batches of bounded size."""
+    return ordered_feed_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", run.output(f"source-{name}"))
 
 
 def _run(spark: SparkSession, job: str) -> jobs.StreamRun:
@@ -46,7 +48,7 @@ def speeds_from_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The speed job over the plain topic; prints every emitted speed and returns them."""
     run = _run(spark, "speed-job")
     with _sized_for_cluster(spark):
-        jobs.speed_stream(_stream(spark, tables_dir, "plain_feed"), run, echo=True)
+        jobs.speed_stream(_stream(spark, tables_dir, "plain_feed", run), run, echo=True)
     return (spark.read.parquet(run.output("speeds"))
             .select("partition", "offset", "taxi_id", "ts", "longitude", "latitude", "speed_mps"))
 
@@ -55,7 +57,7 @@ def reports_from_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The statistics job over the epoch topic; returns the published report lines."""
     run = _run(spark, "stats-job")
     with _sized_for_cluster(spark):
-        jobs.running_stats_stream(_stream(spark, tables_dir, "epoch_feed"), run)
+        jobs.running_stats_stream(_stream(spark, tables_dir, "epoch_feed", run), run)
     return spark.read.parquet(run.output("report_topic")).select(
         "partition", "offset", F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"))
@@ -65,7 +67,7 @@ def trips_from_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed trips computed on the flagged stream with per-taxi open-trip state."""
     run = _run(spark, "trip-stream")
     with _sized_for_cluster(spark):
-        jobs.trip_stream(_stream(spark, tables_dir, "flagged_feed"), run)
+        jobs.trip_stream(_stream(spark, tables_dir, "flagged_feed", run), run)
     return spark.read.parquet(run.output("trips")).select(
         "taxi_id", "end_partition", "end_offset", "start_ts", "end_ts", "distance_km", "speed_kmh")
 
@@ -75,7 +77,7 @@ def trip_job_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, "trip-job")
     with _sized_for_cluster(spark):
         _pings, trip_table, _index = jobs.trip_job(
-            _stream(spark, tables_dir, "flagged_feed"), run,
+            _stream(spark, tables_dir, "flagged_feed", run), run,
             stored_pings=read_table(spark, tables_dir, "stored_pings"),
             stored_trips=read_table(spark, tables_dir, "stored_trips"), echo=True)
     return trip_table.read()
@@ -85,7 +87,7 @@ def ping_table_from_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged pings upserted per micro-batch into the stored ping table; returns its final content."""
     run = _run(spark, "ping-upsert")
     with _sized_for_cluster(spark):
-        table = jobs.ping_upsert_stream(_stream(spark, tables_dir, "flagged_feed"), run,
+        table = jobs.ping_upsert_stream(_stream(spark, tables_dir, "flagged_feed", run), run,
                                         stored_pings=read_table(spark, tables_dir, "stored_pings"))
     return table.read()
 
@@ -94,7 +96,7 @@ def last_positions_from_stream(spark: SparkSession, tables_dir: str) -> DataFram
     """Each taxi's last plain ping kept as streaming state; returns the keyed table."""
     run = _run(spark, "last-position")
     with _sized_for_cluster(spark):
-        table = jobs.last_position_stream(_stream(spark, tables_dir, "plain_feed"), run)
+        table = jobs.last_position_stream(_stream(spark, tables_dir, "plain_feed", run), run)
     return table.read().drop("timestamp")
 
 
@@ -102,5 +104,5 @@ def daily_distance_from_stream(spark: SparkSession, tables_dir: str) -> DataFram
     """Per taxi and day distance maintained on the plain stream; returns the keyed table."""
     run = _run(spark, "daily-distance")
     with _sized_for_cluster(spark):
-        table = jobs.daily_distance_stream(_stream(spark, tables_dir, "plain_feed"), run)
+        table = jobs.daily_distance_stream(_stream(spark, tables_dir, "plain_feed", run), run)
     return table.read()
