@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import field, message_key, parse_coordinate, parse_wall_time, strip_trailing_cr
 from roadpulse.operators.decode import settle
-from roadpulse.operators.sequence import global_position
+from roadpulse.operators.sequence import global_position, time_bucket, with_next, with_previous
 
 
 def selected_file(name: Column) -> Column:
@@ -94,3 +94,21 @@ def replay_messages(lines: DataFrame) -> DataFrame:
             .withColumn("text", clean)
             .select("file_name", "line_no", F.encode(message_key(F.col("text")), "UTF-8").alias("key"),
                     F.encode(F.col("text"), "UTF-8").alias("value")))
+
+
+# Each taxi's log pings by time; equal times by place in the files.
+LOG_ORDER = ["ts", "file_name", "line_no"]
+
+
+def trip_messages(lines: DataFrame, max_gap_s: int = 1800) -> DataFrame:
+    """Log pings as flagged messages: silences of more than ``max_gap_s`` seconds cut a taxi's track into trips.
+
+    The first ping of a piece starts a trip and the last one ends it; a lone ping has neither flag. Returns
+    file_name, line_no, ts, key (the taxi id) and value (the line with both flags), for the trip job's topic.
+    """
+    pings = log_pings(lines).withColumn("bucket", time_bucket("ts"))
+    pings = with_next(with_previous(pings, ["taxi_id"], LOG_ORDER, "bucket", ["ts"]), ["taxi_id"], LOG_ORDER, "bucket", ["ts"])
+    follows, goes_on = (F.coalesce(F.unix_micros(later) - F.unix_micros(earlier) <= max_gap_s * 1_000_000, F.lit(False))
+                        for later, earlier in (("ts", "prev.ts"), ("next.ts", "ts")))
+    flags = [(~follows & goes_on).cast("string"), (follows & ~goes_on).cast("string")]
+    return pings.select("file_name", "line_no", "ts", F.col("taxi_id").alias("key"), F.concat_ws(",", "line", *flags).alias("value"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators import latest, logs, quality, trips
 from roadpulse.operators.decode import DECODERS, distinct_messages
 from roadpulse.operators.pings import arrival_pings, decoded_pings
+from roadpulse.operators.sequence import time_bucket
 from roadpulse.session import run_folder, ship_package
 from roadpulse.sinks.console import print_rows
 from roadpulse.sinks.keyed_table import KeyedTable
@@ -89,6 +90,21 @@ def replay_logs_to_topic(spark: SparkSession, tables_dir: str, out_dir: str | No
     return topic_rows.select("file_name", "line_no", "key", "value")
 
 
+def logs_to_trip_topic(spark: SparkSession, tables_dir: str, out_dir: str | None = None, topic: str = "taxi_data",
+                       partitions: int = 8, kafka_options: dict[str, str] | None = None) -> DataFrame:
+    """Publish the log pings to the trip job's topic, with the trip flags that the logs lack.
+
+    Each taxi's messages lie in one partition in the order of its pings. Returns what the topic holds; with Kafka
+    options, the messages that were sent.
+    """
+    messages = logs.trip_messages(read_table(spark, tables_dir, "log_lines"))
+    messages = messages.withColumns({name: F.encode(name, "UTF-8") for name in ("key", "value")})
+    path = f"{_folder(spark, 'log-trips', out_dir)}/topic"
+    sent = publish(messages, topic, logs.LOG_ORDER, path=path, partitions=partitions, kafka_options=kafka_options, bucket=time_bucket("ts"))
+    rows = sent if kafka_options else consume(spark, path)
+    return rows.select("file_name", "line_no", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
 def publish_file_and_echo(spark: SparkSession, tables_dir: str, file_name: str = "30077.txt",
                           out_dir: str | None = None, echo: bool = True) -> DataFrame:
     """Publish one log file's lines to a topic, then consume it from the earliest offset."""
@@ -96,7 +112,7 @@ def publish_file_and_echo(spark: SparkSession, tables_dir: str, file_name: str =
     lines = read_table(spark, tables_dir, "log_lines").filter(F.col("file_name") == file_name)
     path = f"{_folder(spark, 'publish-echo', out_dir)}/topic"
     publish(_replay_messages(lines), "taxi_trajectory", ["file_name", "line_no"], path=path)
-    consumed = consume(spark, path).select(
+    consumed = consume(spark, path).filter(F.col("file_name") == file_name).select(
         F.element_at(F.filter("headers", lambda h: h["key"] == "line_no"), 1)["value"]
         .cast("string").cast("long").alias("line_no"),
         F.col("value").cast("string").alias("value"))

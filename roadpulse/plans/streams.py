@@ -7,6 +7,7 @@ stopped run from its checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from roadpulse.session import run_folder, ship_package
 from roadpulse.sources.arrival import ordered_feed_stream
 from roadpulse.sources.feeds import read_table
 from roadpulse.streaming import jobs
+from roadpulse.streaming.service import message_account, start_fleet_service
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, run: jobs.StreamRun) -> DataFrame:
@@ -106,3 +108,36 @@ def daily_distance_from_stream(spark: SparkSession, tables_dir: str) -> DataFram
     with _sized_for_cluster(spark):
         table = jobs.daily_distance_stream(_stream(spark, tables_dir, "plain_feed", run), run)
     return table.read()
+
+
+def fleet_service_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the speed, statistics and trip jobs live until all messages are read; returns the account of each job."""
+    run = _run(spark, "fleet-service")
+    with _sized_for_cluster(spark):
+        plain, epoch, flagged = (_stream(spark, tables_dir, name, run) for name in ("plain_feed", "epoch_feed", "flagged_feed"))
+        service = start_fleet_service(plain, epoch, flagged, run.folder, read_table(spark, tables_dir, "stored_pings"),
+                                      read_table(spark, tables_dir, "stored_trips"))
+    try:
+        for job in service.values():
+            job.process_all()
+    finally:
+        for job in service.values():
+            job.stop()
+    return message_account(spark, service)
+
+
+def trip_index_from_stream(spark: SparkSession, tables_dir: str, send: Callable[[str], None] | None = None) -> DataFrame:
+    """Keep the search index current from the flagged topic; returns the documents it holds."""
+    run = _run(spark, "trip-index")
+    with _sized_for_cluster(spark):
+        index = jobs.trip_index_stream(_stream(spark, tables_dir, "flagged_feed", run), run, read_table(spark, tables_dir, "stored_trips"), send)
+    return index.read().select("doc_id", "document")
+
+
+def jump_alerts_from_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position jumps of the tracker topic, as the stream reports them."""
+    run = _run(spark, "jump-alerts")
+    with _sized_for_cluster(spark):
+        jobs.jump_alert_stream(_stream(spark, tables_dir, "tracker_feed", run), run)
+    return spark.read.parquet(run.output("alerts")).select(
+        "partition", "offset", "taxi_id", "ts", "longitude", "latitude", "prev_ts", "prev_longitude", "prev_latitude", "distance_m", "speed_mps")

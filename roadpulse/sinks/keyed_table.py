@@ -109,6 +109,9 @@ class KeyedTable:
 
     # ------------------------------------------------------------ table operations
 
+    def exists(self) -> bool:
+        return bool(self._versions())
+
     def create_if_absent(self, initial: DataFrame | None = None) -> None:
         """Write version 0 (``initial`` or an empty table) unless the table exists."""
         if self._versions():

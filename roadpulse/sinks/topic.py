@@ -13,7 +13,7 @@ from functools import reduce
 from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,14 +29,15 @@ def key_partition(key, partitions: int):
 
 
 def publish(messages: DataFrame, topic: str, order: Sequence[str], *, path: str | None = None,
-            partitions: int = 8, kafka_options: dict[str, str] | None = None) -> DataFrame:
+            partitions: int = 8, kafka_options: dict[str, str] | None = None, bucket: Column | None = None) -> DataFrame:
     """Publish ``messages`` (``key``, ``value``, optional ``headers``) keeping ``order`` per partition.
 
     Rows are hash-partitioned by key and sorted by ``order`` inside each
     partition, so one key's messages reach one topic partition in order.
     Offline, offsets go on from those the folder already has, and a message whose
     ``order`` values were published before isn't published again, so a job can be
-    repeated. Returns the published rows with ``partition`` (and ``offset`` offline).
+    repeated. ``bucket`` cuts a partition's messages into groups for numbering: it must not fall along ``order``,
+    and by default is its first column. Returns the published rows with ``partition`` (and ``offset`` offline).
     """
     routed = messages.withColumn("partition", key_partition(F.col("key"), partitions))
     if kafka_options:
@@ -52,7 +53,7 @@ def publish(messages: DataFrame, topic: str, order: Sequence[str], *, path: str
         sent = earlier.filter(F.col("topic") == topic).select(*[F.col(c).alias(f"__sent_{c}") for c in order])
         same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__sent_{c}")) for c in order])
         routed = routed.join(sent, same, "left_anti")
-    bucket = F.struct(*[F.col(c) for c in order[:1]])
+    bucket = F.struct(*[F.col(c) for c in order[:1]]) if bucket is None else bucket
     numbered = with_running(routed.withColumn("__bucket", bucket), ["partition"], order, "__bucket",
                             {"__n": ("count", F.lit(1))})
     if earlier is None:

@@ -10,23 +10,24 @@ batch operators order rows by (broker time, partition, offset).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roadpulse.operators import latest, trips
 from roadpulse.operators.analytics import taxi_daily_distance
-from roadpulse.functions import fields_keep_empty, message_line
-from roadpulse.operators.decode import decode_epoch, decode_flagged, decode_plain
+from roadpulse.operators.decode import REASON_FIELD_COUNT, decode_epoch, decode_flagged, decode_plain
 from roadpulse.operators.sequence import time_bucket
 from roadpulse.operators.stats import report_line
 from roadpulse.sinks.console import print_rows
 from roadpulse.sinks import jdbc as jdbc_sink
 from roadpulse.sinks.keyed_table import DELETE, KeyedTable
-from roadpulse.sinks.search_index import last_document_per_id
+from roadpulse.sinks.search_index import deliver, last_document_per_id, stored_documents
 from roadpulse.streaming import state as st
 
 PING_TABLE_SCHEMA = T.StructType([
@@ -63,9 +64,28 @@ TAXI_BUCKETS = 8
 
 @dataclass
 class StreamRun:
-    """Where one job keeps its checkpoint and outputs."""
+    """One job: where it keeps its checkpoint and outputs, and the queries it runs."""
 
     folder: str
+    queries: list[StreamingQuery] = field(default_factory=list)
+
+    def process_all(self) -> None:
+        """Wait until everything that has arrived so far is processed."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def await_termination(self) -> None:
+        """Wait until the job is stopped; raises what made it fail."""
+        while any(query.isActive for query in self.queries):
+            for query in self.queries:
+                query.awaitTermination(1)
+        for query in self.queries:
+            query.awaitTermination()
+
+    def stop(self) -> None:
+        """Stop after the current batches; the job resumes when it is started with the same folder."""
+        for query in self.queries:
+            query.stop()
 
     @property
     def checkpoint(self) -> str:
@@ -75,26 +95,36 @@ class StreamRun:
         return f"{self.folder}/{name}"
 
 
-def _quarantine_stream(decoded: DataFrame, run: StreamRun, available_now: bool):
-    """Follow a decoded stream and write its rejected messages."""
-    path = run.output("quarantine")
-    rejects = decoded.filter(F.col("reason").isNotNull())
-    return _run(rejects.writeStream.foreachBatch(lambda batch, batch_id: _quarantine(batch, path, batch_id))
-                .option("checkpointLocation", f"{run.checkpoint}/quarantine"), available_now)
-
-
-def _run(writer, available_now: bool = True):
+def _run(writer, run: StreamRun, available_now: bool = True) -> StreamingQuery:
     """Start a stream; with ``available_now`` process everything present, then stop."""
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+    run.queries.append(query)
     if available_now:
         query.awaitTermination()
     return query
 
 
-def _quarantine(decoded: DataFrame, path: str, batch_id: int) -> None:
-    """Write each rejected message of a batch once, with its reason (overwritten on replay)."""
-    (decoded.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason")
-     .dropDuplicates(["partition", "offset"]).write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))
+def _account_stream(decoded: DataFrame, run: StreamRun, available_now: bool, silent: str | None = None) -> None:
+    """Follow a decoded stream: count its messages and write its rejected ones, but for the reason ``silent``."""
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        _account(batch, run, batch_id, silent)
+        batch.unpersist()
+
+    _run(decoded.select("partition", "offset", "reason").writeStream.foreachBatch(each_batch)
+         .option("checkpointLocation", f"{run.checkpoint}/quarantine"), run, available_now)
+
+
+def _account(decoded: DataFrame, run: StreamRun, batch_id: int, silent: str | None = None) -> None:
+    """Write each rejected message of a batch once, with its reason, and the batch's counts.
+
+    Both are kept under the batch's number, so a batch that runs again replaces them and counts nothing twice.
+    """
+    once = decoded.select("partition", "offset", "reason").dropDuplicates(["partition", "offset"])
+    rejected = F.col("reason").isNotNull()
+    once.filter(rejected & ~F.col("reason").eqNullSafe(F.lit(silent))).write.mode("overwrite").parquet(f"{run.output('quarantine')}/batch={batch_id}")
+    (once.agg(F.count("*").alias("messages"), F.count(F.when(rejected, 1)).alias("rejected"))
+     .write.mode("overwrite").parquet(f"{run.output('counts')}/batch={batch_id}"))
 
 
 # ------------------------------------------------------------------ speed job
@@ -105,8 +135,7 @@ def speed_stream(stream: DataFrame, run: StreamRun, echo: bool = False, availabl
     Lines without exactly four fields are dropped silently, other undecodable
     lines are quarantined, speeds are appended to the ``speeds`` output.
     """
-    four = F.size(fields_keep_empty(message_line(F.col("value")))) == 4
-    decoded = decode_plain(stream.filter(four), keep=("timestamp",))
+    decoded = decode_plain(stream, keep=("timestamp",))
     pings = decoded.filter(F.col("reason").isNull()).drop("reason")
     speeds = pings.groupBy("taxi_id").applyInPandasWithState(
         st.segment_speeds, st.SEGMENT_OUTPUT, st.SEGMENT_STATE, "append", GroupStateTimeout.NoTimeout)
@@ -117,10 +146,21 @@ def speed_stream(stream: DataFrame, run: StreamRun, echo: bool = False, availabl
         if echo:  # the written rows, so the stateful step runs once
             print_rows(batch.sparkSession.read.schema(batch.schema).parquet(path))
 
-    rq = _quarantine_stream(decoded, run, available_now)
-    sq = _run(speeds.writeStream.foreachBatch(sink)
-              .option("checkpointLocation", f"{run.checkpoint}/speeds"), available_now)
-    return sq, rq
+    _account_stream(decoded, run, available_now, silent=REASON_FIELD_COUNT)
+    return _run(speeds.writeStream.foreachBatch(sink).option("checkpointLocation", f"{run.checkpoint}/speeds"), run, available_now)
+
+
+def jump_alert_stream(stream: DataFrame, run: StreamRun, max_speed_mps: float = 50.0, available_now: bool = True) -> StreamingQuery:
+    """Plain topic -> segments faster than any taxi can drive, appended to the ``alerts`` output as batches end.
+
+    An alert carries both of its pings. It comes out once, with the batch that brings the later one.
+    """
+    pings = decode_plain(stream, keep=("timestamp",)).filter(F.col("reason").isNull()).drop("reason")
+    segments = pings.groupBy("taxi_id").applyInPandasWithState(
+        st.linked_segment_speeds, st.LINKED_SEGMENT_OUTPUT, st.SEGMENT_STATE, "append", GroupStateTimeout.NoTimeout)
+    alerts = segments.filter(F.col("speed_mps") > max_speed_mps).drop("elapsed_s")
+    return _run(alerts.writeStream.format("parquet").option("path", run.output("alerts"))
+                .option("checkpointLocation", f"{run.checkpoint}/alerts"), run, available_now)
 
 
 # ------------------------------------------------------------------ statistics job
@@ -149,8 +189,8 @@ def running_stats_stream(stream: DataFrame, run: StreamRun, available_now: bool
             writer = writer.option(k, v)
     else:
         writer = reports.writeStream.format("parquet").option("path", run.output("report_topic"))
-    _quarantine_stream(decoded, run, available_now)
-    return _run(writer.option("checkpointLocation", f"{run.checkpoint}/reports"), available_now)
+    _account_stream(decoded, run, available_now)
+    return _run(writer.option("checkpointLocation", f"{run.checkpoint}/reports"), run, available_now)
 
 
 # ------------------------------------------------------------------ trips
@@ -162,12 +202,12 @@ def trip_stream(stream: DataFrame, run: StreamRun, available_now: bool = True):
     out = flagged.drop("reason").groupBy("taxi_id").applyInPandasWithState(
         st.pair_trip_markers, st.TRIP_OUTPUT, st.TRIP_STATE, "append", GroupStateTimeout.NoTimeout)
     return _run(out.writeStream.format("parquet").option("path", run.output("trips"))
-                .option("checkpointLocation", f"{run.checkpoint}/trips"), available_now)
+                .option("checkpointLocation", f"{run.checkpoint}/trips"), run, available_now)
 
 
 def trip_job(stream: DataFrame, run: StreamRun, stored_pings: DataFrame | None = None,
              stored_trips: DataFrame | None = None, echo: bool = False, available_now: bool = True,
-             jdbc: dict[str, str] | None = None):
+             jdbc: dict[str, str] | None = None, send: Callable[[str], None] | None = None):
     """The trip job: one source read feeds the ping table, trip table, index and quarantine.
 
     Per micro-batch: rejects go to quarantine; decoded pings are (optionally)
@@ -177,7 +217,8 @@ def trip_job(stream: DataFrame, run: StreamRun, stored_pings: DataFrame | None =
     a versioned keyed table, so a replayed batch recomputes the same result.
     With ``jdbc`` (``url``, ``user``, ``password``) the same per-batch rows are
     also upserted into the database tables ``taxi_data`` and
-    ``average_speed_distance``.
+    ``average_speed_distance``; with ``send`` the documents also go to a search index (see ``search_index.deliver``).
+    A live job (``available_now=False``) is awaited and stopped through ``run``.
     """
     pings_table = KeyedTable(stream.sparkSession, run.output("taxi_data"), ["taxi_id", "timestamp"],
                              PING_TABLE_SCHEMA)
@@ -196,7 +237,7 @@ def trip_job(stream: DataFrame, run: StreamRun, stored_pings: DataFrame | None =
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _quarantine(batch, run.output("quarantine"), batch_id)
+        _account(batch, run, batch_id)
         pings = batch.filter(F.col("reason").isNull()).drop("reason")
         if echo:
             print_rows(pings)
@@ -215,8 +256,11 @@ def trip_job(stream: DataFrame, run: StreamRun, stored_pings: DataFrame | None =
         if jdbc:
             jdbc_sink.upsert(trip_rows, jdbc["url"], "average_speed_distance", ["taxi_id"],
                              jdbc["user"], jdbc["password"])
-        docs = trips.trip_documents(done)
-        index.merge(last_document_per_id(docs).select(*INDEX_SCHEMA.fieldNames()), batch_id)
+        done.select(*trips.METRIC_COLUMNS).write.mode("overwrite").parquet(f"{run.output('trips')}/batch={batch_id}")
+        docs = last_document_per_id(trips.trip_documents(done)).select(*INDEX_SCHEMA.fieldNames())
+        index.merge(docs, batch_id)
+        if send:
+            deliver(docs, send)
         # Taxis with flagged pings in this batch take their new state: the last
         # flagged ping if it is a start, otherwise no open trip (a deletion).
         state = _last_flagged(flagged.drop("bucket")).withColumn(DELETE, ~F.col("is_starting"))
@@ -225,7 +269,7 @@ def trip_job(stream: DataFrame, run: StreamRun, stored_pings: DataFrame | None =
         batch.unpersist()
 
     _run(decoded.writeStream.foreachBatch(each_batch)
-         .option("checkpointLocation", f"{run.checkpoint}/trip_job"), available_now)
+         .option("checkpointLocation", f"{run.checkpoint}/trip_job"), run, available_now)
     return pings_table, trip_table, index
 
 
@@ -236,6 +280,36 @@ def _last_flagged(rows: DataFrame) -> DataFrame:
     return rows.groupBy("taxi_id").agg(last.alias("r")).select("taxi_id", "r.*")
 
 
+def trip_index_stream(stream: DataFrame, run: StreamRun, stored_trips: DataFrame, send: Callable[[str], None] | None = None,
+                      available_now: bool = True) -> KeyedTable:
+    """Flagged topic -> a search index with each taxi's latest trip, on top of the trips already stored.
+
+    The index starts with the documents of ``stored_trips``. Each batch's documents replace those of their taxis,
+    and with ``send`` go to the search system as bulk requests before the batch counts as done. Returns the table
+    of what the index holds.
+    """
+    index = KeyedTable(stream.sparkSession, run.output("index"), ["doc_id"], INDEX_SCHEMA, buckets=TAXI_BUCKETS)
+    if not index.exists():
+        stored = stored_documents(stored_trips)
+        if send:  # before the table exists, so a job that fails here starts over, and a resumed one doesn't send them again
+            deliver(stored, send)
+        index.create_if_absent(stored.select("*", *[F.lit(None).alias(c) for c in INDEX_SCHEMA.fieldNames()[2:]]))
+    decoded = decode_flagged(stream, keep=("timestamp",))
+    flagged = decoded.filter(F.col("reason").isNull() & (F.col("is_starting") | F.col("is_ending")))
+    done = flagged.drop("reason").groupBy("taxi_id").applyInPandasWithState(
+        st.pair_trip_markers, st.TRIP_OUTPUT, st.TRIP_STATE, "append", GroupStateTimeout.NoTimeout)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        docs = last_document_per_id(trips.trip_documents(batch)).select(*INDEX_SCHEMA.fieldNames()).persist()
+        if send:
+            deliver(docs, send)
+        index.merge(docs, batch_id)
+        docs.unpersist()
+
+    _run(done.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{run.checkpoint}/trip_index"), run, available_now)
+    return index
+
+
 # ------------------------------------------------------------------ keyed upserts
 
 def ping_upsert_stream(stream: DataFrame, run: StreamRun, stored_pings: DataFrame | None = None,
@@ -251,7 +325,7 @@ def ping_upsert_stream(stream: DataFrame, run: StreamRun, stored_pings: DataFram
         table.merge(latest.upsert_pings(pings), batch_id)
 
     _run(decoded.writeStream.foreachBatch(each_batch)
-         .option("checkpointLocation", f"{run.checkpoint}/pings"), available_now)
+         .option("checkpointLocation", f"{run.checkpoint}/pings"), run, available_now)
     return table
 
 
@@ -270,7 +344,7 @@ def last_position_stream(stream: DataFrame, run: StreamRun, available_now: bool
         table.merge(batch.select("taxi_id", "p.*"), batch_id)
 
     _run(last.writeStream.outputMode("update").foreachBatch(each_batch)
-         .option("checkpointLocation", f"{run.checkpoint}/last_position"), available_now)
+         .option("checkpointLocation", f"{run.checkpoint}/last_position"), run, available_now)
     return table
 
 
@@ -297,5 +371,5 @@ def daily_distance_stream(stream: DataFrame, run: StreamRun, available_now: bool
         table.merge(taxi_daily_distance(batch), batch_id, merge=add)
 
     _run(segments.writeStream.foreachBatch(each_batch)
-         .option("checkpointLocation", f"{run.checkpoint}/daily"), available_now)
+         .option("checkpointLocation", f"{run.checkpoint}/daily"), run, available_now)
     return table

@@ -25,13 +25,16 @@ SEGMENT_STATE = "last_ts timestamp, last_longitude double, last_latitude double"
 SEGMENT_OUTPUT = ("partition int, offset long, taxi_id string, ts timestamp, longitude double, "
                   "latitude double, distance_m double, elapsed_s double, speed_mps double")
 
+# Segments with the ping they start from.
+LINKED_SEGMENT_OUTPUT = SEGMENT_OUTPUT + ", prev_ts timestamp, prev_longitude double, prev_latitude double"
+
 STATS_STATE = (SEGMENT_STATE + ", segments long, speed_sum double, distance_sum double")
 STATS_OUTPUT = SEGMENT_OUTPUT + ", segment_count long, avg_speed_mps double, total_distance_m double"
 
 TRIP_STATE = ("start_partition int, start_offset long, start_ts timestamp, "
               "start_longitude double, start_latitude double")
 TRIP_OUTPUT = ("taxi_id string, end_partition int, end_offset long, start_ts timestamp, "
-               "end_ts timestamp, distance_km double, speed_kmh double")
+               "end_ts timestamp, distance_km double, speed_kmh double, timestamp timestamp")
 
 
 def haversine_np(lon1, lat1, lon2, lat2, radius: float) -> np.ndarray:
@@ -72,7 +75,7 @@ def _segments(rows: pd.DataFrame, state) -> tuple[pd.DataFrame, pd.Series]:
         distance_m=haversine_np(prev_lon.to_numpy(float), prev_lat.to_numpy(float),
                                 rows["longitude"].to_numpy(float), rows["latitude"].to_numpy(float),
                                 EARTH_RADIUS_M),
-        elapsed_s=elapsed)
+        elapsed_s=elapsed, prev_ts=prev_ts, prev_longitude=prev_lon, prev_latitude=prev_lat)
     emitted = out["elapsed_s"] > 0
     return out, emitted
 
@@ -82,15 +85,21 @@ def _last_ping(rows: pd.DataFrame) -> tuple:
     return (pd.Timestamp(last["ts"]).to_pydatetime(), float(last["longitude"]), float(last["latitude"]))
 
 
-def segment_speeds(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit each ping's speed from the taxi's previous ping where time moved forward."""
+def linked_segment_speeds(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit each ping's speed from the taxi's previous ping where time moved forward, with that ping."""
     rows = _ordered(chunks)
     out, emitted = _segments(rows, state)
     out = out[emitted].assign(taxi_id=key[0])
     out["speed_mps"] = out["distance_m"] / out["elapsed_s"]
     state.update(_last_ping(rows))
-    yield out[["partition", "offset", "taxi_id", "ts", "longitude", "latitude",
-               "distance_m", "elapsed_s", "speed_mps"]]
+    yield out[["partition", "offset", "taxi_id", "ts", "longitude", "latitude", "distance_m", "elapsed_s", "speed_mps",
+               "prev_ts", "prev_longitude", "prev_latitude"]]
+
+
+def segment_speeds(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit each ping's speed from the taxi's previous ping where time moved forward."""
+    for out in linked_segment_speeds(key, chunks, state):
+        yield out.drop(columns=["prev_ts", "prev_longitude", "prev_latitude"])
 
 
 def running_segment_stats(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -145,4 +154,5 @@ def pair_trip_markers(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd
         "taxi_id": key[0], "end_partition": ends["partition"].to_numpy(),
         "end_offset": ends["offset"].to_numpy(), "start_ts": pd.to_datetime(starts["ts"]).to_numpy(),
         "end_ts": ends["ts"].to_numpy(), "distance_km": distance,
-        "speed_kmh": pd.Series(speed).where(~np.isnan(speed), None).to_numpy()})
+        "speed_kmh": pd.Series(speed).where(~np.isnan(speed), None).to_numpy(),
+        "timestamp": ends["timestamp"].to_numpy()})

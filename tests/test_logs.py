@@ -78,3 +78,34 @@ def test_line_numbers_survive_file_splits(spark, scratch):
         spark.conf.set(key, previous)
     assert len(got) == 20001 and got[("8.txt", 1)].startswith("8,")
     assert all(got[("77.txt", i + 1)] == line for i, line in enumerate(lines))
+
+
+def test_silences_cut_logs_into_trips(spark):
+    from roadpulse.operators.logs import trip_messages
+    times = {"a.txt": ["10:00:00", "10:30:00", "11:00:01", "11:00:02", "11:00:02", "12:00:00"], "b.txt": ["10:59:59", "13:00:00"]}
+    lines = [(name, i, f"7,2026-03-02 {at},1.0,2.0" + "\r" * (i % 2)) for name, found in times.items() for i, at in enumerate(found)]
+    lines += [("a.txt", 90, "7,no time,1,2"), ("a.txt", 91, "8,2026-03-02 10:00:00,1,2"), ("c.csv", 0, "7,2026-03-02 10:10:00,1,2")]
+    got = {(r.file_name, r.line_no): r.value for r in trip_messages(spark.createDataFrame(lines, "file_name string, line_no long, line string")).collect()}
+    assert {k: v.split(",")[-2:] for k, v in got.items()} == {
+        ("a.txt", 0): ["true", "false"], ("a.txt", 1): ["false", "false"], ("b.txt", 0): ["false", "false"], ("a.txt", 2): ["false", "false"],
+        ("a.txt", 3): ["false", "false"], ("a.txt", 4): ["false", "true"], ("a.txt", 5): ["false", "false"], ("b.txt", 1): ["false", "false"],
+        ("a.txt", 91): ["false", "false"]}
+    assert got["a.txt", 1] == "7,2026-03-02 10:30:00,1.0,2.0,false,false"
+
+
+def test_trip_topic_is_ordered_and_alternates(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+    from roadpulse.operators.decode import decode_flagged
+    from roadpulse.plans.outputs import logs_to_trip_topic
+    count = logs_to_trip_topic(spark, f"{data_dir}/sf0.001", scratch).count()
+    topic = spark.read.parquet(f"{scratch}/topic")
+    rows = decode_flagged(topic, keep=("timestamp", "file_name", "line_no")).orderBy("partition", "offset").collect()
+    assert len(rows) == count > 100 and all(r.reason is None for r in rows)
+    assert topic.groupBy("key").agg(F.countDistinct("partition").alias("n")).where("n > 1").isEmpty()
+    tracks = {}
+    for row in rows:
+        tracks.setdefault(row.taxi_id, []).append(row)
+    for track in tracks.values():
+        assert [(r.ts, r.file_name, r.line_no) for r in track] == sorted((r.ts, r.file_name, r.line_no) for r in track)
+        flags = [r.is_starting for r in track if r.is_starting or r.is_ending]
+        assert flags == [True, False] * (len(flags) // 2)
