@@ -25,7 +25,6 @@ BITS = 16
 DIMENSIONS = 16
 SAMPLE_TEXTS = 6000  # distinct labelled texts for training, shared equally among the languages
 LEAST_SAMPLE_TEXTS = 100  # of one language, however many languages there are; all texts of a language that has fewer
-SAMPLE_TEXT_LENGTH = 20_000  # characters of a longer text that training looks at
 REJECTED_SHARE = 0.001  # of well-predicted held-out texts
 UNDETERMINED = "und"
 
@@ -69,17 +68,37 @@ class LanguageModel:
         return scores / scores.sum(axis=1, keepdims=True)
 
 
-def train(texts: pd.Series, languages: pd.Series, epochs: int = 6, rate: float = 4.0) -> LanguageModel:
+@dataclass
+class Example:
+    """The buckets of a text's subwords, with the share that each has in it."""
+
+    found: np.ndarray
+    share: np.ndarray
+
+    @classmethod
+    def read(cls, data: bytes) -> Example:
+        """From pairs of a bucket and its count, as the tasks send them."""
+        found, counts = np.frombuffer(data, np.uint32).reshape(-1, 2).T
+        return cls(found, (counts / max(counts.sum(), 1)).astype(np.float32))
+
+
+def _examples(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Count the subwords of whole texts."""
+    for block in blocks(batch["text"]):
+        found, counted = subwords(block), []
+        for a, b in zip(block.offsets.tolist(), block.offsets[1:].tolist()):
+            buckets, counts = np.unique(found[a:b][found[a:b] > 0], return_counts=True)
+            counted.append(np.column_stack([buckets, counts]).astype(np.uint32).tobytes())
+        columns = [batch[c].slice(block.first, len(block)) for c in ("lang", "key")]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(counted, pa.binary())], ["lang", "key", "subwords"])
+
+
+def train(examples: list[Example], languages: pd.Series, epochs: int = 6, rate: float = 4.0) -> LanguageModel:
     """Fit a model to a sample of labelled texts; every fifth text of a language only calibrates it."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([UNDETERMINED], np.zeros((1 << BITS, 1), np.float32), np.zeros(1))
     truth = np.searchsorted(names, languages.to_numpy(str))
-    examples = []
-    for block in blocks(pa.array(texts, pa.large_string()), 1):
-        found, counts = np.unique(subwords(block), return_counts=True)
-        counts = np.where(found > 0, counts, 0)
-        examples.append((found, (counts / max(counts.sum(), 1)).astype(np.float32)))
     rng = np.random.default_rng(0)
     embeddings = rng.normal(0, 0.1, (1 << BITS, DIMENSIONS)).astype(np.float32)
     layer, bias = np.zeros((DIMENSIONS, len(names)), np.float32), np.zeros(len(names), np.float32)
@@ -88,7 +107,7 @@ def train(texts: pd.Series, languages: pd.Series, epochs: int = 6, rate: float =
     for epoch in range(epochs):
         step = np.float32(rate * (1 - epoch / epochs))
         for i in rng.permutation(fitted):
-            found, share = examples[i]
+            found, share = examples[i].found, examples[i].share
             mean = share @ embeddings[found]
             error = mean @ layer + bias
             error = np.exp(error - error.max())
@@ -102,17 +121,14 @@ def train(texts: pd.Series, languages: pd.Series, epochs: int = 6, rate: float =
     weights[0] = 0
     if not held_out.any():
         held_out[:] = True
-    return _calibrated(LanguageModel(names, weights, bias), texts[held_out], truth[held_out])
+    return _calibrated(LanguageModel(names, weights, bias), [examples[i] for i in np.flatnonzero(held_out)], truth[held_out])
 
 
-def _calibrated(model: LanguageModel, texts: pd.Series, truth: np.ndarray) -> LanguageModel:
-    parts = []
-    for block in blocks(pa.array(texts, pa.large_string())):
-        parts.append(np.log(model.probabilities(block) + 1e-12))
-    scores = np.concatenate(parts)
+def _calibrated(model: LanguageModel, examples: list[Example], truth: np.ndarray) -> LanguageModel:
+    scores = np.array([one.share @ model.weights[one.found] + model.bias * (len(one.found) > 0) for one in examples])
 
     def confidence(temperature: float) -> np.ndarray:
-        scaled = np.exp(scores / temperature)
+        scaled = np.exp((scores - scores.max(axis=1, keepdims=True)) / temperature)
         return scaled / scaled.sum(axis=1, keepdims=True)
 
     model.temperature = min((0.25, 0.5, 0.7, 1.0, 1.4, 2.0, 3.0),
@@ -127,7 +143,8 @@ def _calibrated(model: LanguageModel, texts: pd.Series, truth: np.ndarray) -> La
 def train_languages(labelled: DataFrame) -> LanguageModel:
     """Train on a fixed pseudo-random sample of labelled texts (text, lang); null labels are left out.
 
-    Each language gives the same number of distinct texts, or all that it has.
+    Each language gives the same number of distinct texts, or all that it has. Texts are read whole, in the
+    tasks; the driver gets their subword counts.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("key"))
     counts = {row.lang: row["count"] for row in usable.select("lang", "key").distinct().groupBy("lang").count().collect()}
@@ -135,10 +152,11 @@ def train_languages(labelled: DataFrame) -> LanguageModel:
     # A tenth more than needed, as the number of hashes below an edge varies.
     edges = [(lang, min(1 << 31, int((1.1 * each + 20) / count * (1 << 31)))) for lang, count in counts.items()]
     chosen = (usable.join(F.broadcast(labelled.sparkSession.createDataFrame(edges, "lang string, edge long")), "lang")
-              .where(F.shiftrightunsigned("key", 33) < F.col("edge")))
-    sample = chosen.groupBy("lang", "key").agg(F.min(F.left("text", F.lit(SAMPLE_TEXT_LENGTH))).alias("text")).toPandas()
+              .where(F.shiftrightunsigned("key", 33) < F.col("edge")).select("lang", "key", "text"))
+    counted = map_batches(chosen, _examples, "lang string, key long, subwords binary")
+    sample = counted.groupBy("lang", "key").agg(F.min("subwords").alias("subwords")).toPandas()
     sample = sample.sort_values(["key", "lang"]).groupby("lang").head(each).sample(frac=1, random_state=0)
-    return train(sample["text"], sample["lang"])
+    return train([Example.read(data) for data in sample["subwords"]], sample["lang"])
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
