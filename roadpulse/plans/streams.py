@@ -123,7 +123,7 @@ def fleet_service_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     finally:
         for job in service.values():
             job.stop()
-    return message_account(spark, service)
+    return message_account(spark, service).select("job", "messages", "decoded", "rejected", "results")
 
 
 def trip_index_from_stream(spark: SparkSession, tables_dir: str, send: Callable[[str], None] | None = None) -> DataFrame:
