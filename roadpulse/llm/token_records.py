@@ -46,9 +46,8 @@ def frame(body: bytes) -> bytes:
     return b"%b%b%b%b" % (length, struct.pack("<I", masked(length)), body, struct.pack("<I", masked(body)))
 
 
-def frames(data: bytes | memoryview) -> Iterator[tuple[int, bytes | memoryview]]:
-    """Offset and body of each record; fails on any damage."""
-    at = 0
+def frames(data: bytes | memoryview, at: int = 0) -> Iterator[tuple[int, bytes | memoryview]]:
+    """Offset and body of each record from the one at `at` on; fails on any damage."""
     while at < len(data):
         length, check = struct.unpack_from("<II", data, at)
         body = data[at + 8:at + 8 + length]
@@ -151,9 +150,38 @@ def read_tokens(spark: SparkSession, tokenizer_path: str, folder: str) -> DataFr
                         rows = []
                 yield _batch(rows)
 
+    return _shards(spark, folder).mapInArrow(read, "shard int, position int, doc_id long, offset long, before long, n_tokens long, ids binary")
+
+
+def _shards(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{folder}/data")
-    named = files.select(F.regexp_extract("path", r"part-(\d+)", 1).cast("int").alias("shard"), "content")
-    return named.mapInArrow(read, "shard int, position int, doc_id long, offset long, before long, n_tokens long, ids binary")
+    return files.select(F.regexp_extract("path", r"part-(\d+)", 1).cast("int").alias("shard"), "content")
+
+
+def read_records(spark: SparkSession, tokenizer_path: str, folder: str, wanted: DataFrame) -> DataFrame:
+    """Read and check only the records that start at the places `wanted` (shard, offset) of the index.
+
+    For shuffled reads: pick rows of the index in any way. Returns shard, offset, doc_id, n_tokens and ids, one row
+    for each different place.
+    """
+    ship_package(spark)
+    with open(tokenizer_path, encoding="utf-8") as file:
+        width = PieceEncoder(file.read()).width
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, offsets, data in zip(batch["shard"].to_pylist(), batch["offsets"].to_pylist(), batch["content"]):
+                data, rows = memoryview(data.as_buffer()).cast("B"), []
+                for offset in offsets:
+                    _, body = next(frames(data, offset))
+                    key, ids = struct.unpack_from("<q", body)[0], np.frombuffer(body, width, offset=8)
+                    rows.append((shard, offset, None if key == NO_ID else key, len(ids), ids.astype("<u4").tobytes()))
+                kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["shard", "offset", "doc_id", "n_tokens", "ids"])
+
+    places = wanted.groupBy("shard").agg(F.collect_set("offset").alias("offsets"))  # at most the records of one shard
+    return _shards(spark, folder).join(places, "shard").select("shard", "offsets", "content").mapInArrow(
+        read, "shard int, offset long, doc_id long, n_tokens long, ids binary")
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:

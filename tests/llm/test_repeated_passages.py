@@ -2,6 +2,7 @@
 
 import random
 
+from roadpulse.llm.near_dedup import near_duplicates
 from roadpulse.llm.repeated_passages import remove_repeated_passages
 
 
@@ -44,3 +45,13 @@ def test_missing_and_repeated_ids_and_empty_table(spark):
     got = remove_repeated_passages(spark.createDataFrame([(None, text), (4, text), (4, text)], "doc_id long, text string"))
     assert sorted((r.doc_id or 0, r.n_removed) for r in got.collect()) == [(0, 20), (4, 0), (4, 0)]
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_different_words_with_a_regular_build_are_told_apart(spark):
+    a, b = "a", "b"
+    for _ in range(10):  # two words of 1,024 letters that many simple hashes take for one
+        a, b = a + b, b + a
+    rows = [(1, " ".join([a] * 13)), (2, " ".join([b] * 13)), (3, " ".join([b] * 13))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in remove_repeated_passages(frame).collect()} == {1: 0, 2: 0, 3: 13}
+    assert {r.doc_id: r.component_id for r in near_duplicates(frame).collect()} == {1: 1, 2: 2, 3: 2}

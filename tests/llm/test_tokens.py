@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from roadpulse.llm import byte_bpe
 from roadpulse.llm.byte_bpe import decode, encode, read_ranks, round_trip
-from roadpulse.llm.token_records import frame, frames, read_tokens, with_starts, write_tokens
+from roadpulse.llm.token_records import frame, frames, read_records, read_tokens, with_starts, write_tokens
 from roadpulse.llm.windows import blocks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -65,6 +65,9 @@ def test_records_match_the_library_in_order(spark, rows, scratch):
         ids = np.array([*library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids, 2], "<u4")
         assert (row.start, row.n_tokens, zlib.crc32(row.ids)) == (start, len(ids), zlib.crc32(ids.tobytes())), texts[row.doc_id]
         start += len(ids)
+    index = spark.read.parquet(f"{folder}/index")
+    some = {r.doc_id: r.ids for r in read_records(spark, path, folder, index.where("doc_id % 7 = 0")).collect()}
+    assert some == {r.doc_id: r.ids for r in got if r.doc_id % 7 == 0}
 
 
 def test_damaged_records_are_noticed():
