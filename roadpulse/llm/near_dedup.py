@@ -5,11 +5,13 @@
    doc_id, so a text that a third of the corpus repeats is compared once.
 2. Signatures are cut into bands; classes whose band is equal meet in a bucket. At a similarity of
    0.75 two texts share at least one of 32 bands of 4 cells with a probability of 1 - 5e-6.
-3. In each round some members of a bucket, its heads, are compared with all members of other groups
-   and then leave the bucket. Pairs whose signatures agree too little are dropped, the others are
-   confirmed on the full shingle sets, and the links are grouped by union-find. Heads come from outside
-   the bucket's largest group, so a large group of copies is done after one round with a few heads,
-   while no two texts of different groups stay uncompared.
+3. One member of each bucket is compared with all others: pairs whose signatures agree too little are
+   dropped, the rest are confirmed on the full shingle sets, and the links are grouped by union-find.
+   That settles most buckets, as their members then form one group.
+4. Buckets that still hold several groups are cut into slices of bounded size. Tasks compare the full
+   sets within each slice, then those outside a bucket's largest group with its other slices. A task
+   returns at most one link for each text, so no table of pairs is ever made and no pair that shares a
+   bucket stays uncompared, unless both texts are in one group already.
 """
 
 from __future__ import annotations
@@ -18,19 +20,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.components import components
 from roadpulse.llm.superminhash import CELLS, signatures
-from roadpulse.llm.tables import map_batches, stored
+from roadpulse.llm.tables import map_batches, map_tasks, stored
 from roadpulse.llm.windows import blocks, mix, shingle_sets, words
 
 SHINGLE_WORDS = 5
 BANDS = 32
 HASH_BYTES = 5  # of a shingle's hash when two sets are compared
 PERCENT = 75
-FIRST_HEADS, MORE_HEADS = 1, 4  # expected heads of a bucket in the first round, and their growth from round to round
+SLICE_BYTES = 4 << 20  # of shingle hashes that a task compares at a time, on average
+TEXT_BYTES = 1024  # what a text counts in a slice besides its hashes
 #: Five standard deviations below the threshold: signatures this different never belong to a link.
 LEAST_EQUAL_CELLS = int(CELLS * (PERCENT / 100 - 5 * (PERCENT / 100 * (1 - PERCENT / 100) / CELLS) ** 0.5))
 
@@ -74,11 +78,15 @@ def _sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(block.first, len(block)), column], ["doc_id", "elements"])
 
 
-def _hashes(elements: pa.Scalar) -> np.ndarray:
-    """A set's hashes as numbers."""
-    cut = np.frombuffer(elements.as_buffer(), np.uint8).reshape(-1, HASH_BYTES)
-    wide = np.zeros((len(cut), 8), np.uint8)
-    wide[:, 8 - HASH_BYTES:] = cut
+def _hashes(elements: pa.Scalar | pa.Array) -> np.ndarray:
+    """The hashes of a set, or of an array of sets one after another, as numbers."""
+    if isinstance(elements, pa.Scalar):
+        cut = np.frombuffer(elements.as_buffer(), np.uint8)
+    else:
+        ends = np.frombuffer(elements.buffers()[1], np.int32)[elements.offset:elements.offset + len(elements) + 1]
+        cut = np.frombuffer(elements.buffers()[2], np.uint8)[ends[0]:ends[-1]]
+    wide = np.zeros((len(cut) // HASH_BYTES, 8), np.uint8)
+    wide[:, 8 - HASH_BYTES:] = cut.reshape(-1, HASH_BYTES)
     return wide.reshape(-1).view(">u8").astype(np.uint64)
 
 
@@ -101,6 +109,51 @@ def _confirmed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
 
+def _slice_links(texts: pa.RecordBatch) -> pa.RecordBatch:
+    """Links between the groups of one slice: texts that ask are compared with those at home in it."""
+    ids, group = texts["doc_id"].to_numpy(), texts["group_id"].to_numpy().copy()
+    home = texts["home"].to_numpy(zero_copy_only=False)
+    sizes = pc.binary_length(texts["elements"]).to_numpy() // HASH_BYTES
+    starts = np.cumsum(sizes) - sizes
+    known, elements = np.unique(_hashes(texts["elements"]), return_inverse=True)
+    marked, links = np.zeros(len(known), bool), []
+    for i in np.flatnonzero(texts["asks"].to_numpy(zero_copy_only=False)).tolist():
+        size = sizes[i]
+        fits = (100 * np.minimum(sizes, size) >= PERCENT * np.maximum(sizes, size)) & home & (group != group[i])
+        if not fits.any():
+            continue
+        own = elements[starts[i]:starts[i] + size]
+        marked[own] = True
+        shared = np.add.reduceat(marked[elements], starts, dtype=np.int64)
+        marked[own] = False
+        near = np.flatnonzero(fits & (100 * shared >= PERCENT * (sizes + size - shared)))
+        joined, first = np.unique(group[near], return_index=True)
+        links += [(ids[i], ids[k]) for k in near[first]]
+        group[np.isin(group, joined)] = group[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each slice of a task, whose rows are sorted by bucket and slice."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        bucket, part = batch["bucket"].to_numpy(), batch["slice"].to_numpy()
+        cuts = [0, *(np.flatnonzero((bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])) + 1).tolist(), batch.num_rows]
+        if waiting and (waiting[0]["bucket"][0], waiting[0]["slice"][0]) != (batch["bucket"][0], batch["slice"][0]):
+            yield _slice_links(pa.concat_batches(waiting))
+            waiting = []
+        for first, end in zip(cuts, cuts[1:]):
+            waiting.append(batch.slice(first, end - first))
+            if end < batch.num_rows:
+                yield _slice_links(pa.concat_batches(waiting))
+                waiting = []
+    if waiting:
+        yield _slice_links(pa.concat_batches(waiting))
+
+
 def _with_both(pairs: DataFrame, details: DataFrame, column: str) -> DataFrame:
     """Add a column of both documents of each pair."""
     for side in ("a", "b"):
@@ -108,13 +161,15 @@ def _with_both(pairs: DataFrame, details: DataFrame, column: str) -> DataFrame:
     return pairs.select("a", "b", f"{column}_a", f"{column}_b")
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Group documents (doc_id, text) whose shingle sets have a Jaccard similarity of 0.75 or more.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id linked directly or through others)
     and kept (whether the document is that one). Null texts and texts without words have no
     shingles and are linked with nothing. Rows without a doc_id come back ungrouped, with a null
-    component_id, and kept; rows that repeat a doc_id share one result if their texts are similar.
+    component_id, and kept; rows that repeat a doc_id share one result if their texts are similar, and
+    links of only one of its texts are looked for otherwise. slice_bytes bounds what a task compares at
+    a time and doesn't change the result.
     """
     described = stored(map_batches(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), _describe,
                                    "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, cells binary"),
@@ -123,14 +178,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     classes = stored(filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id")), "classes")
     heads = filled.join(classes.select("set_a", "set_b", F.col("class_id").alias("doc_id")),
                         ["set_a", "set_b", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
-    members = heads.select("doc_id", F.explode("bands").alias("bucket"))
+    members = heads.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(members.join(crowded, "bucket"), "buckets")
     touched = stored(members.select("doc_id").distinct(), "candidates")
     cells = heads.join(touched, "doc_id", "left_semi").select("doc_id", "cells")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(touched, "doc_id", "left_semi")
     sets = stored(map_batches(texts, _sets, "doc_id long, elements binary").dropDuplicates(["doc_id"]), "shingles")
-    groups = _grouped(members, touched, cells, sets)
+    groups = _grouped(members, touched, cells, sets, slice_bytes)
     linked = (classes.join(groups.withColumnRenamed("doc_id", "class_id"), "class_id", "left")
               .select("set_a", "set_b", F.coalesce("group_id", "class_id").alias("component_id")))
     return (described.select("doc_id", "n_shingles", "set_a", "set_b").join(linked, ["set_a", "set_b"], "left")
@@ -140,28 +195,53 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def _grouped(members: DataFrame, touched: DataFrame, cells: DataFrame, sets: DataFrame) -> DataFrame:
-    """The group (doc_id, group_id) of every candidate after comparing buckets round by round."""
-    groups, heads = touched.withColumn("group_id", F.col("doc_id")), FIRST_HEADS
-    while True:
-        placed = members.join(groups, "doc_id")
-        sizes = placed.groupBy("bucket", "group_id").agg(F.count("*").alias("n"))
-        crowded = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "group_id")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("n_groups"))
-                   .where("n_groups > 1").select("bucket", F.col("largest.group_id").alias("largest"), (F.col("n") - F.col("largest.n")).alias("others")))
-        # The same documents lead in all their buckets, so buckets repeat pairs instead of adding new ones.
-        chance = F.pmod(F.xxhash64("doc_id", F.lit(heads)), F.lit(1 << 30)) / (1 << 30)
-        placed = stored(placed.join(crowded, "bucket").select("bucket", "doc_id", "group_id", (
-            (F.col("group_id") != F.col("largest")) & (chance * F.col("others") < heads)).alias("leads")), "members")
-        if placed.isEmpty():
-            return groups
-        leading = placed.where("leads").select("bucket", F.col("doc_id").alias("head"), F.col("group_id").alias("head_group"))
-        pairs = placed.join(leading, "bucket").where("group_id != head_group").select(
-            F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b")).distinct()
-        alike = stored(map_batches(_with_both(pairs, cells, "cells"), _alike, "a long, b long"), "pairs")
-        links = stored(map_batches(_with_both(alike, sets, "elements"), _confirmed, "a long, b long"), "links")
-        if not links.isEmpty():
-            names = [groups.select(F.col("doc_id").alias(c), F.col("group_id").alias(f"group_{c}")) for c in ("a", "b")]
-            between = links.join(names[0], "a").join(names[1], "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
-            roots = components(between).withColumnRenamed("node", "group_id")
-            groups = stored(groups.join(roots, "group_id", "left").select("doc_id", F.coalesce("root", "group_id").alias("group_id")), "groups")
-        members, heads = placed.where("not leads").select("bucket", "doc_id"), heads * MORE_HEADS
+def _grouped(members: DataFrame, touched: DataFrame, cells: DataFrame, sets: DataFrame, slice_bytes: int) -> DataFrame:
+    """The group (doc_id, group_id) of every candidate after comparing the members of each bucket."""
+    leading = members.groupBy("bucket").agg(F.min("doc_id").alias("a"))
+    others = members.join(leading, "bucket").where("doc_id != a")
+    pairs = others.select("a", F.col("doc_id").alias("b")).distinct()
+    alike = stored(map_batches(_with_both(pairs, cells, "cells"), _alike, "a long, b long"), "pairs")
+    links = map_batches(_with_both(alike, sets, "elements"), _confirmed, "a long, b long")
+    groups = _merged(touched.withColumn("group_id", F.col("doc_id")), stored(links, "links"))
+
+    weight = F.sum(F.col("n_shingles") * HASH_BYTES + TEXT_BYTES)
+    slices = others.groupBy("bucket").agg(F.ceil(weight / slice_bytes).alias("slices"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("slices"))
+    others = others.select("bucket", "doc_id").join(slices, "bucket").withColumn("slice", own)
+    unsettled = stored(_unsettled(others, groups), "slices")
+    groups = _merged(groups, _compared(unsettled.select("*", F.col("outside").alias("asks"), F.lit(True).alias("home")), sets))
+
+    unsettled = stored(_unsettled(unsettled.where("slices > 1").select(others.columns), groups), "slices")
+    if unsettled.isEmpty():
+        return groups
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))
+    guests = unsettled.where("outside").withColumn("own", F.col("slice")).withColumn("slice", every).where("slice != own").drop("own")
+    asked = guests.select("*", F.lit(True).alias("asks"), F.lit(False).alias("home")).unionByName(
+        unsettled.select("*", F.lit(False).alias("asks"), F.lit(True).alias("home")))
+    return _merged(groups, _compared(asked, sets))
+
+
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the buckets with several groups, their group, and whether it isn't the bucket's largest."""
+    placed = members.join(groups, "doc_id")
+    sizes = placed.groupBy("bucket", "group_id").agg(F.count("*").alias("n"))
+    several = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "group_id")).alias("largest"), F.count("*").alias("n_groups"))
+               .where("n_groups > 1").select("bucket", F.col("largest.group_id").alias("largest")))
+    return placed.join(several, "bucket").select(*members.columns, "group_id", (F.col("group_id") != F.col("largest")).alias("outside"))
+
+
+def _compared(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links found by comparing the full sets within every slice."""
+    rows = members.select("bucket", "slice", "doc_id", "group_id", "asks", "home").join(sets, "doc_id")
+    sliced = rows.repartition("bucket", "slice").sortWithinPartitions("bucket", "slice")
+    return stored(map_tasks(sliced, _sliced, "a long, b long"), "links")
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups after joining those with a link between their members."""
+    if links.isEmpty():
+        return groups
+    names = [groups.select(F.col("doc_id").alias(c), F.col("group_id").alias(f"group_{c}")) for c in ("a", "b")]
+    between = links.join(names[0], "a").join(names[1], "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+    roots = components(between).withColumnRenamed("node", "group_id")
+    return stored(groups.join(roots, "group_id", "left").select("doc_id", F.coalesce("root", "group_id").alias("group_id")), "groups")

@@ -46,6 +46,22 @@ def test_groups_match_brute_force(spark):
     assert got == brute_force(rows)
 
 
+def test_a_crowded_bucket_is_compared_across_its_slices(spark):
+    rng = random.Random(11)
+    base, rows = [f"b{i}" for i in range(160)], []
+    for i in range(150):  # invented texts around one base: some link with it, others only with each other or nothing
+        edited = list(base)
+        for _ in range(rng.choice([1, 2, 5, 6, 7])):
+            edited[rng.randrange(len(edited))] = f"x{rng.randrange(3)}"
+        rows.append((i, " ".join(edited)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    want = brute_force(rows)
+    assert len({root for _, root, _ in want.values()}) > 3
+    for slice_bytes in (1 << 22, 20_000):
+        got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(frame, slice_bytes).collect()}
+        assert got == want
+
+
 def test_missing_ids_and_empty_table(spark):
     rows = [(None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f"), (None, None)]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
