@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators.sequence import global_position
 from roadpulse.sources.feeds import ARRIVAL_ORDER, FEED_SCHEMA, read_feed, use_utc
 
 BATCH_MESSAGES = 1_000_000
+# A task reads whole row groups: small ones let many tasks share the single file of a batch.
+ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
 def _batches(spark: SparkSession, folder: str) -> tuple[object, dict[int, list]]:
@@ -38,23 +40,35 @@ def deal_batches(spark: SparkSession, path: str, folder: str, batch_messages: in
     after an export has grown. Copies of a message (same partition and offset) are dealt once.
     """
     files, held = _batches(spark, folder)
-    feed = read_feed(spark, path).dropDuplicates(["partition", "offset"])
+    feed = read_feed(spark, path)
     if held:  # one row for each topic partition
         dealt = spark.read.schema(FEED_SCHEMA).parquet(folder).groupBy("partition").agg(F.max("offset").alias("dealt"))
         feed = feed.join(F.broadcast(dealt), "partition", "left").where(F.col("dealt").isNull() | (F.col("offset") > F.col("dealt")))
-    messages, first = feed.count(), max(held, default=-1) + 1
-    if not messages:
+    # Only the columns of the order are sorted; of them, the driver gets the first message of each batch.
+    places = global_position(feed.select(*ARRIVAL_ORDER).dropDuplicates(["partition", "offset"]), ARRIVAL_ORDER)
+    starts = (places.where((F.col("position") - 1) % batch_messages == 0).orderBy("position")
+              .select(F.unix_micros("timestamp"), "partition", "offset").collect())
+    if not starts:
         return 0
-    added = -(-messages // batch_messages)
-    batch = F.lit(first)
-    if added > 1:
-        feed = global_position(feed, ARRIVAL_ORDER)
-        batch = (first + F.floor((F.col("position") - 1) / batch_messages)).cast("int")
-    dealt = feed.withColumn("batch", batch).select(*FEED_SCHEMA.fieldNames(), "batch")
-    dealt = dealt.repartition(added, "batch") if added > 1 else dealt.coalesce(1)
-    dealt.write.mode("append").partitionBy("batch").parquet(folder)
+    first = max(held, default=-1) + 1
+    dealt = feed.withColumn("batch", _batch_number([tuple(start) for start in starts[1:]], first))
+    # Copies of a message are in the same batch, so the second step needs no shuffle.
+    dealt = dealt.repartition(len(starts), "batch").dropDuplicates(["batch", "partition", "offset"])
+    (dealt.select(*FEED_SCHEMA.fieldNames(), "batch").write.mode("append").option("parquet.block.size", str(ROW_GROUP_BYTES))
+     .partitionBy("batch").parquet(folder))
     _set_times(*_batches(spark, folder), first)
-    return added
+    return len(starts)
+
+
+def _batch_number(starts: list[tuple[int, int, int]], first: int) -> Column:
+    """The batch of a message: ``first`` before the first of ``starts``, then one more from each of them on."""
+    if not starts:
+        return F.lit(first)
+    middle = len(starts) // 2
+    micros, partition, offset = starts[middle]
+    arrival = F.struct(F.unix_micros("timestamp").alias("t"), F.col("partition").alias("p"), F.col("offset").alias("o"))
+    start = F.struct(F.lit(micros).cast("long").alias("t"), F.lit(partition).cast("int").alias("p"), F.lit(offset).cast("long").alias("o"))
+    return F.when(arrival < start, _batch_number(starts[:middle], first)).otherwise(_batch_number(starts[middle + 1:], first + middle + 1))
 
 
 def _set_times(files: object, batches: dict[int, list], first: int) -> None:

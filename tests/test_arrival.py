@@ -36,3 +36,15 @@ def test_a_grown_export_resumes_and_equals_one_batch(spark, data_dir, scratch):
         results.append({(r.partition, r.offset): r.speed_mps for r in spark.read.parquet(run.output("speeds")).collect()})
     one, many = results
     assert one.keys() == many.keys() and len(one) > 100 and all(close(one[k], many[k]) for k in one)
+
+
+def test_many_tasks_can_share_the_file_of_a_batch(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+    rows = spark.range(200000).select(F.encode(F.sha2(F.col("id").cast("string"), 256), "UTF-8").alias("value"), F.lit(0).alias("partition"),
+                                      F.col("id").alias("offset"), F.timestamp_seconds("id").alias("timestamp"))
+    rows.write.parquet(f"{scratch}/topic")
+    assert deal_batches(spark, f"{scratch}/topic", f"{scratch}/source") == 1
+    file, = glob.glob(f"{scratch}/source/batch=0/part-*")
+    assert pq.ParquetFile(file).num_row_groups > 2

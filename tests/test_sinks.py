@@ -34,6 +34,18 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
         assert len(json.load(handle)["buckets"]) == 8
 
 
+def test_merge_writes_its_own_rows_until_they_outgrow_the_stored_ones(spark, scratch):
+    table = _table(spark, scratch, buckets=1)
+    table.create_if_absent(spark.range(20000).select(F.concat(F.lit("k"), "id").alias("k"), F.col("id").alias("v")))
+    written = []
+    for batch in range(4):  # the third merge finds more rows added than the table began with
+        first = batch * 15000
+        table.merge(spark.range(first, first + (15000 if batch < 2 else 1)).select(F.concat(F.lit("k"), "id").alias("k"), (-F.col("id")).alias("v")), batch)
+        written.append(spark.read.parquet(f"{scratch}/t/v={batch + 1:012d}").count())
+    assert written == [15000, 15000, 30001, 1]
+    assert dict(_content(table)) == {f"k{i}": -i for i in [*range(30001), 45000]}
+
+
 def test_replayed_batch_and_deletes(spark, scratch):
     table = _table(spark, scratch)
     table.create_if_absent(spark.createDataFrame([("a", 1), ("b", 2)], SCHEMA))
