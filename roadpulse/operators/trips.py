@@ -45,6 +45,11 @@ def pair_trips(pings: DataFrame, order: Sequence[str] = ARRIVAL_ORDER,
     flagged = flagged_only(pings)
     carried = [*PING_COLUMNS, "is_starting", *carry_extra]
     paired = with_previous(flagged, TAXI, order, "bucket", carried, name="open")
+    return completed_trips(paired, carry_extra, end_extra)
+
+
+def completed_trips(paired: DataFrame, carry_extra: Sequence[str] = (), end_extra: Sequence[str] = ()) -> DataFrame:
+    """The trips closed by flagged pings whose previous flagged ping of the taxi is the struct ``open``."""
     closes = (~F.col("is_starting") & F.col("is_ending")
               & F.coalesce(F.col("open.is_starting"), F.lit(False)))
     trips = paired.filter(closes)

@@ -2,10 +2,10 @@
 
 Each job reads a topic as a stream (live Kafka, or a folder of exported topic
 files), decodes it with the batch decoders, and keeps its per-taxi state in
-Spark's checkpointed state store or in versioned keyed tables, so a stopped job
+versioned keyed tables (or Spark's state store), so a stopped job
 resumes from its checkpoint without losing or repeating output. Arrival order
-across micro-batches is the stream order; inside a batch, state functions and
-batch operators order rows by (broker time, partition, offset).
+across micro-batches is the stream order; inside a batch, rows are ordered by
+(broker time, partition, offset).
 """
 
 from __future__ import annotations
@@ -17,16 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roadpulse.operators import latest, trips
 from roadpulse.operators.analytics import taxi_daily_distance
 from roadpulse.operators.decode import REASON_FIELD_COUNT, decode_epoch, decode_flagged, decode_plain
-from roadpulse.operators.sequence import time_bucket
 from roadpulse.operators.stats import report_line
 from roadpulse.sinks.console import print_rows
 from roadpulse.sinks import jdbc as jdbc_sink
-from roadpulse.sinks.keyed_table import DELETE, KeyedTable
+from roadpulse.sinks.keyed_table import KeyedTable
 from roadpulse.sinks.search_index import deliver, last_document_per_id, stored_documents
 from roadpulse.streaming import state as st
 
@@ -41,12 +39,6 @@ INDEX_SCHEMA = T.StructType([
     T.StructField("doc_id", T.StringType()), T.StructField("document", T.StringType()),
     T.StructField("timestamp", T.TimestampType()), T.StructField("end_partition", T.IntegerType()),
     T.StructField("end_offset", T.LongType())])
-OPEN_TRIP_SCHEMA = T.StructType([
-    T.StructField("taxi_id", T.StringType()), T.StructField("timestamp", T.TimestampType()),
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("ts", T.TimestampType()), T.StructField("longitude", T.DoubleType()),
-    T.StructField("latitude", T.DoubleType()), T.StructField("is_starting", T.BooleanType()),
-    T.StructField("is_ending", T.BooleanType())])
 LAST_POSITION_SCHEMA = T.StructType([
     T.StructField("taxi_id", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("ts", T.TimestampType()),
@@ -58,6 +50,8 @@ DAILY_SCHEMA = T.StructType([
     T.StructField("max_speed_mps", T.DoubleType())])
 
 
+SPEED_COLUMNS = ["partition", "offset", "taxi_id", "ts", "longitude", "latitude", "distance_m", "elapsed_s", "speed_mps"]
+
 # Buckets of tables with one row per taxi (or per taxi and day).
 TAXI_BUCKETS = 8
 
@@ -104,15 +98,15 @@ def _run(writer, run: StreamRun, available_now: bool = True) -> StreamingQuery:
     return query
 
 
-def _account_stream(decoded: DataFrame, run: StreamRun, available_now: bool, silent: str | None = None) -> None:
-    """Follow a decoded stream: count its messages and write its rejected ones, but for the reason ``silent``."""
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _account(batch, run, batch_id, silent)
-        batch.unpersist()
+def _taxi_state(stream: DataFrame, run: StreamRun, name: str, schema: T.StructType) -> KeyedTable:
+    """The table of what a job carries from batch to batch, one row per taxi."""
+    table = KeyedTable(stream.sparkSession, run.output(name), ["taxi_id"], schema, buckets=TAXI_BUCKETS)
+    table.create_if_absent()
+    return table
 
-    _run(decoded.select("partition", "offset", "reason").writeStream.foreachBatch(each_batch)
-         .option("checkpointLocation", f"{run.checkpoint}/quarantine"), run, available_now)
+
+def _decoded(batch: DataFrame) -> DataFrame:
+    return batch.filter(F.col("reason").isNull()).drop("reason")
 
 
 def _account(decoded: DataFrame, run: StreamRun, batch_id: int, silent: str | None = None) -> None:
@@ -135,19 +129,22 @@ def speed_stream(stream: DataFrame, run: StreamRun, echo: bool = False, availabl
     Lines without exactly four fields are dropped silently, other undecodable
     lines are quarantined, speeds are appended to the ``speeds`` output.
     """
-    decoded = decode_plain(stream, keep=("timestamp",))
-    pings = decoded.filter(F.col("reason").isNull()).drop("reason")
-    speeds = pings.groupBy("taxi_id").applyInPandasWithState(
-        st.segment_speeds, st.SEGMENT_OUTPUT, st.SEGMENT_STATE, "append", GroupStateTimeout.NoTimeout)
+    state = _taxi_state(stream, run, "last_pings", st.LAST_PING_SCHEMA)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        path = f"{run.output('speeds')}/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
-        if echo:  # the written rows, so the stateful step runs once
-            print_rows(batch.sparkSession.read.schema(batch.schema).parquet(path))
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        _account(batch, run, batch_id, silent=REASON_FIELD_COUNT)
+        rows = st.walked_segments(_decoded(batch), state.read(below=batch_id + 1)).persist()
+        speeds = st.emitted(rows).select(*SPEED_COLUMNS)
+        speeds.write.mode("overwrite").parquet(f"{run.output('speeds')}/batch={batch_id}")
+        if echo:
+            print_rows(speeds)
+        state.merge(st.last_rows(rows, st.LAST_PING_SCHEMA), batch_id)
+        rows.unpersist()
+        batch.unpersist()
 
-    _account_stream(decoded, run, available_now, silent=REASON_FIELD_COUNT)
-    return _run(speeds.writeStream.foreachBatch(sink).option("checkpointLocation", f"{run.checkpoint}/speeds"), run, available_now)
+    return _run(decode_plain(stream, keep=("timestamp",)).writeStream.foreachBatch(each_batch)
+                .option("checkpointLocation", f"{run.checkpoint}/speeds"), run, available_now)
 
 
 def jump_alert_stream(stream: DataFrame, run: StreamRun, max_speed_mps: float = 50.0, available_now: bool = True) -> StreamingQuery:
@@ -155,11 +152,17 @@ def jump_alert_stream(stream: DataFrame, run: StreamRun, max_speed_mps: float =
 
     An alert carries both of its pings. It comes out once, with the batch that brings the later one.
     """
-    pings = decode_plain(stream, keep=("timestamp",)).filter(F.col("reason").isNull()).drop("reason")
-    segments = pings.groupBy("taxi_id").applyInPandasWithState(
-        st.linked_segment_speeds, st.LINKED_SEGMENT_OUTPUT, st.SEGMENT_STATE, "append", GroupStateTimeout.NoTimeout)
-    alerts = segments.filter(F.col("speed_mps") > max_speed_mps).drop("elapsed_s")
-    return _run(alerts.writeStream.format("parquet").option("path", run.output("alerts"))
+    state = _taxi_state(stream, run, "last_pings", st.LAST_PING_SCHEMA)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = st.walked_segments(_decoded(batch), state.read(below=batch_id + 1)).persist()
+        alerts = st.emitted(rows).filter(F.col("speed_mps") > max_speed_mps)
+        (alerts.select(*SPEED_COLUMNS, "prev_ts", "prev_longitude", "prev_latitude").drop("elapsed_s")
+         .write.mode("overwrite").parquet(f"{run.output('alerts')}/batch={batch_id}"))
+        state.merge(st.last_rows(rows, st.LAST_PING_SCHEMA), batch_id)
+        rows.unpersist()
+
+    return _run(decode_plain(stream, keep=("timestamp",)).writeStream.foreachBatch(each_batch)
                 .option("checkpointLocation", f"{run.checkpoint}/alerts"), run, available_now)
 
 
@@ -174,35 +177,49 @@ def running_stats_stream(stream: DataFrame, run: StreamRun, available_now: bool
     the source message's partition and offset). Exactly once into files;
     at least once into Kafka.
     """
-    decoded = decode_epoch(stream, keep=("timestamp",))
-    pings = decoded.filter(F.col("reason").isNull()).drop("reason")
-    rows = pings.groupBy("taxi_id").applyInPandasWithState(
-        st.running_segment_stats, st.STATS_OUTPUT, st.STATS_STATE, "append", GroupStateTimeout.NoTimeout)
-    reports = rows.select(
-        "partition", "offset",
-        F.encode(F.col("taxi_id"), "UTF-8").alias("key"),
-        F.encode(report_line(F.col("taxi_id"), F.col("avg_speed_mps"), F.col("total_distance_m")),
-                 "UTF-8").alias("value"))
-    if kafka_options:
-        writer = reports.select("key", "value").writeStream.format("kafka")
-        for k, v in kafka_options.items():
-            writer = writer.option(k, v)
-    else:
-        writer = reports.writeStream.format("parquet").option("path", run.output("report_topic"))
-    _account_stream(decoded, run, available_now)
-    return _run(writer.option("checkpointLocation", f"{run.checkpoint}/reports"), run, available_now)
+    state = _taxi_state(stream, run, "running_stats", st.STATS_SCHEMA)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        _account(batch, run, batch_id)
+        rows = st.walked_stats(_decoded(batch), state.read(below=batch_id + 1)).persist()
+        line = report_line(F.col("taxi_id"), F.col("speed_sum") / F.col("segment_count"), F.col("total_distance_m"))
+        reports = st.emitted(rows).select("partition", "offset", F.encode(F.col("taxi_id"), "UTF-8").alias("key"),
+                                          F.encode(line, "UTF-8").alias("value"))
+        if kafka_options:
+            reports.select("key", "value").write.format("kafka").options(**kafka_options).save()
+        else:
+            reports.write.mode("overwrite").parquet(f"{run.output('report_topic')}/batch={batch_id}")
+        state.merge(st.last_rows(rows, st.STATS_SCHEMA), batch_id)
+        rows.unpersist()
+        batch.unpersist()
+
+    return _run(decode_epoch(stream, keep=("timestamp",)).writeStream.foreachBatch(each_batch)
+                .option("checkpointLocation", f"{run.checkpoint}/reports"), run, available_now)
 
 
 # ------------------------------------------------------------------ trips
 
+def _follow_trips(stream: DataFrame, run: StreamRun, name: str, use: Callable[[DataFrame, int], None], available_now: bool) -> StreamingQuery:
+    """Give the trips that each batch of the flagged topic completes to ``use``; the starts of open trips are kept as state."""
+    state = _taxi_state(stream, run, "open_trips", st.OPEN_TRIP_SCHEMA)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        flagged = trips.flagged_only(_decoded(batch)).persist()
+        use(st.closed_trips(flagged, state.read(below=batch_id + 1)), batch_id)
+        state.merge(st.open_trips(flagged), batch_id)
+        flagged.unpersist()
+
+    return _run(decode_flagged(stream, keep=("timestamp",)).writeStream.foreachBatch(each_batch)
+                .option("checkpointLocation", f"{run.checkpoint}/{name}"), run, available_now)
+
+
 def trip_stream(stream: DataFrame, run: StreamRun, available_now: bool = True):
-    """Flagged topic -> completed trips, open start per taxi as checkpointed state, appended exactly once."""
-    decoded = decode_flagged(stream, keep=("timestamp",))
-    flagged = decoded.filter(F.col("reason").isNull() & (F.col("is_starting") | F.col("is_ending")))
-    out = flagged.drop("reason").groupBy("taxi_id").applyInPandasWithState(
-        st.pair_trip_markers, st.TRIP_OUTPUT, st.TRIP_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _run(out.writeStream.format("parquet").option("path", run.output("trips"))
-                .option("checkpointLocation", f"{run.checkpoint}/trips"), run, available_now)
+    """Flagged topic -> completed trips, open start per taxi as checkpointed state, written exactly once."""
+    def write(done: DataFrame, batch_id: int) -> None:
+        done.select(*trips.METRIC_COLUMNS).write.mode("overwrite").parquet(f"{run.output('trips')}/batch={batch_id}")
+
+    return _follow_trips(stream, run, "trips", write, available_now)
 
 
 def trip_job(stream: DataFrame, run: StreamRun, stored_pings: DataFrame | None = None,
@@ -227,12 +244,10 @@ def trip_job(stream: DataFrame, run: StreamRun, stored_pings: DataFrame | None =
                             TRIP_TABLE_SCHEMA, buckets=TAXI_BUCKETS)
     index = KeyedTable(stream.sparkSession, run.output("index"), ["doc_id"], INDEX_SCHEMA,
                        buckets=TAXI_BUCKETS)
-    open_state = KeyedTable(stream.sparkSession, run.output("open_trips"), ["taxi_id"], OPEN_TRIP_SCHEMA,
-                            buckets=TAXI_BUCKETS)
+    open_state = _taxi_state(stream, run, "open_trips", st.OPEN_TRIP_SCHEMA)
     pings_table.create_if_absent(stored_pings)
     trip_table.create_if_absent(stored_trips)
     index.create_if_absent()
-    open_state.create_if_absent()
     decoded = decode_flagged(stream, keep=("timestamp",))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -246,11 +261,7 @@ def trip_job(stream: DataFrame, run: StreamRun, stored_pings: DataFrame | None =
         if jdbc:
             jdbc_sink.upsert(ping_rows, jdbc["url"], "taxi_data", ["taxi_id", "timestamp"],
                              jdbc["user"], jdbc["password"])
-        flagged_now = trips.flagged_only(pings).select(*OPEN_TRIP_SCHEMA.fieldNames())
-        seen = flagged_now.select("taxi_id").distinct()
-        carried = open_state.read(below=batch_id + 1).join(seen, "taxi_id", "left_semi")
-        flagged = flagged_now.unionByName(carried).withColumn("bucket", time_bucket("timestamp"))
-        done = trips.with_trip_metrics(trips.pair_trips(flagged)).persist()
+        done = st.closed_trips(pings, open_state.read(below=batch_id + 1)).persist()
         trip_rows = trips.latest_trip(done)
         trip_table.merge(trip_rows, batch_id)
         if jdbc:
@@ -261,10 +272,7 @@ def trip_job(stream: DataFrame, run: StreamRun, stored_pings: DataFrame | None =
         index.merge(docs, batch_id)
         if send:
             deliver(docs, send)
-        # Taxis with flagged pings in this batch take their new state: the last
-        # flagged ping if it is a start, otherwise no open trip (a deletion).
-        state = _last_flagged(flagged.drop("bucket")).withColumn(DELETE, ~F.col("is_starting"))
-        open_state.merge(state, batch_id)
+        open_state.merge(st.open_trips(pings), batch_id)
         done.unpersist()
         batch.unpersist()
 
@@ -273,13 +281,6 @@ def trip_job(stream: DataFrame, run: StreamRun, stored_pings: DataFrame | None =
     return pings_table, trip_table, index
 
 
-def _last_flagged(rows: DataFrame) -> DataFrame:
-    """Each taxi's last flagged row by arrival."""
-    last = F.max_by(F.struct(*OPEN_TRIP_SCHEMA.fieldNames()[1:]),
-                    F.struct("timestamp", "partition", "offset"))
-    return rows.groupBy("taxi_id").agg(last.alias("r")).select("taxi_id", "r.*")
-
-
 def trip_index_stream(stream: DataFrame, run: StreamRun, stored_trips: DataFrame, send: Callable[[str], None] | None = None,
                       available_now: bool = True) -> KeyedTable:
     """Flagged topic -> a search index with each taxi's latest trip, on top of the trips already stored.
@@ -294,19 +295,15 @@ def trip_index_stream(stream: DataFrame, run: StreamRun, stored_trips: DataFrame
         if send:  # before the table exists, so a job that fails here starts over, and a resumed one doesn't send them again
             deliver(stored, send)
         index.create_if_absent(stored.select("*", *[F.lit(None).alias(c) for c in INDEX_SCHEMA.fieldNames()[2:]]))
-    decoded = decode_flagged(stream, keep=("timestamp",))
-    flagged = decoded.filter(F.col("reason").isNull() & (F.col("is_starting") | F.col("is_ending")))
-    done = flagged.drop("reason").groupBy("taxi_id").applyInPandasWithState(
-        st.pair_trip_markers, st.TRIP_OUTPUT, st.TRIP_STATE, "append", GroupStateTimeout.NoTimeout)
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        docs = last_document_per_id(trips.trip_documents(batch)).select(*INDEX_SCHEMA.fieldNames()).persist()
+    def put(done: DataFrame, batch_id: int) -> None:
+        docs = last_document_per_id(trips.trip_documents(done)).select(*INDEX_SCHEMA.fieldNames()).persist()
         if send:
             deliver(docs, send)
         index.merge(docs, batch_id)
         docs.unpersist()
 
-    _run(done.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{run.checkpoint}/trip_index"), run, available_now)
+    _follow_trips(stream, run, "trip_index", put, available_now)
     return index
 
 
@@ -355,21 +352,16 @@ def daily_distance_stream(stream: DataFrame, run: StreamRun, available_now: bool
     merges make the addition safe to replay. No late message is dropped.
     """
     table = KeyedTable(stream.sparkSession, run.output("daily_distance"), ["taxi_id", "day"], DAILY_SCHEMA,
-                       buckets=TAXI_BUCKETS)
+                       buckets=TAXI_BUCKETS, totals={"segments": F.sum, "distance_m": F.sum, "max_speed_mps": F.max})
     table.create_if_absent()
-    pings = decode_plain(stream, keep=("timestamp",)).filter(F.col("reason").isNull()).drop("reason")
-    segments = pings.groupBy("taxi_id").applyInPandasWithState(
-        st.segment_speeds, st.SEGMENT_OUTPUT, st.SEGMENT_STATE, "append", GroupStateTimeout.NoTimeout)
-
-    def add(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        both = stored.unionByName(incoming)
-        return both.groupBy("taxi_id", "day").agg(
-            F.sum("segments").alias("segments"), F.sum("distance_m").alias("distance_m"),
-            F.max("max_speed_mps").alias("max_speed_mps"))
+    state = _taxi_state(stream, run, "last_pings", st.LAST_PING_SCHEMA)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(taxi_daily_distance(batch), batch_id, merge=add)
+        rows = st.walked_segments(_decoded(batch), state.read(below=batch_id + 1)).persist()
+        table.merge(taxi_daily_distance(st.emitted(rows)), batch_id)
+        state.merge(st.last_rows(rows, st.LAST_PING_SCHEMA), batch_id)
+        rows.unpersist()
 
-    _run(segments.writeStream.foreachBatch(each_batch)
+    _run(decode_plain(stream, keep=("timestamp",)).writeStream.foreachBatch(each_batch)
          .option("checkpointLocation", f"{run.checkpoint}/daily"), run, available_now)
     return table

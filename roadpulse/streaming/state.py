@@ -1,158 +1,86 @@
-"""Per-taxi state functions for ``applyInPandasWithState``.
-
-Spark hands each function one taxi's rows of one micro-batch (unordered, in
-Arrow batches) plus the taxi's state from earlier batches. The functions sort
-the rows by arrival, do the sequential step with vectorised numpy (``shift``
-replaces the loop), and store a fixed-size state per taxi. A group holds at
-most one micro-batch of one taxi, bounded by the source's rate limit.
-
-Results match the batch operators: the first row of a batch takes its
-predecessor from the state, later rows from the row before them.
+"""What stream jobs carry from one micro-batch to the next, for each taxi.
+
+A job keeps one row per taxi in a keyed table: its last ping, and the totals so far
+where it needs them. These rows are put in front of a batch's pings, so the first ping
+of a taxi finds its predecessor there and later ones in the row before them, as in the
+batch operators. Window functions work on the whole batch at once, so a taxi with few
+pings costs little; a window group is one taxi's rows of one micro-batch, bounded by the
+source's rate limit. The table keeps a version for each batch, so a replayed batch
+meets the same rows again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-
-ARRIVAL = ["timestamp", "partition", "offset"]
-EARTH_RADIUS_M = 6371000.0
-EARTH_RADIUS_KM = 6371.0
-
-SEGMENT_STATE = "last_ts timestamp, last_longitude double, last_latitude double"
-SEGMENT_OUTPUT = ("partition int, offset long, taxi_id string, ts timestamp, longitude double, "
-                  "latitude double, distance_m double, elapsed_s double, speed_mps double")
-
-# Segments with the ping they start from.
-LINKED_SEGMENT_OUTPUT = SEGMENT_OUTPUT + ", prev_ts timestamp, prev_longitude double, prev_latitude double"
-
-STATS_STATE = (SEGMENT_STATE + ", segments long, speed_sum double, distance_sum double")
-STATS_OUTPUT = SEGMENT_OUTPUT + ", segment_count long, avg_speed_mps double, total_distance_m double"
-
-TRIP_STATE = ("start_partition int, start_offset long, start_ts timestamp, "
-              "start_longitude double, start_latitude double")
-TRIP_OUTPUT = ("taxi_id string, end_partition int, end_offset long, start_ts timestamp, "
-               "end_ts timestamp, distance_km double, speed_kmh double, timestamp timestamp")
-
-
-def haversine_np(lon1, lat1, lon2, lat2, radius: float) -> np.ndarray:
-    """Haversine distance with ``a`` capped at 1, on numpy arrays of degrees."""
-    phi1, phi2 = np.radians(lat1), np.radians(lat2)
-    dphi = phi2 - phi1
-    dlmb = np.radians(lon2) - np.radians(lon1)
-    s_lat, s_lon = np.sin(dphi / 2), np.sin(dlmb / 2)
-    a = s_lat * s_lat + np.cos(phi1) * np.cos(phi2) * s_lon * s_lon
-    a = np.minimum(a, 1.0)
-    return 2.0 * radius * np.arctan2(np.sqrt(a), np.sqrt(1.0 - a))
-
-
-def _ordered(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    rows = pd.concat(list(chunks), ignore_index=True)
-    return rows.sort_values(ARRIVAL, kind="mergesort").reset_index(drop=True)
-
-
-def _micros(series: pd.Series) -> np.ndarray:
-    return series.astype("datetime64[us]").astype("int64").to_numpy()
-
-
-def _segments(rows: pd.DataFrame, state) -> tuple[pd.DataFrame, pd.Series]:
-    """Rows with their predecessor's time and position, first one taken from the state."""
-    prev_ts = rows["ts"].shift(1)
-    prev_lon = rows["longitude"].shift(1)
-    prev_lat = rows["latitude"].shift(1)
-    has_prev = pd.Series(True, index=rows.index)
-    if state.exists:
-        last_ts, last_lon, last_lat = state.get[:3]
-        prev_ts.iloc[0], prev_lon.iloc[0], prev_lat.iloc[0] = pd.Timestamp(last_ts), last_lon, last_lat
-    else:
-        has_prev.iloc[0] = False
-    elapsed = np.full(len(rows), np.nan)
-    ok = has_prev.to_numpy()
-    elapsed[ok] = (_micros(rows["ts"])[ok] - _micros(prev_ts)[ok]) / 1e6
-    out = rows.assign(
-        distance_m=haversine_np(prev_lon.to_numpy(float), prev_lat.to_numpy(float),
-                                rows["longitude"].to_numpy(float), rows["latitude"].to_numpy(float),
-                                EARTH_RADIUS_M),
-        elapsed_s=elapsed, prev_ts=prev_ts, prev_longitude=prev_lon, prev_latitude=prev_lat)
-    emitted = out["elapsed_s"] > 0
-    return out, emitted
-
-
-def _last_ping(rows: pd.DataFrame) -> tuple:
-    last = rows.iloc[-1]
-    return (pd.Timestamp(last["ts"]).to_pydatetime(), float(last["longitude"]), float(last["latitude"]))
-
-
-def linked_segment_speeds(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit each ping's speed from the taxi's previous ping where time moved forward, with that ping."""
-    rows = _ordered(chunks)
-    out, emitted = _segments(rows, state)
-    out = out[emitted].assign(taxi_id=key[0])
-    out["speed_mps"] = out["distance_m"] / out["elapsed_s"]
-    state.update(_last_ping(rows))
-    yield out[["partition", "offset", "taxi_id", "ts", "longitude", "latitude", "distance_m", "elapsed_s", "speed_mps",
-               "prev_ts", "prev_longitude", "prev_latitude"]]
-
-
-def segment_speeds(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit each ping's speed from the taxi's previous ping where time moved forward."""
-    for out in linked_segment_speeds(key, chunks, state):
-        yield out.drop(columns=["prev_ts", "prev_longitude", "prev_latitude"])
-
-
-def running_segment_stats(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Segments plus the taxi's running count, mean speed and total distance after each one."""
-    rows = _ordered(chunks)
-    out, emitted = _segments(rows, state)
-    out = out[emitted].assign(taxi_id=key[0])
-    out["speed_mps"] = out["distance_m"] / out["elapsed_s"]
-    count, speed_sum, dist_sum = (state.get[3:] if state.exists else (0, 0.0, 0.0))
-    counts = count + np.arange(1, len(out) + 1)
-    speeds = speed_sum + np.cumsum(out["speed_mps"].to_numpy())
-    dists = dist_sum + np.cumsum(out["distance_m"].to_numpy())
-    out["segment_count"], out["avg_speed_mps"], out["total_distance_m"] = counts, speeds / counts, dists
-    if len(out):
-        count, speed_sum, dist_sum = int(counts[-1]), float(speeds[-1]), float(dists[-1])
-    state.update(_last_ping(rows) + (count, speed_sum, dist_sum))
-    yield out[["partition", "offset", "taxi_id", "ts", "longitude", "latitude", "distance_m",
-               "elapsed_s", "speed_mps", "segment_count", "avg_speed_mps", "total_distance_m"]]
-
-
-def pair_trip_markers(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Close open trips with end markers; keep the open start (or nothing) as state.
-
-    Input rows are the taxi's flagged pings only. A trip is open exactly when
-    the previous flagged ping was a start, so the batch form is one ``shift``.
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from roadpulse.operators.segments import elapsed_seconds, segment_distance_m
+from roadpulse.operators.trips import PING_COLUMNS, completed_trips, flagged_only, with_trip_metrics
+from roadpulse.sinks.keyed_table import DELETE
+from roadpulse.sources.feeds import ARRIVAL_ORDER
+
+_PING = [T.StructField("taxi_id", T.StringType()), T.StructField("timestamp", T.TimestampType()),
+         T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+         T.StructField("ts", T.TimestampType()), T.StructField("longitude", T.DoubleType()),
+         T.StructField("latitude", T.DoubleType())]
+LAST_PING_SCHEMA = T.StructType(_PING)
+STATS_SCHEMA = T.StructType([*_PING, T.StructField("segment_count", T.LongType()), T.StructField("speed_sum", T.DoubleType()),
+                             T.StructField("total_distance_m", T.DoubleType())])
+OPEN_TRIP_SCHEMA = T.StructType([*_PING, T.StructField("is_starting", T.BooleanType()), T.StructField("is_ending", T.BooleanType())])
+
+
+def _stream_order() -> WindowSpec:
+    """A taxi's rows as they came: the one of earlier batches, then those of this batch by arrival."""
+    return Window.partitionBy("taxi_id").orderBy(F.col("earlier").desc(), *ARRIVAL_ORDER)
+
+
+def _after(earlier: DataFrame, pings: DataFrame) -> DataFrame:
+    return pings.withColumn("earlier", F.lit(False)).unionByName(earlier.withColumn("earlier", F.lit(True)), allowMissingColumns=True)
+
+
+def walked_segments(pings: DataFrame, earlier: DataFrame) -> DataFrame:
+    """A batch's pings and the ``earlier`` ones, each with its way from the taxi's previous ping.
+
+    ``speed_mps`` is null unless time moved forward; only such rows (``emitted``) are segments.
     """
-    rows = _ordered(chunks)
-    prev = rows.shift(1)
-    prev_start = prev["is_starting"].astype("boolean").fillna(False).to_numpy(bool)
-    start_cols = ["partition", "offset", "ts", "longitude", "latitude"]
-    if state.exists:
-        prev_start[0] = True
-        for col, value in zip(start_cols, state.get):
-            prev.loc[0, col] = value
-    closes = (~rows["is_starting"].to_numpy(bool)) & rows["is_ending"].to_numpy(bool) & prev_start
-    ends, starts = rows[closes], prev[closes]
-    distance = haversine_np(starts["longitude"].to_numpy(float), starts["latitude"].to_numpy(float),
-                            ends["longitude"].to_numpy(float), ends["latitude"].to_numpy(float),
-                            EARTH_RADIUS_KM)
-    start_us = pd.to_datetime(starts["ts"]).astype("datetime64[us]").astype("int64").to_numpy()
-    duration = np.trunc((_micros(ends["ts"]) - start_us) / 1000)  # whole milliseconds
-    with np.errstate(divide="ignore", invalid="ignore"):
-        speed = np.where(duration != 0, distance / (duration / 3_600_000.0), np.nan)
-    last = rows.iloc[-1]
-    if bool(last["is_starting"]):
-        state.update((int(last["partition"]), int(last["offset"]),
-                      pd.Timestamp(last["ts"]).to_pydatetime(),
-                      float(last["longitude"]), float(last["latitude"])))
-    elif bool(last["is_ending"]):
-        state.remove()
-    yield pd.DataFrame({
-        "taxi_id": key[0], "end_partition": ends["partition"].to_numpy(),
-        "end_offset": ends["offset"].to_numpy(), "start_ts": pd.to_datetime(starts["ts"]).to_numpy(),
-        "end_ts": ends["ts"].to_numpy(), "distance_km": distance,
-        "speed_kmh": pd.Series(speed).where(~np.isnan(speed), None).to_numpy(),
-        "timestamp": ends["timestamp"].to_numpy()})
+    previous = F.lag(F.struct("ts", "longitude", "latitude")).over(_stream_order())
+    rows = (_after(earlier, pings).withColumn("prev", previous)
+            .select("*", *[F.col(f"prev.{c}").alias(f"prev_{c}") for c in ("ts", "longitude", "latitude")]).drop("prev"))
+    rows = rows.withColumn("distance_m", segment_distance_m(rows)).withColumn("elapsed_s", elapsed_seconds(F.col("ts"), F.col("prev_ts")))
+    return rows.withColumn("speed_mps", F.when(F.col("elapsed_s") > 0, F.col("distance_m") / F.col("elapsed_s")))
+
+
+def emitted(rows: DataFrame) -> DataFrame:
+    """The segments that end in this batch."""
+    return rows.filter(~F.col("earlier") & (F.col("elapsed_s") > 0))
+
+
+def walked_stats(pings: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``walked_segments`` with each taxi's segment count, speed sum and distance up to each row; ``earlier`` holds those so far."""
+    totals = {"segment_count": F.lit(1).cast("long"), "speed_sum": F.col("speed_mps"), "total_distance_m": F.col("distance_m")}
+    upto = _stream_order().rowsBetween(Window.unboundedPreceding, 0)
+    rows = walked_segments(pings, earlier)
+    for name, value in totals.items():
+        own = F.when(F.col("earlier"), F.col(name)).when(F.col("elapsed_s") > 0, value)
+        rows = rows.withColumn(name, F.coalesce(F.sum(own).over(upto), F.lit(0)))
+    return rows
+
+
+def last_rows(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The last row of each taxi that sent pings in this batch: what the next batch meets as its earlier row."""
+    last = F.max_by(F.struct(*schema.fieldNames()[1:]), F.struct(*ARRIVAL_ORDER))
+    return rows.filter(~F.col("earlier")).groupBy("taxi_id").agg(last.alias("r")).select("taxi_id", "r.*")
+
+
+def closed_trips(pings: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Trips that end in this batch, with their metrics; ``earlier`` holds the starts of open trips."""
+    opened = F.lag(F.struct(*PING_COLUMNS, "is_starting")).over(_stream_order())
+    rows = _after(earlier, flagged_only(pings)).withColumn("open", opened)
+    return with_trip_metrics(completed_trips(rows.filter(~F.col("earlier"))))
+
+
+def open_trips(pings: DataFrame) -> DataFrame:
+    """The new state of each taxi with flagged pings: its last one if that is a start, else a deletion."""
+    rows = flagged_only(pings).withColumn("earlier", F.lit(False))
+    return last_rows(rows, OPEN_TRIP_SCHEMA).withColumn(DELETE, ~F.col("is_starting"))
