@@ -1,10 +1,11 @@
 """Exported topics as streams of bounded batches in arrival order.
 
 The part files of an export hold messages in any order, and one file can be larger than a batch should be.
-``deal_batches`` therefore copies the messages into a folder with one file for each batch. The file stream
-takes files by their modification time, which is set to rise with arrival; with one file for each trigger,
-the stream's offsets are positions in arrival order. A live topic needs none of this: Kafka keeps the order
-and ``maxOffsetsPerTrigger`` limits its batches.
+``deal_batches`` therefore copies the messages into a folder with one file for each stretch of arrival order. The
+file stream takes files by their modification time, which is set to rise with arrival, so the stream's offsets are
+positions in arrival order, however many files a trigger takes. It takes one for each core of the cluster: the steps
+that every batch costs are then spread over more messages where more of them can be worked on at once. A live topic
+needs none of this: Kafka keeps the order and ``maxOffsetsPerTrigger`` limits its batches.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators.sequence import global_position
 from roadpulse.sources.feeds import ARRIVAL_ORDER, FEED_SCHEMA, read_feed, use_utc
 
-BATCH_MESSAGES = 1_000_000
+FILE_MESSAGES = 250_000
 # A task reads whole row groups: small ones let many tasks share the single file of a batch.
 ROW_GROUP_BYTES = 4 * 1024 * 1024
 
@@ -33,8 +34,8 @@ def _batches(spark: SparkSession, folder: str) -> tuple[object, dict[int, list]]
     return files, found
 
 
-def deal_batches(spark: SparkSession, path: str, folder: str, batch_messages: int = BATCH_MESSAGES) -> int:
-    """Copy the messages of an exported topic that ``folder`` doesn't hold yet into batches; returns how many it added.
+def deal_batches(spark: SparkSession, path: str, folder: str, batch_messages: int = FILE_MESSAGES) -> int:
+    """Copy the messages of an exported topic that ``folder`` doesn't hold yet into batches of one file; returns how many it added.
 
     New are messages with a higher offset than their topic partition has in the folder, so a later call goes on
     after an export has grown. Copies of a message (same partition and offset) are dealt once.
@@ -82,17 +83,18 @@ def _set_times(files: object, batches: dict[int, list], first: int) -> None:
                 raise OSError(f"{status.getPath()} doesn't keep the modification time it is given")
 
 
-def stream_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The batches of a folder as a stream, one for each trigger, in arrival order."""
+def stream_batches(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+    """The batches of a folder as a stream in arrival order, ``files_per_trigger`` of them at once."""
     use_utc(spark)
-    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", "1")
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", str(files_per_trigger))
     return reader.parquet(f"{folder}/batch=*")
 
 
-def ordered_feed_stream(spark: SparkSession, path: str, folder: str, batch_messages: int = BATCH_MESSAGES) -> DataFrame:
+def ordered_feed_stream(spark: SparkSession, path: str, folder: str, batch_messages: int | None = None) -> DataFrame:
     """Stream an exported topic in arrival order with at most ``batch_messages`` messages in each batch.
 
+    By default that is ``FILE_MESSAGES`` for each core of the cluster.
     ``folder`` belongs to the stream: a job that resumes from its checkpoint names the same one.
     """
-    deal_batches(spark, path, folder, batch_messages)
-    return stream_batches(spark, folder)
+    deal_batches(spark, path, folder, batch_messages or FILE_MESSAGES)
+    return stream_batches(spark, folder, 1 if batch_messages else spark.sparkContext.defaultParallelism)

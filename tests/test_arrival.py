@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from roadpulse.sources import arrival
 from roadpulse.sources.arrival import deal_batches, ordered_feed_stream
 from roadpulse.streaming import jobs
 from tests.helpers import close
@@ -24,6 +25,19 @@ def test_batches_are_bounded_ordered_and_whole(spark, data_dir, scratch):
     assert deal_batches(spark, f"{scratch}/topic", f"{scratch}/source", limit) == 0
 
 
+def test_a_larger_cluster_takes_more_messages_at_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(arrival, "FILE_MESSAGES", 100)
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(200 * cores + 50).select(F.lit(b"x").alias("value"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds("id").alias("timestamp"))
+    rows.write.parquet(f"{scratch}/topic")
+    seen = []
+    stream = ordered_feed_stream(spark, f"{scratch}/topic", f"{scratch}/source")
+    (stream.writeStream.foreachBatch(lambda batch, number: seen.append(tuple(batch.agg(F.min("offset"), F.max("offset"), F.count("*")).first())))
+     .option("checkpointLocation", f"{scratch}/look").trigger(availableNow=True).start().awaitTermination())
+    size = 100 * cores
+    assert seen == [(0, size - 1, size), (size, 2 * size - 1, size), (2 * size, 2 * size + 49, 50)]
+
+
 def test_a_grown_export_resumes_and_equals_one_batch(spark, data_dir, scratch):
     feed = spark.read.parquet(f"{data_dir}/sf0.001/plain_feed.parquet")
     middle = feed.agg(F.percentile_approx(F.unix_micros("timestamp"), 0.4)).first()[0]
