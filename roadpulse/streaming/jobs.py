@@ -114,9 +114,11 @@ def _account(decoded: DataFrame, run: StreamRun, batch_id: int, silent: str | No
 
     Both are kept under the batch's number, so a batch that runs again replaces them and counts nothing twice.
     """
-    once = decoded.select("partition", "offset", "reason").dropDuplicates(["partition", "offset"])
-    rejected = F.col("reason").isNotNull()
-    once.filter(rejected & ~F.col("reason").eqNullSafe(F.lit(silent))).write.mode("overwrite").parquet(f"{run.output('quarantine')}/batch={batch_id}")
+    messages, rejected = decoded.select("partition", "offset", "reason"), F.col("reason").isNotNull()
+    once = messages.dropDuplicates(["partition", "offset"])
+    # Copies of a message have the same reason, so only the rejected ones are compared.
+    (messages.filter(rejected & ~F.col("reason").eqNullSafe(F.lit(silent))).dropDuplicates(["partition", "offset"])
+     .write.mode("overwrite").parquet(f"{run.output('quarantine')}/batch={batch_id}"))
     (once.agg(F.count("*").alias("messages"), F.count(F.when(rejected, 1)).alias("rejected"))
      .write.mode("overwrite").parquet(f"{run.output('counts')}/batch={batch_id}"))
 
