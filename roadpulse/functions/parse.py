@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # year-month-day hour:minute:second; 4-digit year, 1- or 2-digit other parts.
 WALL_TIME_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\z"
 # The same, optionally followed by '.' and 1 to 9 fraction digits.
-WALL_TIME_FRACTION_PATTERN = r"^(\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2})(?:\.(\d{1,9}))?\z"
+WALL_TIME_FRACTION_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}(?:\.\d{1,9})?\z"
 # Decimal number: optional sign, digits with an optional point, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # Integer: optional sign and digits only.
@@ -20,32 +20,22 @@ INTEGER_PATTERN = r"^[+-]?\d+\z"
 # Largest epoch milliseconds whose microseconds still fit in 64 bits.
 MAX_EPOCH_MILLIS = 9_223_372_036_854_775
 
-_WALL_TIME_FORMAT = "yyyy-M-d H:m:s"
-
 
 def parse_wall_time(text: Column) -> Column:
     """UTC timestamp of ``yyyy-M-d H:m:s`` text; null unless the whole field is a real date and time."""
-    return F.when(text.rlike(WALL_TIME_PATTERN),
-                  F.try_to_timestamp(text, F.lit(_WALL_TIME_FORMAT)))
+    return F.when(text.rlike(WALL_TIME_PATTERN), text.try_cast("timestamp"))
 
 
 def parse_wall_time_fraction(text: Column) -> Column:
     """As :func:`parse_wall_time`, also accepting 1-9 fraction digits, kept to the microsecond."""
-    whole = F.regexp_extract(text, WALL_TIME_FRACTION_PATTERN, 1)
-    fraction = F.regexp_extract(text, WALL_TIME_FRACTION_PATTERN, 2)
-    base = F.try_to_timestamp(whole, F.lit(_WALL_TIME_FORMAT))
-    micros = F.when(fraction == "", F.lit(0)).otherwise(
-        F.substring(F.rpad(fraction, 6, "0"), 1, 6).cast("int"))
-    return F.when(text.rlike(WALL_TIME_FRACTION_PATTERN),
-                  F.timestamp_micros(F.unix_micros(base) + micros))
+    return F.when(text.rlike(WALL_TIME_FRACTION_PATTERN), text.try_cast("timestamp"))
 
 
 def parse_coordinate(text: Column) -> Column:
     """Finite double from a decimal number padded with spaces; null for NaN, Infinity, overflow or junk."""
     trimmed = F.trim(text)
     value = trimmed.try_cast("double")
-    return F.when(trimmed.rlike(DECIMAL_PATTERN) & ~F.isnan(value)
-                  & (F.abs(value) != F.lit(float("inf"))), value)
+    return F.when(trimmed.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_epoch_millis(text: Column) -> Column:
