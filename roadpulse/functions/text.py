@@ -13,7 +13,7 @@ def message_line(value: Column) -> Column:
     CR/LF characters are removed, and a null value (a tombstone) becomes ''.
     """
     text = F.make_valid_utf8(value.cast("string"))
-    return F.coalesce(F.regexp_replace(text, r"[\r\n]+\z", ""), F.lit(""))
+    return F.coalesce(F.rtrim(text, F.lit("\r\n")), F.lit(""))
 
 
 def strip_trailing_cr(line: Column) -> Column:
@@ -28,7 +28,7 @@ def fields_keep_empty(line: Column) -> Column:
 
 def fields_java(line: Column) -> Column:
     """Split on commas and drop trailing empty fields, as Java's String.split does."""
-    return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
+    return F.split(F.rtrim(line, F.lit(",")), ",", -1)
 
 
 def field(fields: Column, position: int) -> Column:
