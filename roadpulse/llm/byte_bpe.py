@@ -71,10 +71,11 @@ def encode_piece(name: Column, rank) -> Column:
         lowest = F.array_min(ranks)
 
         def at(i: Column) -> Column:
-            around = F.transform(ranks, lambda r, j: F.when(j == i - 1, joined(bounds, j, j + 3))
-                                 .when(j == i + 1, joined(bounds, i, j + 2)).otherwise(r))
-            return F.struct(F.filter(bounds, lambda _, j: j != i + 1).alias("bounds"),
-                            F.filter(around, lambda _, j: j != i).alias("ranks"))
+            none, count = F.slice(ranks, 1, 0), F.size(bounds)
+            left = F.when(i > 0, F.array(joined(bounds, i - 1, i + 2))).otherwise(none)
+            right = F.when(i + 3 < count, F.array(joined(bounds, i, i + 3))).otherwise(none)
+            return F.struct(F.concat(F.slice(bounds, 1, i + 1), F.slice(bounds, i + 3, count)).alias("bounds"),
+                            F.concat(F.slice(ranks, 1, F.greatest(i - 1, F.lit(0))), left, right, F.slice(ranks, i + 3, count)).alias("ranks"))
 
         merged = F.get(F.transform(F.array((F.array_position(ranks, lowest) - 1).cast("int")), at), F.lit(0))
         return F.when(lowest < F.lit(NONE), merged).otherwise(state)
