@@ -2,8 +2,8 @@
 
 A task's documents are first reduced to their distinct pieces (see pretokens). A fold over each piece
 then merges, again and again, the neighbouring parts whose union has the lowest rank. Ranks come from
-a literal map, dealt into buckets because Spark looks through a map's keys one by one. Decoding
-concatenates the bytes of the ids.
+a broadcast table of all pairs of tokens that join, found by adding two numbers. Decoding concatenates
+the bytes of the ids.
 
 Splitting, folding and assembling run in one task without a shuffle. Rows between these steps hold
 only pieces that the task hasn't seen yet, and both ends remember up to KNOWN_PIECES of them.
@@ -12,8 +12,6 @@ only pieces that the task hasn't seen yet, and both ends remember up to KNOWN_PI
 from __future__ import annotations
 
 import base64
-import json
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +23,9 @@ from roadpulse.llm.pretokens import distinct_pieces, gather
 from roadpulse.llm.tables import map_batches, map_tasks
 from roadpulse.llm.windows import blocks
 
-RANK_BUCKETS = 1 << 16
-NONE = (1 << 31) - 1
+UNKNOWN = 1 << 30  # the id of a byte that is no token
+NONE = (1 << 31) - 1  # the rank of parts that don't join
+LOW = (1 << 32) - 1
 KNOWN_PIECES = 1_000_000  # distinct pieces that a task remembers before it starts anew
 
 
@@ -36,57 +35,62 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def rank_map(ranks: dict[bytes, int]) -> Column:
-    """The ranks as one literal: buckets of maps from hexadecimal token bytes to ranks."""
-    buckets: list[dict[str, int]] = [{} for _ in range(RANK_BUCKETS)]
-    for token, rank in ranks.items():
-        name = token.hex().upper()
-        buckets[zlib.crc32(name.encode()) % RANK_BUCKETS][name] = rank
-    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,int>>")
-
-
-def encode_pieces(names: Column, ranks: Column) -> Column:
-    """The token ids of each piece of an array. The rank map is bound once, so plans hold it once."""
-    def with_map(buckets: Column) -> Column:
-        rank = lambda name: F.get(buckets, (F.crc32(name) % RANK_BUCKETS).cast("int"))[name]
-        return F.transform(names, lambda name: encode_piece(name, rank))
-
-    return F.get(F.transform(F.array(ranks), with_map), F.lit(0))
+def pair_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of tokens whose union is a token, for lookups by addition.
 
-
-def encode_piece(name: Column, rank) -> Column:
-    """The token ids of one piece, given as hexadecimal bytes.
-
-    The fold's state has the byte where each part starts, with the end of the piece, and the rank of
-    each part joined to the next one. Of equal ranks the leftmost merges first.
+    The first array has a start for each id on the left; the id on the right is the distance from there to the
+    pair's entry in the second array. An entry has the left id in its lower half and the union's rank above, or is -1.
+    Starts are drawn until a left id's entries meet none of the others, those with most entries first.
     """
-    size = (F.length(name) / 2).cast("int")
-
-    def joined(bounds: Column, first: Column, end: Column) -> Column:
-        start = F.get(bounds, first)
-        return F.coalesce(rank(F.substring(name, start * 2 + 1, (F.get(bounds, end) - start) * 2)), F.lit(NONE))
+    rows: dict[int, list[tuple[int, int]]] = {}
+    for token, rank in ranks.items():
+        for i in range(1, len(token)):
+            if token[:i] in ranks and token[i:] in ranks:
+                rows.setdefault(ranks[token[:i]], []).append((ranks[token[i:]], rank))
+    span, rng = max(ranks.values()) + 1, np.random.default_rng(0)
+    starts, entries = np.zeros(span, np.int64), np.full(8 * (span + sum(map(len, rows.values()))), -1)
+    for left, row in sorted(rows.items(), key=lambda item: -len(item[1])):
+        right, joined = np.array(row).T
+        free = np.zeros(1, bool)
+        while not free.any():
+            tried = rng.integers(0, len(entries) - span, 16 if len(row) < 8 else 256)
+            free = (entries[tried[:, None] + right] < 0).all(axis=1)
+            if not free.any() and len(row) >= 8:
+                entries = np.concatenate([entries, np.full(span, -1)])
+        starts[left] = tried[free.argmax()]
+        entries[starts[left] + right] = joined << 32 | left
+    return starts, entries
+
+
+def encode_piece(parts: Column, starts: Column, entries: Column) -> Column:
+    """The token ids of one piece, given as its smallest parts (see _parted).
+
+    A part's number has its id in the lower half and in the upper one the rank of the part joined to the
+    next one, which is the joined part's id. Of equal ranks the leftmost merges first.
+    """
+    def part(left: Column, right: Column) -> Column:
+        """A part's number from its id and the next part's, null for the last part."""
+        entry = F.get(entries, (F.get(starts, left.cast("int")) + right).cast("int"))
+        return F.when(entry.bitwiseAND(LOW) == left, entry).otherwise(left + (NONE << 32))
 
-    def merge(state: Column, _: Column) -> Column:
-        bounds, ranks = state["bounds"], state["ranks"]
-        lowest = F.array_min(ranks)
+    def bound(value: Column, use) -> Column:
+        """What `use` makes of a value that is worked out once."""
+        return F.get(F.transform(F.array(value), use), F.lit(0))
 
-        def at(i: Column) -> Column:
-            none, count = F.slice(ranks, 1, 0), F.size(bounds)
-            left = F.when(i > 0, F.array(joined(bounds, i - 1, i + 2))).otherwise(none)
-            right = F.when(i + 3 < count, F.array(joined(bounds, i, i + 3))).otherwise(none)
-            return F.struct(F.concat(F.slice(bounds, 1, i + 1), F.slice(bounds, i + 3, count)).alias("bounds"),
-                            F.concat(F.slice(ranks, 1, F.greatest(i - 1, F.lit(0))), left, right, F.slice(ranks, i + 3, count)).alias("ranks"))
+    def merge(parts: Column, _: Column) -> Column:
+        def join(place: Column) -> Column:
+            """Join the part at a place to the next one, and rank the part before it anew."""
+            before, after = (F.get(parts, at).bitwiseAND(LOW) for at in (place - 1, place + 2))
+            new = F.shiftright(F.get(parts, place), 32)
+            changed = F.when(place > 0, F.array(part(before, new), part(new, after))).otherwise(F.array(part(new, after)))
+            return F.concat(F.slice(parts, 1, F.greatest(place - 1, F.lit(0))), changed, F.slice(parts, place + 3, F.size(parts)))
 
-        merged = F.get(F.transform(F.array((F.array_position(ranks, lowest) - 1).cast("int")), at), F.lit(0))
-        return F.when(lowest < F.lit(NONE), merged).otherwise(state)
+        lowest = F.array_min(F.transform(parts, lambda old, i: old.bitwiseAND(NONE << 32) + i))
+        merged = bound(lowest.bitwiseAND(LOW).cast("int"), join)
+        return F.when(F.array_min(parts) < NONE << 32, merged).otherwise(parts)
 
-    bounds = F.sequence(F.lit(0), size)
-    pairs = F.slice(bounds, 1, size - 1)
-    start = F.struct(bounds.alias("bounds"), F.transform(
-        pairs, lambda i: F.coalesce(rank(F.substring(name, i * 2 + 1, F.lit(4))), F.lit(NONE))).alias("ranks"))
-    ids = F.aggregate(pairs, start, merge, lambda end: F.transform(
-        F.slice(end["bounds"], 1, F.size(end["bounds"]) - 1), lambda part, i: joined(end["bounds"], i, i + 1)))
-    return F.when(rank(name).isNotNull(), F.array(rank(name))).otherwise(ids)
+    found = F.when(F.size(parts) > 1, F.aggregate(F.slice(parts, 2, F.size(parts)), parts, merge)).otherwise(parts)
+    return F.transform(found, lambda part: part.bitwiseAND(LOW))
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,6 +114,36 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_ids", "first", "numbers", "known", "pieces"])
 
 
+def _parted(ranks: dict[bytes, int]):
+    """A function like _split that gives each new piece as its smallest parts: itself if it is a token, else its bytes.
+
+    The parts are numbers as encode_piece has them.
+    """
+    every = [bytes([byte]) for byte in range(256)]
+    singles = np.array([ranks.get(byte, UNKNOWN) for byte in every])
+    joined = np.array([ranks.get(a + b, NONE) for a in every for b in every]) << 32
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _split(batches):
+            pieces = [bytes.fromhex(name) for name in row["pieces"].values.to_pylist()]
+            whole = np.array([ranks.get(piece, -1) for piece in pieces], np.int64)
+            data = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64)
+            ends = np.cumsum([0, *map(len, pieces)])
+            parts = singles[data]
+            parts[:-1] |= joined[data[:-1] << 8 | data[1:]]
+            parts[ends[1:] - 1] = singles[data[ends[1:] - 1]] | NONE << 32
+            # Of a piece that is a token, only the first place stays.
+            first, lengths = ends[:-1][whole >= 0], np.where(whole >= 0, 1, np.diff(ends))
+            kept = np.repeat(whole < 0, np.diff(ends))
+            kept[first], parts[first] = True, whole[whole >= 0] | NONE << 32
+            bounds = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(parts[kept]))
+            column = pa.ListArray.from_arrays(pa.array([0, len(lists)], pa.int32()), lists)
+            yield row.set_column(row.schema.get_field_index("pieces"), "pieces", column)
+
+    return split
+
+
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the ids of the pieces together again, some texts at a time."""
     flat, offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
@@ -139,8 +173,11 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _tokens(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Blocks of texts with the ids of their new pieces."""
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    split = map_tasks(rows, _split, "doc_ids array<long>, first binary, numbers binary, known long, pieces array<string>")
-    return split.select("doc_ids", "first", "numbers", "known", encode_pieces(F.col("pieces"), rank_map(ranks)).alias("tokens"))
+    split = map_tasks(rows, _parted(ranks), "doc_ids array<long>, first binary, numbers binary, known long, pieces array<array<long>>")
+    table = pa.table([pa.array([numbers], pa.list_(pa.int64())) for numbers in pair_table(ranks)], ["starts", "entries"])
+    pairs = F.broadcast(documents.sparkSession.createDataFrame(table))
+    tokens = F.transform("pieces", lambda parts: encode_piece(parts, F.col("starts"), F.col("entries")))
+    return split.crossJoin(pairs).select("doc_ids", "first", "numbers", "known", tokens.alias("tokens"))
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

@@ -104,3 +104,13 @@ def test_a_task_remembers_pieces_across_blocks_and_starts_anew(monkeypatch):
     found = {r["doc_id"]: r["ids"] for batch in byte_bpe._assemble(encoded()) for r in batch.to_pylist()}
     assert known.count(0) > 2 and max(known) > 0
     assert {k: np.frombuffer(v, "<u4").tolist() for k, v in found.items()} == {k: library.encode_ordinary(t or "") for k, t in enumerate(texts)}
+
+
+def test_the_pair_table_holds_exactly_the_pairs_that_join():
+    rng = random.Random(3)
+    tokens = {bytes([letter]) for letter in range(97, 103)} | {bytes(rng.choices(range(97, 103), k=rng.randrange(2, 6))) for _ in range(400)}
+    ranks = {token: rank for rank, token in enumerate(sorted(tokens, key=lambda token: (len(token), token)))}
+    starts, entries = byte_bpe.pair_table(ranks)
+    found = {(a, b): entries[starts[ranks[a]] + ranks[b]] for a in ranks for b in ranks}
+    joined = {pair: int(entry) >> 32 for pair, entry in found.items() if int(entry) & byte_bpe.LOW == ranks[pair[0]]}
+    assert joined == {(a, b): ranks[a + b] for a in ranks for b in ranks if a + b in ranks} and len(joined) > 100
