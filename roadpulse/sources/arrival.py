@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators.sequence import global_position
@@ -52,24 +53,34 @@ def deal_batches(spark: SparkSession, path: str, folder: str, batch_messages: in
     if not starts:
         return 0
     first = max(held, default=-1) + 1
-    dealt = feed.withColumn("batch", _batch_number([tuple(start) for start in starts[1:]], first))
-    # Copies of a message are in the same batch, so the second step needs no shuffle.
-    dealt = dealt.repartition(len(starts), "batch").dropDuplicates(["batch", "partition", "offset"])
+    dealt = _with_batch(feed, [tuple(start) for start in starts[1:]], first)
+    # One task writes each batch. Copies of a message are in the same batch, so the second step needs no shuffle.
+    dealt = dealt.repartitionById(len(starts), F.col("batch")).dropDuplicates(["batch", "partition", "offset"])
     (dealt.select(*FEED_SCHEMA.fieldNames(), "batch").write.mode("append").option("parquet.block.size", str(ROW_GROUP_BYTES))
      .partitionBy("batch").parquet(folder))
     _set_times(*_batches(spark, folder), first)
     return len(starts)
 
 
-def _batch_number(starts: list[tuple[int, int, int]], first: int) -> Column:
-    """The batch of a message: ``first`` before the first of ``starts``, then one more from each of them on."""
+def _with_batch(feed: DataFrame, starts: list[tuple[int, int, int]], first: int) -> DataFrame:
+    """Add each message's ``batch``: ``first`` before the first of ``starts``, then one more from each of them on.
+
+    A binary search finds the latest time at which a batch starts. Only messages of just that time are compared with
+    the starts themselves, so a message costs about the same however many batches there are.
+    """
     if not starts:
-        return F.lit(first)
-    middle = len(starts) // 2
-    micros, partition, offset = starts[middle]
-    arrival = F.struct(F.unix_micros("timestamp").alias("t"), F.col("partition").alias("p"), F.col("offset").alias("o"))
-    start = F.struct(F.lit(micros).cast("long").alias("t"), F.lit(partition).cast("int").alias("p"), F.lit(offset).cast("long").alias("o"))
-    return F.when(arrival < start, _batch_number(starts[:middle], first)).otherwise(_batch_number(starts[middle + 1:], first + middle + 1))
+        return feed.withColumn("batch", F.lit(first))
+    times = sorted({micros for micros, _, _ in starts})
+    reached = [(0.0, None, first, [])]
+    for place, time_us in enumerate(times, 1):
+        reached.append((float(place), time_us, first + sum(s[0] < time_us for s in starts), [s[1:] for s in starts if s[0] == time_us]))
+    reached = feed.sparkSession.createDataFrame(reached, "place double, start_us long, before int, begun array<struct<partition: int, offset: long>>")
+    search = Bucketizer(splits=[float("-inf"), *map(float, times), float("inf")], inputCol="arrival_us", outputCol="place")
+    arrival = F.coalesce(F.unix_micros("timestamp").cast("double"), F.lit(float("inf")))  # without a time: the last batch
+    placed = search.transform(feed.withColumn("arrival_us", arrival))
+    message = F.struct("partition", "offset")
+    begun = F.when(F.unix_micros("timestamp") == F.col("start_us"), F.size(F.filter("begun", lambda start: start <= message))).otherwise(F.size("begun"))
+    return placed.join(F.broadcast(reached), "place").select(*feed.columns, (F.col("before") + begun).alias("batch"))
 
 
 def _set_times(files: object, batches: dict[int, list], first: int) -> None:

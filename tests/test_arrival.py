@@ -62,3 +62,17 @@ def test_many_tasks_can_share_the_file_of_a_batch(spark, scratch):
     assert deal_batches(spark, f"{scratch}/topic", f"{scratch}/source") == 1
     file, = glob.glob(f"{scratch}/source/batch=0/part-*")
     assert pq.ParquetFile(file).num_row_groups > 2
+
+
+def test_numbering_messages_costs_no_more_with_many_batches(spark):
+    """Also where several batches start at one time."""
+    order = [(second // 7 * 1_000_000, second % 3, second) for second in range(2000)]
+    order.sort()
+    rows = spark.createDataFrame(order, "us long, partition int, offset long").select("partition", "offset", F.timestamp_micros("us").alias("timestamp"))
+    plans = []
+    for size in (900, 3):
+        starts = order[size::size]
+        dealt = arrival._with_batch(rows, starts, 5)
+        assert {(r.partition, r.offset): r.batch for r in dealt.collect()} == {(p, o): 5 + i // size for i, (_, p, o) in enumerate(order)}
+        plans.append(len(dealt._jdf.queryExecution().optimizedPlan().toString()))
+    assert plans[1] < 1.5 * plans[0]
